@@ -16,7 +16,7 @@ from chopcast.operators.screening import Screening
 from chopcast.session import materialize
 
 VECTOR = "features"
-CONCURRENT_FITS = 16
+CONCURRENT_FITS = 20
 
 # Below the first size a task costs more to start than to run; above the second it strains memory.
 _MIN_TASK_ROWS = 30_000

@@ -19,6 +19,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    file_system, location = _locate(spark, path)
+    return file_system.getFileStatus(location).isFile()
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark job has finished writing the folder."""
     return exists(spark, f"{folder}/_SUCCESS")

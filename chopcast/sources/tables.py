@@ -17,9 +17,12 @@ def read_table(spark: SparkSession, path: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, path: str, schema: str, **options: str) -> DataFrame:
     """A Parquet folder, or a single Parquet file, as a stream with a declared schema."""
-    parent, _, name = path.rstrip("/").rpartition("/")
-    # A file stream takes a single file only if it is named by a pattern.
-    return spark.readStream.schema(schema).options(**options).parquet(f"{parent or '.'}/{{{name}}}")
+    files.require(spark, path, "table")
+    if files.is_file(spark, path):
+        # A file stream takes a single file only if it is named by a pattern.
+        parent, separator, name = path.rpartition("/")
+        path = f"{parent}{separator}{{{name}}}"
+    return spark.readStream.schema(schema).options(**options).parquet(path)
 
 
 def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

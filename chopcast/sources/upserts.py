@@ -9,13 +9,15 @@ from pyspark.sql.types import StructType
 
 from chopcast.operators.joins import lookup_join
 from chopcast.operators.ordering import first_per_key
-from chopcast.session import materialize
+from chopcast.session import materialize, small_table
 from chopcast.sources import files
 
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
 BUCKETS = 8
 
+_COPYING = "copying"
+
 
 def bucket_of(key: str) -> Column:
     """A partition value for tables without a date. Large buckets are written by many tasks."""
@@ -28,8 +30,8 @@ class UpsertTable:
 
     Replacing several partitions is not atomic, and a stop halfway could lose rows that exist
     nowhere else. So their new content is first written in full to ``<path>/staged``, and copied
-    from there. Whoever opens the table next finishes a copy that was cut short. There must be
-    only one writer at a time.
+    from there. If the copy is cut short, readers take those partitions from the staged files, and
+    the next upsert finishes it. There must be only one writer at a time.
 
     ``partition`` names a column of ``schema`` with a bounded number of non-null values, such as
     a date or a bucket.
@@ -43,16 +45,17 @@ class UpsertTable:
 
     def read(self) -> DataFrame:
         """All rows; none if nothing has been stored yet."""
-        self._finish_interrupted_copy()
         if not files.exists(self.spark, self._data):
-            return self.spark.createDataFrame([], self.schema).limit(0)
-        reader = self.spark.read.format(self.format).schema(self.schema)
-        return reader.load(self._data).select(*self._columns)
+            return small_table(self.spark, [], self.schema)
+        rows = self.spark.read.format(self.format).schema(self.schema).load(self._data)
+        if self._is_copying():
+            staged = self._read_staged()
+            rows = rows.where(~self._in_partitions_of(staged)).unionByName(staged)
+        return rows.select(*self._columns)
 
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the partitions that ``rows`` fall into. No others are opened."""
-        touched = rows.agg(F.collect_set(self.partition)).first()[0]
-        return self.read().where(F.col(self.partition).isin(touched))
+        return self.read().where(self._in_partitions_of(rows))
 
     def upsert(self, updates: DataFrame, merge: Merge) -> None:
         """Store ``merge(stored, updates)`` in the partitions that the updates fall into.
@@ -62,14 +65,16 @@ class UpsertTable:
         """
         fields = StructType.fromDDL(self.schema)
         updates = updates.select(*[F.col(field.name).cast(field.dataType) for field in fields])
-        self._finish_interrupted_copy()
         if not files.exists(self.spark, self._data):
             self._replace_partitions(updates)
             return
+        if self._is_copying():
+            self._copy_staged()
 
         updates = materialize(updates)
         merged = merge(self.read_partitions_of(updates), updates)
         merged.select(*self._columns).write.mode("overwrite").parquet(self._staged)
+        files.write_text(self.spark, self._state, _COPYING)
         self._copy_staged()
 
     def replace_keys(self, updates: DataFrame, keys: Sequence[str]) -> None:
@@ -103,17 +108,22 @@ class UpsertTable:
         return f"{self.path}/staged"
 
     @property
-    def _copied_marker(self) -> str:
-        return f"{self._staged}/_COPIED"
+    def _state(self) -> str:
+        return f"{self.path}/state"
 
-    def _finish_interrupted_copy(self) -> None:
-        staged = files.is_complete(self.spark, self._staged)
-        if staged and not files.exists(self.spark, self._copied_marker):
-            self._copy_staged()
+    def _in_partitions_of(self, rows: DataFrame) -> Column:
+        return F.col(self.partition).isin(rows.agg(F.collect_set(self.partition)).first()[0])
+
+    def _is_copying(self) -> bool:
+        noted = files.exists(self.spark, self._state)
+        return noted and files.read_text(self.spark, self._state) == _COPYING
+
+    def _read_staged(self) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(self._staged)
 
     def _copy_staged(self) -> None:
-        self._replace_partitions(self.spark.read.schema(self.schema).parquet(self._staged))
-        files.write_text(self.spark, self._copied_marker, "")
+        self._replace_partitions(self._read_staged())
+        files.write_text(self.spark, self._state, "settled")
 
     def _replace_partitions(self, rows: DataFrame) -> None:
         (
