@@ -1,6 +1,6 @@
 """UTC calendar arithmetic on epoch milliseconds, independent of the session's time zone."""
 
-from datetime import datetime, timedelta, timezone
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ DAY_MS = 24 * HOUR_MS
 # A date as it stands in a file name. Casting it decides whether the day exists.
 ISO_DATE_PATTERN = r"(?!0000)\d{4}-\d{2}-\d{2}"
 
-_EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
+_EPOCH = datetime(1970, 1, 1, tzinfo=UTC)
 
 
 def utc_instant(timestamp_ms: Column | str) -> Column:
@@ -39,5 +39,5 @@ def month_number(date: Column | str) -> Column:
 def epoch_ms(moment: datetime) -> int:
     """Epoch milliseconds of a Python datetime. One without a zone is taken as UTC."""
     if moment.tzinfo is None:
-        moment = moment.replace(tzinfo=timezone.utc)
+        moment = moment.replace(tzinfo=UTC)
     return (moment - _EPOCH) // timedelta(milliseconds=1)

@@ -83,17 +83,21 @@ def newest_loads(candles: DataFrame, count: int) -> list[date]:
     return sorted(row.load_date for row in newest.collect())
 
 
+def add_candles(candles: DataFrame, folder: str) -> None:
+    """Upsert the candles into the stored bars."""
+    upsert_bars(bar_table(candles.sparkSession, folder), partial_bars(candles))
+
+
 def apply_loads(candles: DataFrame, folder: str, load_dates: Sequence[date]) -> DataFrame:
     """Upsert the loads of the given dates into the stored bars, one at a time; return the bars."""
-    table = bar_table(candles.sparkSession, folder)
     for load_date in load_dates:
-        upsert_bars(table, partial_bars(candles.where(F.col("load_date") == F.lit(load_date))))
-    return table.read().select("coin", "date", *PRICES, "last_load_date")
+        add_candles(candles.where(F.col("load_date") == F.lit(load_date)), folder)
+    stored = bar_table(candles.sparkSession, folder).read()
+    return stored.select("coin", "date", *PRICES, "last_load_date")
 
 
 def catch_up_bars(candles: DataFrame, folder: str, recent: int) -> DataFrame:
     """Store the bars of the older candles in bulk, then apply the ``recent`` last loads."""
     load_dates = newest_loads(candles, recent)
-    older = candles.where(~F.col("load_date").isin(load_dates))
-    upsert_bars(bar_table(candles.sparkSession, folder), partial_bars(older))
+    add_candles(candles.where(~F.col("load_date").isin(load_dates)), folder)
     return apply_loads(candles, folder, load_dates)

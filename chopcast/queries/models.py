@@ -94,7 +94,7 @@ def forecast_next_day(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole daily run on top of the existing snapshots; returns the day's ranking."""
     folder = scratch_folder(spark)
-    landing.import_files(inputs.table(spark, data_dir, "snapshot_files"), folder)
+    landing.import_files(inputs.snapshots(spark, data_dir), folder)
     ranking = daily.run_day(
         inputs.table(spark, data_dir, "fetch_responses"),
         inputs.universe(spark, data_dir),

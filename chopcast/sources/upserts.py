@@ -43,9 +43,12 @@ class UpsertTable:
     partition: str
     format: str = "parquet"
 
+    def exists(self) -> bool:
+        return files.exists(self.spark, self._data)
+
     def read(self) -> DataFrame:
         """All rows; none if nothing has been stored yet."""
-        if not files.exists(self.spark, self._data):
+        if not self.exists():
             return small_table(self.spark, [], self.schema)
         rows = self.spark.read.format(self.format).schema(self.schema).load(self._data)
         if self._is_copying():
@@ -65,7 +68,7 @@ class UpsertTable:
         """
         fields = StructType.fromDDL(self.schema)
         updates = updates.select(*[F.col(field.name).cast(field.dataType) for field in fields])
-        if not files.exists(self.spark, self._data):
+        if not self.exists():
             self._replace_partitions(updates)
             return
         if self._is_copying():

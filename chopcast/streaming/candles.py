@@ -12,6 +12,7 @@ from chopcast.operators.candles import conform
 from chopcast.plans.history import bar_table, partial_bars, upsert_bars
 from chopcast.schemas import PRICES
 from chopcast.session import materialize
+from chopcast.sources.files import is_complete
 from chopcast.sources.tables import read_table, replace_table
 from chopcast.sources.upserts import UpsertTable, bucket_of
 from chopcast.streaming.job import StreamJob
@@ -79,10 +80,17 @@ class VolatilityAlerts(LiveBars):
         )
         return UpsertTable(self.spark, f"{self.folder}/alerts", schema, "month")
 
+    @property
+    def _thresholds(self) -> str:
+        return f"{self.folder}/thresholds"
+
+    def is_fitted(self) -> bool:
+        return is_complete(self.spark, self._thresholds)
+
     def fit(self, past_bars: DataFrame) -> None:
         """Store the thresholds, from the bars before ``since``. This must precede the stream."""
         thresholds = market.fit_alert_thresholds(past_bars, self.since)
-        replace_table(thresholds, f"{self.folder}/thresholds")
+        replace_table(thresholds, self._thresholds)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         since_ms = epoch_ms(datetime.combine(self.since, time.min))
@@ -90,7 +98,7 @@ class VolatilityAlerts(LiveBars):
 
     def follow_up(self, changed: DataFrame) -> None:
         bars = self.bars.read_partitions_of(changed).join(changed, ["coin", "date"], "left_semi")
-        checked = market.check_thresholds(bars, read_table(self.spark, f"{self.folder}/thresholds"))
+        checked = market.check_thresholds(bars, read_table(self.spark, self._thresholds))
         by_month = checked.withColumn("month", month_number("date"))
         self.verdicts.replace_keys(by_month, ["coin", "date"])
 

@@ -18,6 +18,7 @@ from chopcast.queries import (
     streams,
     streams_sql,
 )
+from tests.awkward_data import write_awkward_tables
 from tests.support import assert_rows, run_sql
 
 STATEMENTS = {
@@ -111,3 +112,14 @@ def assert_matches_statement(spark, query, data_dir):
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
 def test_query_matches_its_statement(spark, data_root, query):
     assert_matches_statement(spark, query, data_root / "sf0.01")
+
+
+@pytest.fixture(scope="module")
+def awkward_dir(tmp_path_factory):
+    return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.mark.usefixtures("scattered")
+@pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
+def test_query_matches_its_statement_on_awkward_rows(spark, awkward_dir, query):
+    assert_matches_statement(spark, query, awkward_dir)
