@@ -8,6 +8,7 @@ from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
 
 import duckdb
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
@@ -21,6 +22,11 @@ START_MS = 1_704_067_200_000
 HOUR = 3_600_000
 DAY = 24 * HOUR
 
+RESPONSE_SCHEMA = (
+    "response_id bigint, coin string, run_started_at timestamp_ntz, attempt int, "
+    "http_status int, body string"
+)
+
 
 def day(number: int) -> date:
     return START + timedelta(days=number)
@@ -132,6 +138,13 @@ def assert_rows(actual, expected, absolute: float = 1e-9) -> None:
     assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
 
 
+def area_under_curve(rows: pd.DataFrame, score: str) -> float:
+    """The ROC AUC of a column against ``target``, from the rank sum of the positives."""
+    positive = rows.target == 1
+    ranks = rows[score].rank()[positive]
+    return (ranks.mean() - (len(ranks) + 1) / 2) / (~positive).sum()
+
+
 def run_sql(statement: str, data_dir: Path) -> pa.Table:
     """Run DuckDB SQL in this process, with the folder's tables as views."""
     with duckdb.connect() as connection:
