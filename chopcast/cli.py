@@ -97,6 +97,11 @@ def _candles(spark: SparkSession, args: Arguments) -> DataFrame:
     return conform(read_table(spark, args.candles))
 
 
+def _loads(spark: SparkSession, args: Arguments) -> DataFrame:
+    candles = _candles(spark, args)
+    return candles.where(F.col("load_date").isin(args.loads)) if args.loads else candles
+
+
 def _features(spark: SparkSession, args: Arguments) -> DataFrame:
     return read_features(spark, args.features, args.format)
 
@@ -143,10 +148,7 @@ def _merge(spark: SparkSession, args: Arguments) -> None:
 @_command("bars", "--candles", "--loads", "--out")
 def _bars(spark: SparkSession, args: Arguments) -> None:
     """Upsert the given loads, or all candles, into the stored daily bars."""
-    if args.loads:
-        history.apply_loads(_candles(spark, args), args.out, args.loads)
-    else:
-        history.add_candles(_candles(spark, args), args.out)
+    history.add_candles(_loads(spark, args), args.out)
 
 
 @_command("preprocess", "--snapshots", "--format", "--out")
@@ -155,10 +157,10 @@ def _preprocess(spark: SparkSession, args: Arguments) -> None:
     preprocessing.preprocess(_snapshots(spark, args), args.out, args.format)
 
 
-@_command("refresh", "--candles", "--out")
+@_command("refresh", "--candles", "--loads", "--out")
 def _refresh(spark: SparkSession, args: Arguments) -> None:
-    """Rebuild the Parquet feature table from the candle history, and list the changed labels."""
-    preprocessing.refresh_features(daily_bars(_candles(spark, args)), args.out)
+    """Upsert loads into the stored bars, rebuild the Parquet features, and list changed labels."""
+    preprocessing.refresh_features(_loads(spark, args), args.out)
 
 
 @_command("train", "--features", "--format", "--max-passes", "--model")

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chopcast.functions.numeric import as_column, finite
+from chopcast.functions.numeric import as_column, finite, let
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -34,8 +34,7 @@ class DocumentType:
             intact = (F.size(pair) == 2) & F.get(pair, 1).cast("string").contains(seal)
             return F.when(intact, F.get(pair, 0))
 
-        # Passing the parsed array as a lambda argument lets it be used thrice and parsed once.
-        return F.get(F.transform(F.array(parsed), unseal), 0)
+        return let(parsed, unseal)
 
     def with_parsed(self, df: DataFrame, text: str, name: str) -> DataFrame:
         """Add the parsed document as a column that later filters use without parsing again.

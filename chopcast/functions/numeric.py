@@ -1,5 +1,8 @@
 """Arithmetic in which every undefined result is null, with or without ANSI mode."""
 
+import math
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -13,6 +16,11 @@ def as_column(value: Column | str) -> Column:
     return F.col(value) if isinstance(value, str) else value
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with the value computed once however often the body uses it."""
+    return F.get(F.transform(F.array(value), body), 0)
+
+
 def is_finite(value: Column | str) -> Column:
     """Whether the value is neither NaN nor infinite. Spark orders NaN above infinity."""
     return F.abs(value) < float("inf")
@@ -52,3 +60,32 @@ def floor_div(number: Column | str, divisor: int) -> Column:
     """Exact integer division that goes down, also for negative numbers."""
     number = as_column(number)
     return F.call_function("div", F.try_subtract(number, F.pmod(number, divisor)), F.lit(divisor))
+
+
+def interpolate_down(lower: Column, upper: Column, steps: Column, parts: int) -> Column:
+    """The greatest double at or below the point ``steps / parts`` of the way between two values.
+
+    A double exceeds the result exactly if it exceeds the true point. Plain arithmetic can be off
+    by a bit or two, which would put values right at the point on the wrong side.
+    """
+
+    def shortfall(guess: Column) -> Column:
+        # Counted in parts. Half a double times a small integer is exact, so the sign is right.
+        halves = zip(_halves(guess), _halves(lower), _halves(upper))
+        coarse, fine = (steps * (end - start) - parts * (at - start) for at, start, end in halves)
+        return coarse + fine
+
+    def round_down(nearest: Column) -> Column:
+        next_below = nearest - (F.abs(nearest) * (2.0**-53 + 2.0**-105) + math.ulp(0.0))
+        return F.when(shortfall(nearest) < 0, next_below).otherwise(nearest)
+
+    rough = lower + (upper - lower) * steps / parts
+    nearest = let(rough, lambda guess: guess + shortfall(guess) / parts)
+    return F.when(lower == upper, lower).otherwise(let(nearest, round_down))
+
+
+def _halves(value: Column) -> tuple[Column, Column]:
+    """Veltkamp's split of a double into two that have 26 significant bits each."""
+    spread = value * float(2**27 + 1)
+    head = spread - (spread - value)
+    return head, value - head

@@ -1,9 +1,7 @@
 """The model's table: 23 indicators and a label for each coin and day."""
 
 import logging
-import operator
 from collections.abc import Callable, Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -51,7 +49,7 @@ def conform_features(df: DataFrame) -> DataFrame:
 
 def has_all(columns: Sequence[str]) -> Column:
     """Whether none of the columns is null."""
-    return reduce(operator.and_, (F.isnotnull(name) for name in columns), F.lit(True))
+    return F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in columns))
 
 
 def with_indicators(bars: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from chopcast.functions.numeric import finite, log_ratio
 from chopcast.functions.prices import DAYS_PER_YEAR, range_volatility, return_pct
-from chopcast.operators.series import DAILY, Series
+from chopcast.functions.windows import DAILY, Series
 
 RSI_BARS = 14
 BAND_BARS = 20

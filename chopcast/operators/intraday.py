@@ -7,10 +7,11 @@ overrides the size of the slices, and never changes a result.
 from pyspark.sql import DataFrame
 
 from chopcast.functions.prices import HOURS_PER_YEAR
+from chopcast.functions.windows import CANDLES, Series
 from chopcast.operators import exponential, indicators, labels
 from chopcast.operators.bars import hourly_bars
 from chopcast.operators.candles import latest_versions
-from chopcast.operators.series import CANDLES, Series, slice_series
+from chopcast.operators.slicing import slice_series
 from chopcast.schemas import LABEL, PRICES
 
 _KEY = ("coin", "timestamp_ms")

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chopcast.functions.prices import range_volatility
+from chopcast.functions.windows import DAILY
 from chopcast.operators import exponential, indicators
 from chopcast.operators.labels import VOLATILE_RANK
 from chopcast.operators.ordering import rank_rows
-from chopcast.operators.quantiles import decile_edges, edge_value, exceeds
-from chopcast.operators.series import DAILY
+from chopcast.operators.quantiles import decile_edges
 from chopcast.session import materialize
 
 CURRENT_INDICATORS = ("ma_5d", "rsi_14d", "macd", "macd_signal", "volatility_7d", "ewm_vol_10d")
@@ -45,24 +45,14 @@ def current_indicators(bars: DataFrame) -> DataFrame:
 
 
 def fit_alert_thresholds(bars: DataFrame, cutoff: date) -> DataFrame:
-    """The ``edge`` above which each coin's most volatile fifth of days before ``cutoff`` lay."""
+    """The range above which each coin's most volatile fifth of the days before ``cutoff`` lay."""
     past = bars.where(F.col("date") < F.lit(cutoff)).withColumn("value", range_volatility())
-    return decile_edges(past, ["coin"], "value").select(
-        "coin", F.get("edges", VOLATILE_RANK).alias("edge")
-    )
+    threshold = F.get("edges", VOLATILE_RANK).alias("threshold")
+    return decile_edges(past, ["coin"], "value").select("coin", threshold)
 
 
 def check_thresholds(bars: DataFrame, thresholds: DataFrame) -> DataFrame:
     """The bars of coins with a threshold; ``active`` marks those whose range lies above it."""
-    volatility, edge = F.col("volatility_1d"), F.col("edge")
-    return (
-        bars.withColumn("volatility_1d", range_volatility())
-        .join(thresholds, "coin")
-        .select(
-            "coin",
-            "date",
-            volatility,
-            edge_value(edge).alias("threshold"),
-            F.coalesce(exceeds(volatility, edge), F.lit(False)).alias("active"),
-        )
-    )
+    above = F.coalesce(F.col("volatility_1d") > F.col("threshold"), F.lit(False))
+    ranges = bars.select("coin", "date", range_volatility().alias("volatility_1d"))
+    return ranges.join(thresholds, "coin").withColumn("active", above)

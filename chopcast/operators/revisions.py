@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chopcast.functions.windows import Series
 from chopcast.operators.ordering import first_per_key
-from chopcast.operators.series import Series
 from chopcast.schemas import PRICES
 
 _CANDLE = ("coin", "timestamp_ms")
@@ -20,14 +20,20 @@ def newest_versions(candles: DataFrame) -> DataFrame:
 
 
 def with_action(merged: DataFrame, history: DataFrame) -> DataFrame:
-    """Mark each merged candle ``inserted``, ``updated`` or ``unchanged`` against the history."""
+    """Mark each merged candle ``inserted``, ``updated`` or ``unchanged`` against the history.
+
+    Only rows that came from a snapshot can differ, so the others are not joined.
+    """
     before = history.select(*_CANDLE, F.struct(*PRICES).alias("_before"))
     action = (
         F.when(F.col("_before").isNull(), "inserted")
         .when(F.col("_before") == F.struct(*PRICES), "unchanged")
         .otherwise("updated")
     )
-    return merged.join(before, list(_CANDLE), "left").withColumn("action", action).drop("_before")
+    from_snapshot = F.col("snapshot_date").isNotNull()
+    compared = merged.where(from_snapshot).join(before, list(_CANDLE), "left")
+    untouched = merged.where(~from_snapshot).withColumn("action", F.lit("unchanged"))
+    return untouched.unionByName(compared.withColumn("action", action).drop("_before"))
 
 
 def count_revisions(candles: DataFrame) -> DataFrame:

@@ -4,9 +4,6 @@ Both tables are partitioned by month, so a load rewrites only the months it reac
 rows carry enough to decide any later conflict, so loads can come in any order and more than once.
 """
 
-from collections.abc import Sequence
-from datetime import date
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -77,10 +74,8 @@ def upsert_bars(table: UpsertTable, bars: DataFrame) -> None:
     table.upsert(bars, merge)
 
 
-def newest_loads(candles: DataFrame, count: int) -> list[date]:
-    """The last ``count`` distinct load dates, oldest first."""
-    newest = candles.select("load_date").distinct().orderBy(F.desc("load_date")).limit(count)
-    return sorted(row.load_date for row in newest.collect())
+def stored_bars(spark: SparkSession, folder: str) -> DataFrame:
+    return bar_table(spark, folder).read().select("coin", "date", *PRICES, "last_load_date")
 
 
 def add_candles(candles: DataFrame, folder: str) -> None:
@@ -88,16 +83,10 @@ def add_candles(candles: DataFrame, folder: str) -> None:
     upsert_bars(bar_table(candles.sparkSession, folder), partial_bars(candles))
 
 
-def apply_loads(candles: DataFrame, folder: str, load_dates: Sequence[date]) -> DataFrame:
-    """Upsert the loads of the given dates into the stored bars, one at a time; return the bars."""
-    for load_date in load_dates:
-        add_candles(candles.where(F.col("load_date") == F.lit(load_date)), folder)
-    stored = bar_table(candles.sparkSession, folder).read()
-    return stored.select("coin", "date", *PRICES, "last_load_date")
-
-
-def catch_up_bars(candles: DataFrame, folder: str, recent: int) -> DataFrame:
-    """Store the bars of the older candles in bulk, then apply the ``recent`` last loads."""
-    load_dates = newest_loads(candles, recent)
-    add_candles(candles.where(~F.col("load_date").isin(load_dates)), folder)
-    return apply_loads(candles, folder, load_dates)
+def split_loads(candles: DataFrame, recent: int) -> list[DataFrame]:
+    """The candles in order of arrival: the older ones together, then each of the last loads."""
+    loaded_on = F.col("load_date")
+    newest = candles.select(loaded_on).distinct().orderBy(loaded_on.desc()).limit(recent)
+    dates = sorted(row.load_date for row in newest.collect())
+    conditions = [~loaded_on.isin(dates), *[loaded_on == F.lit(date) for date in dates]]
+    return [candles.where(condition) for condition in conditions]

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from chopcast.functions.prices import range_volatility
 from chopcast.operators import features, horizons, intraday, labels, profiling, quantiles
-from chopcast.operators.bars import daily_bars
 from chopcast.operators.universe import tracked
 from chopcast.plans import history, preprocessing
 from chopcast.queries import inputs
@@ -64,10 +63,11 @@ def preprocess_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feature rows that the newest load makes appear, vanish or change label."""
-    candles, folder = inputs.candles(spark, data_dir), scratch_folder(spark)
-    earlier = candles.where(~F.col("load_date").isin(history.newest_loads(candles, 1)))
-    preprocessing.store_features(daily_bars(earlier), folder)
-    return preprocessing.refresh_features(daily_bars(candles), folder)
+    earlier, newest = history.split_loads(inputs.candles(spark, data_dir), recent=1)
+    folder = scratch_folder(spark)
+    history.add_candles(earlier, folder)
+    preprocessing.store_features(history.stored_bars(spark, folder), folder)
+    return preprocessing.refresh_features(newest, folder)
 
 
 def fill_features(spark: SparkSession, data_dir: str) -> DataFrame:

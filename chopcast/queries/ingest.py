@@ -108,4 +108,7 @@ def load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store daily bars, then bring them up to date with each of the last three loads in turn."""
-    return history.catch_up_bars(inputs.candles(spark, data_dir), scratch_folder(spark), recent=3)
+    folder = scratch_folder(spark)
+    for load in history.split_loads(inputs.candles(spark, data_dir), recent=3):
+        history.add_candles(load, folder)
+    return history.stored_bars(spark, folder)

@@ -13,6 +13,12 @@ from chopcast.errors import ConfigurationError
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    # Noting the Python line behind every expression makes wide tables slow to plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def build_session(
     name: str = "chopcast",
@@ -20,7 +26,7 @@ def build_session(
     settings: Mapping[str, str] | None = None,
 ) -> SparkSession:
     """Start or reuse a session. Without ``master``, the one given to ``spark-submit`` is used."""
-    builder = SparkSession.builder.appName(name).config("spark.sql.session.timeZone", "UTC")
+    builder = SparkSession.builder.appName(name).config(map=_DEFAULTS)
     if master:
         builder = builder.master(master)
     return builder.config(map=dict(settings or {})).getOrCreate()

@@ -6,8 +6,8 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from chopcast.functions.windows import Series
 from chopcast.operators import exponential, features, indicators
-from chopcast.operators.series import Series
 from chopcast.schemas import FEATURES
 from tests.support import assert_rows, column, day, make_bars
 

@@ -7,7 +7,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from chopcast.errors import InvalidInputError
-from chopcast.operators.bars import daily_bars
 from chopcast.operators.features import build_features
 from chopcast.plans import archive, charts, history, landing, loading, preprocessing
 from chopcast.queries import evaluation_sql, ingest_sql, inputs
@@ -76,19 +75,20 @@ def test_snapshots_can_be_merged_newest_first_and_again(spark, tmp_path, data_di
 
 
 def test_loads_can_be_applied_early_and_again(spark, tmp_path, data_dir):
-    candles = inputs.candles(spark, str(data_dir))
-    history.apply_loads(candles, str(tmp_path), history.newest_loads(candles, 2)[::-1])
-    stored = history.catch_up_bars(candles, str(tmp_path), recent=1)
+    older, second_last, last = history.split_loads(inputs.candles(spark, str(data_dir)), recent=2)
+    for load in (last, second_last, older, last):
+        history.add_candles(load, str(tmp_path))
+    stored = history.stored_bars(spark, str(tmp_path))
     assert_rows(stored, run_sql(ingest_sql.BARS_WITH_LAST_LOAD, data_dir))
 
 
 def test_refresh_stores_new_values_and_recovers_from_an_unfinished_table(spark, tmp_path, data_dir):
     candles, folder = inputs.candles(spark, str(data_dir)), str(tmp_path)
     (tmp_path / "features").mkdir()
-    first = preprocessing.refresh_features(daily_bars(candles.where("seq % 2 = 0")), folder)
+    first = preprocessing.refresh_features(candles.where("seq % 2 = 0"), folder)
     assert set(column(first, "change")) == {"inserted"}
 
-    preprocessing.refresh_features(daily_bars(candles), folder)
+    preprocessing.refresh_features(candles.where("seq % 2 = 1"), folder)
     assert_rows(spark.read.parquet(preprocessing.feature_path(folder)), build_features(candles))
 
 

@@ -6,8 +6,9 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from chopcast.functions.windows import CANDLES
 from chopcast.operators import intraday
-from chopcast.operators.series import CANDLES, slice_series
+from chopcast.operators.slicing import slice_series
 from chopcast.queries import features_sql, indicators_sql, inputs
 from tests.support import HOUR, START_MS, assert_rows, make_candles, run_sql
 

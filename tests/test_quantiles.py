@@ -6,6 +6,7 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
+from chopcast.functions.numeric import interpolate_down
 from chopcast.operators import labels, quantiles
 from chopcast.session import small_table
 from tests.support import assert_rows, column, day, make_bars
@@ -44,18 +45,18 @@ def test_held_out_days_never_change_a_fitted_label(spark):
     assert column(wild.where("NOT fitted"), "target", "date") == [1, 1, None]
 
 
-def test_comparison_with_an_edge_is_exact_to_the_last_bit(spark):
+def test_interpolation_rounds_down_to_the_last_bit(spark):
     rng, cases = random.Random(2), []
-    for _ in range(500):
-        lower, upper = sorted(round(rng.uniform(-5, 50), 2) for _ in range(2))
+    for _ in range(3000):
+        lower = round(rng.uniform(-5, 20), rng.choice([0, 2, 17]))
+        upper = rng.choice([math.nextafter(lower, 99), lower + 1, lower + 9 * rng.random()])
         tenths = rng.randint(1, 9)
-        edge = Fraction(lower) + (Fraction(upper) - Fraction(lower)) * tenths / 10
-        for towards in (-math.inf, float(edge), math.inf):
-            value = math.nextafter(float(edge), towards)
-            cases.append((value, lower, upper, tenths, value > edge))
-    schema = "value double, lower double, upper double, tenths int, expected boolean"
-    verdict = quantiles.exceeds(F.col("value"), F.struct("lower", "upper", "tenths"))
-    assert small_table(spark, cases, schema).where(verdict != F.col("expected")).collect() == []
+        point = Fraction(lower) + (Fraction(upper) - Fraction(lower)) * tenths / 10
+        floor = float(point) if float(point) <= point else math.nextafter(float(point), -99)
+        cases.append((lower, upper, tenths, floor))
+    table = small_table(spark, cases, "lower double, upper double, tenths int, floor double")
+    found = interpolate_down(F.col("lower"), F.col("upper"), F.col("tenths"), 10)
+    assert table.withColumn("found", found).where("found != floor").collect() == []
 
 
 @pytest.mark.usefixtures("scattered")
