@@ -32,7 +32,8 @@ from chopcast.session import build_session
 from chopcast.sources import model_files, reports, snapshots
 from chopcast.sources.feature_files import read_features
 from chopcast.sources.files import read_folder, stream_folder
-from chopcast.sources.tables import read_table, replace_table, stream_table
+from chopcast.sources.tables import read_table, stream_table
+from chopcast.sources.universe import read_universe
 from chopcast.streaming.candles import LiveBars, LiveIndicators, VolatilityAlerts
 from chopcast.streaming.job import StreamJob
 from chopcast.streaming.scores import DailyWinner, LiveScoring
@@ -47,7 +48,7 @@ Command = Callable[[SparkSession, Arguments], None]
 _OPTIONS = {
     "--out": {"help": "folder for the job's output"},
     "--responses": {"help": "table of the price provider's responses"},
-    "--universe": {"help": "table of the coins to track"},
+    "--universe": {"help": "table of the coins to track, or .txt file with one per line"},
     "--candles": {"help": "table of candles"},
     "--scores": {"help": "table of logged scores"},
     "--snapshots": {"help": "folder of snapshot files, .parquet table of them, or output of land"},
@@ -63,10 +64,11 @@ _OPTIONS = {
     "--since": {"help": "first day to raise alerts for", "type": date.fromisoformat},
     "--loads": {"help": "load dates", "type": date.fromisoformat, "nargs": "+", "default": None},
     "--max-passes": {"help": "most trees times depth to try", "type": int, "default": None},
+    "--folds": {"help": "how to cut folds", "choices": ["date", "position"], "default": "date"},
     "--every": {"help": "keep running at this interval, such as '1 minute'", "default": None},
     "--data": {"help": "folder of Parquet tables"},
     "--name": {"choices": list(named_queries()), "metavar": "NAME", "help": "one of %(choices)s"},
-    "--save": {"help": "store the result here instead of printing it", "default": None},
+    "--save": {"help": "new folder to store the result in, instead of printing", "default": None},
 }
 
 _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {}
@@ -124,7 +126,7 @@ def _print_rows(df: DataFrame) -> None:
 @_command("land", "--responses", "--universe", "--out")
 def _land(spark: SparkSession, args: Arguments) -> None:
     """Store one snapshot per tracked coin and run date."""
-    landing.land(read_table(spark, args.responses), read_table(spark, args.universe), args.out)
+    landing.land(read_table(spark, args.responses), read_universe(spark, args.universe), args.out)
 
 
 @_command("import", "--snapshots", "--out")
@@ -163,10 +165,11 @@ def _refresh(spark: SparkSession, args: Arguments) -> None:
     preprocessing.refresh_features(_loads(spark, args), args.out)
 
 
-@_command("train", "--features", "--format", "--max-passes", "--model")
+@_command("train", "--features", "--format", "--max-passes", "--folds", "--model")
 def _train(spark: SparkSession, args: Arguments) -> None:
     """Tune, select features, refit, and store the model with its results."""
-    training.train(_features(spark, args), args.model, SearchSpace(max_passes=args.max_passes))
+    space = SearchSpace(max_passes=args.max_passes, folds=args.folds)
+    training.train(_features(spark, args), args.model, space)
 
 
 @_command("refit", "--features", "--format", "--model")
@@ -184,7 +187,7 @@ def _forecast(spark: SparkSession, args: Arguments) -> None:
 @_command("charts", "--candles", "--universe", "--model", "--as-of", "--out")
 def _charts(spark: SparkSession, args: Arguments) -> None:
     """Store the price series and the importance shares that charts are drawn from."""
-    universe, model = read_table(spark, args.universe), model_files.of_folder(spark, args.model)
+    universe, model = read_universe(spark, args.universe), model_files.of_folder(spark, args.model)
     charts.publish_charts(_candles(spark, args), universe, model, _as_of(args), args.out)
 
 
@@ -193,7 +196,7 @@ def _charts(spark: SparkSession, args: Arguments) -> None:
 )
 def _daily(spark: SparkSession, args: Arguments) -> None:
     """Run land, preprocess, train, forecast and charts in order."""
-    responses, universe = read_table(spark, args.responses), read_table(spark, args.universe)
+    responses, universe = read_table(spark, args.responses), read_universe(spark, args.universe)
     candles, space = _candles(spark, args), SearchSpace(max_passes=args.max_passes)
     daily.run_day(responses, universe, candles, args.out, _date(args), _as_of(args), space)
 
@@ -224,7 +227,7 @@ def _show_importances(spark: SparkSession, args: Arguments) -> None:
 @_command("show-coins", "--universe")
 def _show_coins(spark: SparkSession, args: Arguments) -> None:
     """Print the tracked coins in list order."""
-    _print_rows(listed_coins(read_table(spark, args.universe)).orderBy("list_position"))
+    _print_rows(listed_coins(read_universe(spark, args.universe)).orderBy("list_position"))
 
 
 def _follow(job: StreamJob, table: str, schema: str, args: Arguments) -> None:
@@ -279,7 +282,7 @@ def _query(spark: SparkSession, args: Arguments) -> None:
     """Run a named query over a data folder."""
     result = named_queries()[args.name](spark, args.data)
     if args.save:
-        replace_table(result, args.save)
+        result.write.parquet(args.save)
     else:
         _print_rows(result)
 

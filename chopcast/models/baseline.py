@@ -10,7 +10,6 @@ from chopcast.models import validation
 from chopcast.models.boosting import COMPACT, Setting
 from chopcast.models.matrix import TrainingSet, run_concurrently
 from chopcast.operators import metrics
-from chopcast.operators.folds import date_folds
 from chopcast.operators.screening import Screening
 
 BASIC_FEATURES = ("return_pct", "ret_std_3d", "ma_5d", "ma_10d", "volatility_1d")
@@ -30,8 +29,7 @@ def compare_with_untuned(
     tuned = tuned or replace(COMPACT, scale_pos_weight=screening.balance.ratio)
     full = TrainingSet.from_screening(screening)
     basic = TrainingSet.of(full.rows, [name for name in BASIC_FEATURES if name in full.features])
-    folds = date_folds(full.rows)
-    full_splits, basic_splits = validation.split(full, folds), validation.split(basic, folds)
+    full_splits, basic_splits = validation.split(full), validation.split(basic)
     stages = {
         "untuned_basic_features": (basic, basic_splits, untuned),
         "untuned_all_features": (full, full_splits, untuned),

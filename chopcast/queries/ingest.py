@@ -26,15 +26,22 @@ def fetch_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return downloads.run_outcomes(inputs.table(spark, data_dir, "fetch_responses"))
 
 
+def failed_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tracked coins and run dates for which every attempt failed, with what went wrong."""
+    responses = inputs.table(spark, data_dir, "fetch_responses")
+    wanted = universe.tracked(responses, inputs.universe(spark, data_dir))
+    return downloads.failures(downloads.deciding_responses(wanted))
+
+
 def snapshot_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """All snapshot files by coin and date, with those of the newest date marked."""
-    return snapshots.with_is_latest(inputs.snapshots(spark, data_dir)).drop("payload")
+    files = snapshots.require_any(inputs.snapshots(spark, data_dir))
+    return snapshots.with_is_latest(files).drop("payload")
 
 
 def screen_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each snapshot file can be loaded, or why not."""
-    screened = loading.screen_files(inputs.snapshots(spark, data_dir), scratch_folder(spark))
-    return screened.select("file_name", "status", "n_rows")
+    return loading.check_files(inputs.snapshots(spark, data_dir), scratch_folder(spark))
 
 
 def snapshot_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

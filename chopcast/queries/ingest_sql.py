@@ -38,6 +38,13 @@ FETCH_OUTCOMES = f"""
     FROM fetch_responses GROUP BY 1
 """
 
+FAILED_DOWNLOADS = f"""
+    SELECT coin, run_started_at::DATE AS snapshot_date, max(run_started_at) AS run_started_at,
+           first(http_status ORDER BY run_started_at DESC, attempt, response_id) AS http_status
+    FROM fetch_responses WHERE {IS_TRACKED}
+    GROUP BY 1, 2 HAVING count(*) FILTER ({_IS_GOOD}) = 0
+"""
+
 SNAPSHOT_CATALOG = f"""
     SELECT file_name, coin, snapshot_date, snapshot_date = {NEWEST_SNAPSHOT_DATE} AS is_latest
     FROM {SNAPSHOT_FILES}

@@ -5,12 +5,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chopcast.models import ensemble, validation
+from chopcast.models import validation
 from chopcast.models.baseline import compare_with_untuned
 from chopcast.models.boosting import COMPACT, TUNED, fit_trees
 from chopcast.models.logistic import fit_logistic
 from chopcast.models.matrix import TrainingSet
 from chopcast.models.search import SearchSpace
+from chopcast.operators.folds import FoldKind
 from chopcast.operators.predictions import PUBLISHED, rank_coins
 from chopcast.plans import daily, forecasting, landing, training
 from chopcast.queries import inputs
@@ -18,7 +19,6 @@ from chopcast.schemas import LABEL, METRICS, SCORE
 from chopcast.session import materialize, scratch_folder, small_table
 from chopcast.sources.bundles import load_bundle
 from chopcast.sources.feature_files import read_features
-from chopcast.sources.tables import replace_table
 
 # The day after the feature export ends, and the day of the newest downloads.
 FORECAST_DATE = date(2025, 2, 4)
@@ -27,6 +27,8 @@ DAILY_RUN_DATE = date(2025, 3, 6)
 # These queries draw the full number of trials from the part of the grid with the shortest fits.
 QUICK_SEARCH = SearchSpace(max_passes=200)
 
+_FOLD_COLUMNS = ("fold", "n_train", "n_test", "positives", "tp", "fp", *METRICS)
+
 
 def _training_set(spark: SparkSession, data_dir: str) -> TrainingSet:
     return TrainingSet.from_screening(inputs.screening(spark, data_dir))
@@ -38,8 +40,8 @@ def _holdout(spark: SparkSession, data_dir: str) -> tuple[TrainingSet, DataFrame
     return whole.where(is_past), whole.rows.where(~is_past)
 
 
-def _walk_forward(spark: SparkSession, data_dir: str) -> validation.Validation:
-    return validation.cross_validate(validation.split(_training_set(spark, data_dir)), COMPACT)
+def _validate(spark: SparkSession, data_dir: str, by: FoldKind = "date") -> validation.Validation:
+    return validation.cross_validate(validation.split(_training_set(spark, data_dir), by), COMPACT)
 
 
 def fit_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,13 +53,17 @@ def fit_boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cross_validate_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality of one setting on every time-ordered fold, each fitted on its own past."""
-    folds = _walk_forward(spark, data_dir).fold_metrics()
-    return folds.select("fold", "n_train", "n_test", "positives", "tp", "fp", *METRICS)
+    return _validate(spark, data_dir).fold_metrics().select(*_FOLD_COLUMNS)
+
+
+def cross_validate_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same on folds cut by row position, to show how far such folds misjudge a model."""
+    return _validate(spark, data_dir, "position").fold_metrics().select(*_FOLD_COLUMNS)
 
 
 def walk_forward_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily ranking as it would have been, with a model retrained as time moves on."""
-    scores = _walk_forward(spark, data_dir).scores().withColumnRenamed("probability", SCORE)
+    scores = _validate(spark, data_dir).scores().withColumnRenamed("probability", SCORE)
     ranked = rank_coins(materialize(scores), day="date")
     return ranked.select("coin", "date", "fold", LABEL, PUBLISHED, "rank")
 
@@ -116,11 +122,7 @@ def logistic_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ensemble_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the held-out days with three models and their blend, and store how each one did."""
-    past, held_out = _holdout(spark, data_dir)
-    scored = ensemble.fit_ensemble(past).score(held_out)
-    scored = materialize(scored.select("coin", "date", LABEL, *ensemble.MEMBERS, ensemble.BLEND))
-    replace_table(ensemble.compare_members(scored), f"{scratch_folder(spark)}/ensemble_metrics")
-    return scored
+    return training.try_ensemble(*_holdout(spark, data_dir), scratch_folder(spark))
 
 
 def untuned_baseline(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
+    # Without this, a stream would leave the checkpoints of all its batches behind.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Noting the Python line behind every expression makes wide tables slow to plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -57,6 +59,12 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Give every core a share of rows that are costly to process. Large inputs stay as they are."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if 2 * df.rdd.getNumPartitions() <= cores else df
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A table of a few fitted numbers. Arrow hands them over without starting Python workers."""
     declared = StructType.fromDDL(schema)

@@ -20,7 +20,7 @@ _COPYING = "copying"
 
 
 def bucket_of(key: str) -> Column:
-    """A partition value for tables without a date. Large buckets are written by many tasks."""
+    """A partition value for tables without a date. Any number of tasks can write a bucket."""
     return F.pmod(F.hash(key), BUCKETS)
 
 
@@ -130,8 +130,7 @@ class UpsertTable:
 
     def _replace_partitions(self, rows: DataFrame) -> None:
         (
-            rows.hint("rebalance", self.partition)
-            .write.format(self.format)
+            rows.write.format(self.format)
             .mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(self.partition)

@@ -24,10 +24,10 @@ class SnapshotIngest(StreamJob):
         return UpsertTable(self.spark, f"{self.folder}/skipped_files", schema, "snapshot_date")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return snapshots.screen(snapshots.identify(stream))
+        return snapshots.identify(stream)
 
     def apply(self, batch: DataFrame) -> None:
-        screened = materialize(batch)
+        screened = materialize(snapshots.screen(batch))
         self.rejected.replace_keys(screened.where(~snapshots.is_usable()), ["file_name"])
         versions = newest_versions(snapshots.to_candles(screened))
         upsert_versions(history_table(self.spark, self.folder), versions)

@@ -51,6 +51,12 @@ def test_every_fold_learns_the_signal_from_its_past(rows):
         assert fold.roc_auc > 0.8
 
 
+def test_folds_by_position_test_the_last_coins(rows):
+    splits = validation.split(rows, by="position")
+    assert [part.train.size for part in splits] == [650, 680, 710, 740, 770]
+    assert column(splits[-1].test, "coin") == ["c19"] * 30
+
+
 def test_a_folds_scores_ignore_the_labels_that_follow_its_past(table):
     def first_fold(labeled):
         splits = validation.split(TrainingSet.from_screening(screen_for_training(labeled)))

@@ -24,6 +24,7 @@ from tests.support import assert_rows, run_sql
 STATEMENTS = {
     ingest.land_snapshots: ingest_sql.LANDED_SNAPSHOTS,
     ingest.fetch_outcomes: ingest_sql.FETCH_OUTCOMES,
+    ingest.failed_downloads: ingest_sql.FAILED_DOWNLOADS,
     ingest.snapshot_catalog: ingest_sql.SNAPSHOT_CATALOG,
     ingest.screen_payloads: ingest_sql.PAYLOAD_STATUSES,
     ingest.snapshot_coverage: ingest_sql.SNAPSHOT_COVERAGE,
