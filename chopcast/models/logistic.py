@@ -80,6 +80,7 @@ def _derivatives(design: DataFrame, weights: np.ndarray) -> tuple[float, np.ndar
             sums += np.concatenate([[loss], inputs.T @ (chances - labels), hessian.ravel()])
         yield pa.record_batch({"cell": np.arange(len(sums)), "amount": sums})
 
-    cells = design.mapInArrow(partial_sums, "cell bigint, amount double").groupBy("cell").sum("amount")
-    totals = np.array([amount for _, amount in sorted(cells.collect())])
+    cells = design.mapInArrow(partial_sums, "cell bigint, amount double")
+    summed = cells.groupBy("cell").sum("amount").collect()
+    totals = np.array([amount for _, amount in sorted(summed)])
     return totals[0], totals[1 : 1 + width], totals[1 + width :].reshape(width, width)

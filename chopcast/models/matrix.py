@@ -46,8 +46,8 @@ class TrainingSet:
         size = screening.balance.size
         cores = screening.table.sparkSession.sparkContext.defaultParallelism
         tasks = max(min(math.ceil(size / _MIN_TASK_ROWS), cores), math.ceil(size / _MAX_TASK_ROWS))
-        rows = screening.rows.repartition(tasks, "coin", "date").sortWithinPartitions("date", "coin")
-        return cls.of(materialize(rows), screening.features)
+        rows = screening.rows.repartition(tasks, "coin", "date")
+        return cls.of(materialize(rows.sortWithinPartitions("date", "coin")), screening.features)
 
     @property
     def features(self) -> list[str]:
@@ -79,7 +79,7 @@ def with_probability(vectors: DataFrame, model, name: str) -> DataFrame:
 def run_concurrently(
     spark: SparkSession, fit: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:
-    """Map ``fit`` over the items with several in flight, as one fit's short jobs leave cores idle."""
+    """Map ``fit`` over the items several at a time, as one fit's short jobs leave cores idle."""
     with ThreadPoolExecutor(CONCURRENT_FITS) as pool:
         # Each call is wrapped on its own, so that threads never share Spark's job properties.
         futures = [pool.submit(inheritable_thread_target(spark)(fit), item) for item in items]

@@ -51,8 +51,9 @@ def record_runs(
         _numbers(MEAN_METRICS).alias("metrics"),
         F.coalesce("importances", F.create_map()).alias("importances"),
     )
+    lines = objects.unpivot(["run_id", "bucket"], None, "artifact", "numbers")
     table = artifact_table(trials.sparkSession, folder)
-    table.replace_keys(objects.unpivot(["run_id", "bucket"], None, "artifact", "numbers"), ["run_id"])
+    table.replace_keys(lines, ["run_id"])
     return table.read().select("run_id", "artifact", F.explode("numbers").alias("name", "value"))
 
 

@@ -19,9 +19,8 @@ from chopcast.sources.upserts import UpsertTable
 
 def history_table(spark: SparkSession, folder: str) -> UpsertTable:
     """The newest known version of every candle."""
-    schema = (
-        f"coin string, timestamp_ms bigint, snapshot_date date, seq bigint, {PRICE_FIELDS}, month int"
-    )
+    version = "snapshot_date date, seq bigint"
+    schema = f"coin string, timestamp_ms bigint, {version}, {PRICE_FIELDS}, month int"
     return UpsertTable(spark, f"{folder}/history", schema, "month")
 
 

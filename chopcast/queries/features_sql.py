@@ -82,7 +82,8 @@ def _filled(rows: str) -> str:
 
 def _feature_table(candles: str, condition: str = "true") -> str:
     bars = daily_bars(f"(SELECT * FROM {candles} WHERE {condition})")
-    return _filled(f"(SELECT * FROM {all_indicators(bars)} JOIN {labeled(bars)} USING (coin, date))")
+    days = f"(SELECT * FROM {all_indicators(bars)} JOIN {labeled(bars)} USING (coin, date))"
+    return _filled(days)
 
 
 VOLATILITY_EDGES = f"SELECT coin, decile, edge, n_values FROM {deciles(_with_future(BARS, 'date'))}"

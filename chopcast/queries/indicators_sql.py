@@ -122,7 +122,9 @@ def weighted_deviation(bars: str, span: int, name: str, periods: int, order: str
 
 def weighted_volatilities(bars: str) -> str:
     short, medium, long = (weighted_deviation(bars, n, f"ewm_vol_{n}d", 365) for n in (5, 10, 30))
-    return f"(SELECT * FROM {short} JOIN {medium} USING (coin, date) JOIN {long} USING (coin, date))"
+    return f"""(
+        SELECT * FROM {short} JOIN {medium} USING (coin, date) JOIN {long} USING (coin, date)
+    )"""
 
 
 def all_indicators(bars: str) -> str:

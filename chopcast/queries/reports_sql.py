@@ -62,7 +62,8 @@ _REPORTS = f"""(
 SERVED_REPORTS = f"""
     WITH reports AS {_REPORTS}, requests AS (
         SELECT today, if(
-            today IN (SELECT report_date FROM reports), today, (SELECT max(report_date) FROM reports)
+            today IN (SELECT report_date FROM reports),
+            today, (SELECT max(report_date) FROM reports)
         ) AS report_date
         FROM (VALUES (DATE '2024-11-15'), (DATE '2024-11-16')) AS days(today)
     )

@@ -54,5 +54,6 @@ def stream_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
 
     rows = inputs.stream(spark, data_dir, "feature_rows", FEATURE_SCHEMA)
     streamed = LiveScoring(spark, folder, model_folder).catch_up(rows)
-    batch = load_bundle(spark, model_folder).score(newest_rows(screening.table), "batch_probability")
-    return streamed.join(batch.select("coin", "date", "batch_probability"), ["coin", "date"], "left")
+    bundle = load_bundle(spark, model_folder)
+    batch = bundle.score(newest_rows(screening.table), "batch_probability")
+    return streamed.join(batch, ["coin", "date"]).select(*streamed.columns, "batch_probability")

@@ -8,7 +8,7 @@ from chopcast.sources.tables import read_table
 
 
 def read_universe(spark: SparkSession, path: str) -> DataFrame:
-    """``list_position`` and ``coin``, from a Parquet table or a ``.txt`` file of one coin a line."""
+    """``list_position`` and ``coin``, from a table or a ``.txt`` file with one coin per line."""
     if not path.endswith(".txt"):
         return read_table(spark, path)
     files.require(spark, path, "list of coins")

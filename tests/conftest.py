@@ -34,7 +34,7 @@ def data_root() -> Path:
 
 @pytest.fixture
 def scattered(spark: SparkSession) -> Iterator[None]:
-    """Make tiny inputs behave like large ones: many tasks, short batches, no automatic broadcast."""
+    """Make tiny inputs act like large ones: many tasks, short batches, no automatic broadcast."""
     with settings(
         spark,
         {

@@ -73,7 +73,7 @@ def test_area_under_the_curve(spark, data_dir):
     areas = {row.trial_id: row for row in evaluation.approx_roc_auc(spark, str(data_dir)).collect()}
     assert set(areas) == set(scores.trial_id)
     for trial, rows in scores.groupby("trial_id"):
-        positives, negatives = (rows.probability[rows.target == label].to_numpy() for label in (1, 0))
+        positives, negatives = (rows.probability[rows.target == y].to_numpy() for y in (1, 0))
         found, margins = areas[trial], np.subtract.outer(positives, negatives)
         assert (found.positives, found.negatives) == margins.shape
         if margins.size:

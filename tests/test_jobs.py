@@ -44,7 +44,7 @@ def test_runs_can_be_landed_in_any_order(spark, tmp_path, order):
     morning, noon, folder = datetime(2024, 1, 1, 6), datetime(2024, 1, 1, 12), str(tmp_path)
     runs = [
         [(1, "a", morning, 1, 200, "[1]"), (2, "b", morning, 1, 200, " [2]\n")],
-        [(3, "a", noon, 1, 429, "[]"), (4, "a", noon, 2, 200, "[4]"), (5, "b", noon, 1, None, None)],
+        [(3, "a", noon, 1, 429, "[]"), (4, "a", noon, 2, 200, "[4]"), (5, "b", noon, 1, 503, "[]")],
     ]
     universe = universe_of(spark, "a", "b")
     for run in order:
@@ -101,7 +101,8 @@ def test_a_recorded_run_replaces_only_its_own_objects(spark, tmp_path, data_dir)
     run = before[0][0]
 
     lines = [line for path in tmp_path.rglob("*.json") for line in path.read_text().splitlines()]
-    objects = {(each["run_id"], each["artifact"]): each["numbers"] for each in map(json.loads, lines)}
+    records = map(json.loads, lines)
+    objects = {(each["run_id"], each["artifact"]): each["numbers"] for each in records}
     ranking = f"SELECT feature FROM ({evaluation_sql.MEAN_IMPORTANCES}) WHERE run_id = {run}"
     ranked = run_sql(f"{ranking} ORDER BY rank", data_dir)["feature"].to_pylist()
     assert list(objects[run, "importances"]) == ranked

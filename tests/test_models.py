@@ -196,7 +196,8 @@ def test_logistic_regression_reaches_the_optimum_despite_collinear_features(tabl
     weights = np.array(list(model.coefficients.values()))
     np.testing.assert_allclose(data.p, 1 / (1 + np.exp(-standardized @ weights - model.intercept)))
     residuals = (data.p - data.target).to_numpy()
-    np.testing.assert_allclose([residuals.sum(), *(residuals @ standardized + weights)], 0, atol=1e-6)
+    gradient = [residuals.sum(), *(residuals @ standardized + weights)]
+    np.testing.assert_allclose(gradient, 0, atol=1e-6)
 
 
 def test_logistic_regression_needs_both_classes(rows):

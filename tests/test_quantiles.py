@@ -14,7 +14,8 @@ from tests.support import assert_rows, column, day, make_bars
 
 def ranks_and_labels(spark, values):
     rows = [("a", day(number), value) for number, value in enumerate(values)]
-    days = labels.label_days(small_table(spark, rows, "coin string, date date, next_volatility double"))
+    schema = "coin string, date date, next_volatility double"
+    days = labels.label_days(small_table(spark, rows, schema))
     return column(days, "volatility_rank"), column(days, "target")
 
 
@@ -79,6 +80,6 @@ def test_exact_medians(spark, size):
         "double(NULL) AS absent",
     )
     cells = table.toArrow().to_pydict()
-    known = {name: [value for value in values if value is not None] for name, values in cells.items()}
+    known = {name: [x for x in values if x is not None] for name, values in cells.items()}
     expected = {name: statistics.median(values) for name, values in known.items() if values}
     assert quantiles.exact_medians(table, table.columns) == expected

@@ -62,12 +62,14 @@ def test_only_the_newest_date_is_loaded_and_bad_files_are_listed(spark, tmp_path
         [("a_b", day(1), 0, 1, 1.5, 2, None, None), ("a_b", day(1), 1, 2, 1, 2, 3, None)],
     )
     skipped = spark.read.parquet(str(tmp_path / "skipped_files"))
-    assert column(skipped, "status", "file_name") == ["no_prices", "malformed", "empty", "bad_width"]
+    reasons = column(skipped, "status", "file_name")
+    assert reasons == ["no_prices", "malformed", "empty", "bad_width"]
 
 
 def test_loading_fails_without_a_named_or_a_usable_file(spark, tmp_path):
+    nothing = folder_of(spark, tmp_path / "in", {})
     with pytest.raises(MissingInputError, match="named like"):
-        loading.load_latest(snapshots.identify(folder_of(spark, tmp_path / "in", {})), str(tmp_path))
+        loading.load_latest(snapshots.identify(nothing), str(tmp_path))
     files = make_files(spark, {"a_2024-01-01.json": GOOD, "a_2024-01-02.json": "[]"})
     with pytest.raises(InvalidInputError, match="usable"):
         loading.load_latest(snapshots.identify(files), str(tmp_path))
@@ -80,7 +82,8 @@ def test_a_second_export_replaces_the_first(spark, tmp_path, file_format):
         feature_files.read_features(spark, path, file_format)
 
     feature_files.write_features(table, path, file_format)
-    assert sorted(feature_files.read_features(spark, path, file_format).collect()) == table.collect()
+    stored = feature_files.read_features(spark, path, file_format)
+    assert sorted(stored.collect()) == table.collect()
 
     feature_files.write_features(table.limit(0), path, file_format)
     with pytest.raises(InvalidInputError, match="no rows"):

@@ -95,5 +95,6 @@ def test_snapshots_stream_from_a_folder_and_bad_files_are_listed(spark, tmp_path
 
     (landed / "a b_2024-01-01.json").write_text("[[1, 3, 3, 3, 3], [2, 4, 4, 4, 4]]")
     result = job.catch_up(stream_folder(spark, str(landed)))
-    assert_rows(result.select("coin", "snapshot_date", "close"), [("a b", day(0), 3), ("a b", day(1), 5)])
+    closes = result.select("coin", "snapshot_date", "close")
+    assert_rows(closes, [("a b", day(0), 3), ("a b", day(1), 5)])
     assert column(job.rejected.read(), "status", "file_name") == ["empty"]
