@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from chopcast.errors import ChopcastError, InvalidInputError
 from chopcast.models.search import SearchSpace
-from chopcast.operators.bars import daily_bars
 from chopcast.operators.candles import conform
 from chopcast.operators.horizons import PERIODS
 from chopcast.operators.screening import screen_for_training
@@ -261,7 +260,7 @@ def _stream_alerts(spark: SparkSession, args: Arguments) -> None:
     """Flag unusually volatile days as candles arrive. The first run fits the thresholds."""
     job = VolatilityAlerts(spark, args.out, args.since)
     if not job.is_fitted():
-        job.fit(daily_bars(_candles(spark, args)))
+        job.fit(_candles(spark, args))
     _follow(job, args.candles, CANDLE_SCHEMA, args)
 
 

@@ -1,6 +1,6 @@
 """UTC calendar arithmetic on epoch milliseconds, independent of the session's time zone."""
 
-from datetime import UTC, datetime, timedelta
+from datetime import UTC, date, datetime, time, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -31,9 +31,9 @@ def interval_start(timestamp_ms: Column | str, width_ms: int) -> Column:
     return F.try_subtract(as_column(timestamp_ms), F.pmod(timestamp_ms, width_ms))
 
 
-def month_number(date: Column | str) -> Column:
+def month_number(day: Column | str) -> Column:
     """The month as a number such as 202501, for use as a partition value; 0 without a date."""
-    return F.coalesce(F.year(date) * 100 + F.month(date), F.lit(0))
+    return F.coalesce(F.year(day) * 100 + F.month(day), F.lit(0))
 
 
 def epoch_ms(moment: datetime) -> int:
@@ -41,3 +41,8 @@ def epoch_ms(moment: datetime) -> int:
     if moment.tzinfo is None:
         moment = moment.replace(tzinfo=UTC)
     return (moment - _EPOCH) // timedelta(milliseconds=1)
+
+
+def midnight_ms(day: date) -> int:
+    """Epoch milliseconds of a UTC day's start. Unlike a date, a filter on them reaches the scan."""
+    return epoch_ms(datetime.combine(day, time.min))

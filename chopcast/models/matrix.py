@@ -35,9 +35,9 @@ class TrainingSet:
 
     @classmethod
     def of(cls, rows: DataFrame, features: Sequence[str]) -> Self:
-        scaler = Scaler.fit(rows, features)
-        if not scaler.features:
-            raise InvalidInputError(f"No feature varies over the {scaler.n_rows} rows to fit on")
+        scaler = Scaler.fit(rows, features, keep_constant=True)
+        if not (scaler.n_rows and features):
+            raise InvalidInputError("There are no rows or no features to fit on")
         return cls(rows, scaler)
 
     @classmethod

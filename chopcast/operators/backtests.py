@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chopcast.functions.prices import range_volatility
+from chopcast.functions.times import DAY_MS
 from chopcast.operators import labels, metrics
-from chopcast.operators.predictions import standing, with_published
+from chopcast.operators.bars import daily_bars
+from chopcast.operators.predictions import PUBLISHED, standing, with_published
 from chopcast.schemas import LABEL, METRICS, SCORE
 from chopcast.session import materialize
 
@@ -23,18 +25,26 @@ def forecast_accuracy(scores: DataFrame, bars: DataFrame) -> DataFrame:
     )
 
 
-def check_winners(scores: DataFrame, bars: DataFrame) -> DataFrame:
+def _outcomes(candles: DataFrame, scores: DataFrame) -> DataFrame:
+    """Each coin's range on the day after each date in the span of the scores."""
+    next_midnight = (F.unix_date("prediction_date").cast("bigint") + 1) * DAY_MS
+    first, last = scores.agg(F.min(next_midnight), F.max(next_midnight) + DAY_MS - 1).first()
+    return daily_bars(candles.where(F.col("timestamp_ms").between(first, last))).select(
+        "coin", F.date_sub("date", 1).alias("prediction_date"), range_volatility().alias("outcome")
+    )
+
+
+def check_winners(scores: DataFrame, candles: DataFrame) -> DataFrame:
     """For each date, the coin named most volatile beside the one whose next day really was.
 
     A coin's outcome is its range volatility on the calendar day after the prediction, and
     ``winner_place`` is where the named coin finished among that date's coins.
     """
-    outcome = F.col("outcome")
-    next_days = bars.select(
-        "coin", F.date_sub("date", 1).alias("prediction_date"), range_volatility().alias("outcome")
-    )
-    field = materialize(with_published(scores).join(next_days, ["coin", "prediction_date"], "left"))
+    keys = ["coin", "prediction_date"]
+    scores = materialize(with_published(scores).select(*keys, PUBLISHED))
+    field = materialize(scores.join(_outcomes(candles, scores), keys, "left"))
 
+    outcome = F.col("outcome")
     finish = F.when(outcome.isNotNull(), F.struct(-outcome, "coin"))
     # One row per calendar day, however many coins there are.
     podium = field.groupBy("prediction_date").agg(

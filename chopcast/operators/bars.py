@@ -59,10 +59,22 @@ def resample_by_day(candles: DataFrame, *extras: Column) -> DataFrame:
     return resample(candles, keys, F.pmod("timestamp_ms", DAY_MS), *extras)
 
 
+def counted_bars(candles: DataFrame) -> DataFrame:
+    """Daily bars with their ``n_candles``, and a row without a date for a coin's untimed ones."""
+    bars = resample_by_day(candles, F.count("*").alias("n_candles"))
+    return bars.select("coin", "date", *PRICES, "n_candles")
+
+
+def dated(bars: DataFrame) -> DataFrame:
+    """The prices of the bars that belong to a day."""
+    # Stating what later joins on the coin would infer lets both their sides share one scan.
+    placed = F.col("coin").isNotNull() & F.col("date").isNotNull()
+    return bars.where(placed).select("coin", "date", *PRICES)
+
+
 def daily_bars(candles: DataFrame) -> DataFrame:
     """One bar per coin and UTC date that has a candle."""
-    placed = F.col("coin").isNotNull() & F.col("date").isNotNull()
-    return resample_by_day(candles).where(placed).select("coin", "date", *PRICES)
+    return dated(resample_by_day(candles))
 
 
 def hourly_bars(candles: DataFrame) -> DataFrame:

@@ -10,10 +10,10 @@ from pyspark.sql.types import NumericType
 from chopcast.functions.numeric import finite
 from chopcast.functions.prices import parkinson_volatility, range_volatility, return_pct
 from chopcast.operators import exponential, indicators, labels
-from chopcast.operators.bars import daily_bars, resample_by_day
+from chopcast.operators.bars import daily_bars
 from chopcast.operators.ordering import first_per_key
 from chopcast.operators.quantiles import exact_medians
-from chopcast.schemas import FEATURE_TABLE_TYPES, FEATURES, LABEL
+from chopcast.schemas import FEATURE_TABLE_TYPES, FEATURES, LABEL, quoted
 from chopcast.session import materialize
 
 log = logging.getLogger(__name__)
@@ -49,11 +49,11 @@ def conform_features(df: DataFrame) -> DataFrame:
 
 def has_all(columns: Sequence[str]) -> Column:
     """Whether none of the columns is null."""
-    return F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in columns))
+    return F.expr(" AND ".join(f"{quoted(name)} IS NOT NULL" for name in columns))
 
 
 def with_indicators(bars: DataFrame) -> DataFrame:
-    """Add all features, still with their gaps, and ``next_volatility`` to daily bars."""
+    """Each daily bar's close, all features, still with their gaps, and ``next_volatility``."""
     return (
         bars.withColumn("parkinson_vol", parkinson_volatility())
         .transform(indicators.with_return_spread)
@@ -66,6 +66,7 @@ def with_indicators(bars: DataFrame) -> DataFrame:
         .transform(indicators.with_realized_volatility)
         .transform(indicators.with_volatility_of_volatility)
         .transform(labels.with_next_volatility)
+        .drop("open", "high", "low", "log_return", "bb_middle", "bb_upper", "bb_lower")
         .transform(exponential.with_macd_and_ewm_volatility)
     )
 
@@ -112,12 +113,14 @@ def newest_rows(df: DataFrame) -> DataFrame:
     return first_per_key(df, ["coin"], [F.desc("date")])
 
 
-def load_summary(candles: DataFrame) -> DataFrame:
-    """Candles read, bars made, and bars kept or dropped for the model: per coin and in total."""
+def load_summary(counted: DataFrame) -> DataFrame:
+    """Candles read, bars made, and bars kept or dropped for the model: per coin and in total.
+
+    ``counted`` is the result of ``counted_bars``.
+    """
     dated = F.col("date").isNotNull()
     days = (
-        resample_by_day(candles, F.count("*").alias("n_candles"))
-        .withColumn("close", F.when(dated, F.col("close")))
+        counted.withColumn("close", F.when(dated, F.col("close")))
         .withColumns({"return_pct": return_pct(), "volatility_1d": range_volatility()})
         .transform(indicators.with_moving_averages, sizes=[5])
     )

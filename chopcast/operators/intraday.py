@@ -1,7 +1,7 @@
-"""Indicators on hourly bars and raw candles, where one coin may hold much of the table.
+"""Indicators on hourly bars and raw candles, with the same formulas as the daily ones.
 
-They use the same formulas as the daily indicators, applied to sliced series. ``slice_rows``
-overrides the size of the slices, and never changes a result.
+One coin may hold much of the candles, so their series are sliced. ``slice_rows`` overrides the
+size of the slices, and never changes a result.
 """
 
 from pyspark.sql import DataFrame
@@ -12,23 +12,19 @@ from chopcast.operators import exponential, indicators, labels
 from chopcast.operators.bars import hourly_bars
 from chopcast.operators.candles import latest_versions
 from chopcast.operators.slicing import slice_series
-from chopcast.schemas import LABEL, PRICES
+from chopcast.schemas import LABEL
 
 _KEY = ("coin", "timestamp_ms")
 
 
-def hourly_realized_volatility(
-    candles: DataFrame, size: int = 30, slice_rows: int | None = None
-) -> DataFrame:
-    """Hourly bars with their log return and its annualized deviation over ``size`` bars."""
-    rows, series = slice_series(
-        hourly_bars(candles), Series(order="hour_ms"), lookback=size, slice_rows=slice_rows
-    )
-    rows = indicators.with_log_return(rows, series)
-    rows = indicators.with_realized_volatility(rows, [size], HOURS_PER_YEAR, series, unit="")
-    return series.own_rows(rows).select(
-        "coin", "hour_ms", *PRICES, "log_return", f"realized_vol_{size}"
-    )
+def hourly_realized_volatility(candles: DataFrame, size: int = 30) -> DataFrame:
+    """Hourly bars with their log return and its annualized deviation over ``size`` bars.
+
+    However dense its candles, a coin has at most 8,784 such bars a year, so they need no slices.
+    """
+    series = Series(order="hour_ms")
+    rows = indicators.with_log_return(hourly_bars(candles), series)
+    return indicators.with_realized_volatility(rows, [size], HOURS_PER_YEAR, series, unit="")
 
 
 def candle_oscillators(
@@ -66,7 +62,6 @@ def candle_ewm_volatility(
     rows, series = slice_series(
         latest_versions(candles, ["close"]), CANDLES, lookback=1, slice_rows=slice_rows
     )
-    rows = indicators.with_log_return(rows, series)
     rows = exponential.with_ewm_volatility(rows, [span], bars_per_year=1, series=series, unit="")
     return rows.select(*_KEY, f"ewm_vol_{span}")
 

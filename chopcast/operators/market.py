@@ -1,7 +1,5 @@
 """The current state of the market, read from daily bars without a model."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -37,18 +35,18 @@ def current_indicators(bars: DataFrame) -> DataFrame:
         .transform(indicators.with_moving_averages, sizes=[5])
         .transform(indicators.with_rsi)
         .transform(indicators.with_range_volatility, sizes=[7])
-        .transform(indicators.with_log_return)
+        .select("coin", "date", "close", "ma_5d", "rsi_14d", "volatility_7d", "newest")
         .transform(exponential.with_macd_and_ewm_volatility, spans=[10])
         .where("newest")
         .select("coin", "date", "close", *CURRENT_INDICATORS)
     )
 
 
-def fit_alert_thresholds(bars: DataFrame, cutoff: date) -> DataFrame:
-    """The range above which each coin's most volatile fifth of the days before ``cutoff`` lay."""
-    past = bars.where(F.col("date") < F.lit(cutoff)).withColumn("value", range_volatility())
+def fit_alert_thresholds(bars: DataFrame) -> DataFrame:
+    """The range above which each coin's most volatile fifth of the given days lay."""
+    ranges = bars.withColumn("value", range_volatility())
     threshold = F.get("edges", VOLATILE_RANK).alias("threshold")
-    return decile_edges(past, ["coin"], "value").select("coin", threshold)
+    return decile_edges(ranges, ["coin"], "value").select("coin", threshold)
 
 
 def check_thresholds(bars: DataFrame, thresholds: DataFrame) -> DataFrame:

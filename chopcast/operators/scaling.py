@@ -8,6 +8,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from chopcast.schemas import quoted
 from chopcast.session import small_table
 
 log = logging.getLogger(__name__)
@@ -27,14 +28,19 @@ class Scaler:
     n_rows: int
 
     @classmethod
-    def fit(cls, rows: DataFrame, features: Sequence[str]) -> Self:
-        """Fit in one pass. Features that are constant over the rows are left out."""
+    def fit(cls, rows: DataFrame, features: Sequence[str], keep_constant: bool = False) -> Self:
+        """Fit in one pass. A feature that never varies is left out or, if kept, only shifted."""
         aggregates = [
-            F.when(F.min(name) < F.max(name), F.array(F.avg(name), F.stddev_pop(name)))
-            for name in features
+            f"struct(avg({name}), stddev_pop({name}), min({name}) < max({name}))"
+            for name in map(quoted, features)
         ]
-        n_rows, *fitted = rows.agg(F.count("*"), *aggregates).first()
-        return cls({name: tuple(pair) for name, pair in zip(features, fitted) if pair}, n_rows)
+        n_rows, *fitted = rows.selectExpr("count(*)", *aggregates).first()
+        statistics = {
+            name: (mean, deviation if varies else 1.0)
+            for name, (mean, deviation, varies) in zip(features, fitted)
+            if varies or keep_constant
+        }
+        return cls(statistics, n_rows)
 
     @classmethod
     def from_table(cls, table: DataFrame) -> Self:

@@ -79,7 +79,8 @@ def realized_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ewm_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Annualized, exponentially weighted volatility with spans 5, 10 and 30."""
-    return exponential.with_ewm_volatility(log_returns(spark, data_dir)).drop("log_return")
+    days = exponential.with_ewm_volatility(inputs.bars(spark, data_dir).select(*_DAY, "close"))
+    return days.drop("close")
 
 
 def vol_of_vol(spark: SparkSession, data_dir: str) -> DataFrame:

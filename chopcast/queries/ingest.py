@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chopcast.operators import candles, downloads, features, revisions, universe
+from chopcast.operators.bars import counted_bars
 from chopcast.operators.candles import CANDLE_COLUMNS
 from chopcast.plans import history, landing, loading
 from chopcast.queries import inputs
@@ -110,7 +111,7 @@ def list_coins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Candles read, bars made, and bars kept or dropped for the model: per coin and in total."""
-    return features.load_summary(inputs.candles(spark, data_dir))
+    return features.load_summary(counted_bars(inputs.candles(spark, data_dir)))
 
 
 def upsert_daily_bars(spark: SparkSession, data_dir: str) -> DataFrame:

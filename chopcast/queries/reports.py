@@ -65,4 +65,4 @@ def forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def winner_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each prediction date, the coin named most volatile beside the one that really was."""
-    return backtests.check_winners(_scores(spark, data_dir), inputs.bars(spark, data_dir))
+    return backtests.check_winners(_scores(spark, data_dir), inputs.candles(spark, data_dir))

@@ -36,7 +36,7 @@ def stream_latest_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_volatility_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out days on which a coin's range passes its historical top-fifth threshold."""
     alerts = VolatilityAlerts(spark, scratch_folder(spark), since=inputs.HOLDOUT_START)
-    alerts.fit(inputs.bars(spark, data_dir))
+    alerts.fit(inputs.candles(spark, data_dir))
     return alerts.catch_up(_candle_feed(spark, data_dir))
 
 

@@ -71,3 +71,8 @@ def require_columns(df: DataFrame, columns: Iterable[str], what: str) -> None:
     absent = [column for column in columns if column not in present]
     if absent:
         raise InvalidInputError(f"Required columns are absent from {what}: {', '.join(absent)}")
+
+
+def quoted(column: str) -> str:
+    """The column's name as it must be written in SQL."""
+    return "`" + column.replace("`", "``") + "`"

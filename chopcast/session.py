@@ -17,6 +17,8 @@ _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Without this, a stream would leave the checkpoints of all its batches behind.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The feature plan alone generates more classes than the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Noting the Python line behind every expression makes wide tables slow to plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

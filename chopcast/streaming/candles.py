@@ -1,13 +1,14 @@
 """Bars, indicators and alerts from a live feed of candles."""
 
 from dataclasses import dataclass
-from datetime import date, datetime, time
+from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chopcast.functions.times import epoch_ms, month_number
+from chopcast.functions.times import midnight_ms, month_number
 from chopcast.operators import market
+from chopcast.operators.bars import daily_bars
 from chopcast.operators.candles import conform
 from chopcast.plans.history import bar_table, partial_bars, upsert_bars
 from chopcast.schemas import PRICES
@@ -87,14 +88,13 @@ class VolatilityAlerts(LiveBars):
     def is_fitted(self) -> bool:
         return is_complete(self.spark, self._thresholds)
 
-    def fit(self, past_bars: DataFrame) -> None:
-        """Store the thresholds, from the bars before ``since``. This must precede the stream."""
-        thresholds = market.fit_alert_thresholds(past_bars, self.since)
-        replace_table(thresholds, self._thresholds)
+    def fit(self, candles: DataFrame) -> None:
+        """Store the thresholds, from the candles before ``since``. This must precede the stream."""
+        past = candles.where(F.col("timestamp_ms") < midnight_ms(self.since))
+        replace_table(market.fit_alert_thresholds(daily_bars(past)), self._thresholds)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        since_ms = epoch_ms(datetime.combine(self.since, time.min))
-        return conform(stream).where(F.col("timestamp_ms") >= since_ms)
+        return conform(stream).where(F.col("timestamp_ms") >= midnight_ms(self.since))
 
     def follow_up(self, changed: DataFrame) -> None:
         bars = self.bars.read_partitions_of(changed).join(changed, ["coin", "date"], "left_semi")

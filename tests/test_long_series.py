@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from chopcast.functions.windows import CANDLES
-from chopcast.operators import intraday
+from chopcast.operators import exponential, intraday
 from chopcast.operators.slicing import slice_series
 from chopcast.queries import features_sql, indicators_sql, inputs
 from tests.support import HOUR, START_MS, assert_rows, make_candles, run_sql
@@ -16,7 +16,6 @@ STATEMENTS = {
     intraday.candle_macd: indicators_sql.CANDLE_MACD,
     intraday.candle_oscillators: indicators_sql.CANDLE_OSCILLATORS,
     intraday.candle_ewm_volatility: indicators_sql.CANDLE_EWM_VOLATILITY,
-    intraday.hourly_realized_volatility: indicators_sql.HOURLY_REALIZED_VOLATILITY,
     intraday.candle_labels: features_sql.CANDLE_LABELS,
 }
 each_operator = pytest.mark.parametrize("operator", STATEMENTS, ids=lambda each: each.__name__)
@@ -45,6 +44,14 @@ def test_slices_match_the_whole_series(spark, data_dir, operator, slice_rows):
     assert_rows(actual, run_sql(STATEMENTS[operator], data_dir))
 
 
+@pytest.mark.usefixtures("scattered")
+def test_several_recurrences_share_one_pass_over_slices(spark, data_dir):
+    closes = inputs.candles(spark, str(data_dir)).select("coin", "timestamp_ms", "close")
+    expected = exponential.with_ema(closes, series=CANDLES)
+    rows, series = slice_series(closes, CANDLES, remember="close", slice_rows=11)
+    assert_rows(exponential.with_ema(rows, series=series).select(expected.columns), expected)
+
+
 @each_operator
 def test_no_candles_give_no_rows(spark, operator):
     assert operator(make_candles(spark, [])).collect() == []

@@ -51,6 +51,13 @@ def test_every_fold_learns_the_signal_from_its_past(rows):
         assert fold.roc_auc > 0.8
 
 
+def test_a_fold_with_a_single_training_row_still_scores(table):
+    four_days = table.where(F.col("date") < day(4)).where("coin = 'c00'")
+    splits = validation.split(TrainingSet.from_screening(screen_for_training(four_days)))
+    scores = validation.cross_validate(splits, TINY).scores()
+    assert column(scores.where("probability BETWEEN 0 AND 1"), "n_train") == [1, 2, 3]
+
+
 def test_folds_by_position_test_the_last_coins(rows):
     splits = validation.split(rows, by="position")
     assert [part.train.size for part in splits] == [650, 680, 710, 740, 770]

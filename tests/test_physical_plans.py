@@ -7,6 +7,7 @@ import pytest
 from chopcast.errors import ConfigurationError
 from chopcast.operators import features
 from chopcast.queries import indicators, inputs
+from chopcast.queries.features import volatility_target
 from chopcast.session import shared_folder
 from chopcast.sources import snapshots
 from tests.support import physical_plan, settings
@@ -34,6 +35,12 @@ def test_an_indicator_of_the_close_reads_no_other_price(spark, data_dir):
     assert read in physical_plan(indicators.macd(spark, data_dir))
 
 
+def test_labels_scan_the_candles_once(spark, data_dir):
+    labeled = volatility_target(spark, data_dir)
+    labeled.collect()
+    assert physical_plan(labeled).partition("== Initial Plan")[0].count("FileScan") == 1
+
+
 def test_a_period_is_pushed_into_the_scan(spark, data_dir):
     plan = physical_plan(indicators.horizon_summary(spark, data_dir))
     assert "GreaterThanOrEqual(timestamp_ms," in plan.partition("PushedFilters")[2]

@@ -7,7 +7,6 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from chopcast.operators.bars import daily_bars
 from chopcast.queries import indicators_sql, inputs, reports_sql, streams_sql
 from chopcast.schemas import CANDLE_SCHEMA, FILE_SCHEMA, SCORE_SCHEMA
 from chopcast.sources.files import stream_folder
@@ -69,7 +68,7 @@ def test_result_survives_a_crash(
 
 def test_alerts_survive_a_crash(spark, data_dir, tmp_path, monkeypatch):
     job = VolatilityAlerts(spark, str(tmp_path / "out"), inputs.HOLDOUT_START)
-    job.fit(inputs.bars(spark, str(data_dir)))
+    job.fit(inputs.candles(spark, str(data_dir)))
     source = data_dir / "candles.parquet"
     result = run_with_a_crash(job, source, CANDLE_SCHEMA, tmp_path / "feed", monkeypatch)
     assert_rows(result, run_sql(streams_sql.VOLATILITY_ALERTS, data_dir))
@@ -77,7 +76,7 @@ def test_alerts_survive_a_crash(spark, data_dir, tmp_path, monkeypatch):
 
 def test_a_late_candle_withdraws_an_alert(spark, tmp_path):
     job = VolatilityAlerts(spark, str(tmp_path), since=day(1))
-    job.fit(daily_bars(make_candles(spark, [("a", START_MS, 0, 10, 17, 10, 10)])))
+    job.fit(make_candles(spark, [("a", START_MS, 0, 10, 17, 10, 10)]))
     job.apply(make_candles(spark, [("a", START_MS + DAY + 1, 1, 10, 20, 10, 10)]))
     assert_rows(job.result(), [("a", day(1), 100, 70)])
 
