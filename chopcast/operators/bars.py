@@ -4,6 +4,10 @@ A bar takes the first open, the highest high, the lowest low and the last close
 each skipping missing values on its own. It remembers when its open and close were seen
 (``open_at``, ``close_at``), so two partial bars of the same interval merge into the bar that all
 their candles give together, in any order and any number of times.
+
+Those moments are numbers that order candles by time, then by ``seq``. Structs would give the same
+order, but Spark would sort all candles to aggregate on them. With numbers it uses a hash table and
+reduces the candles as they are read.
 """
 
 from collections.abc import Sequence
@@ -17,27 +21,11 @@ from chopcast.schemas import PRICES
 
 ARRIVAL_TYPE = "decimal(38,0)"
 
+_SEEN_AT = {"open": "open_at", "close": "close_at"}
 
-def arrival(offset_ms: Column) -> Column:
-    """One number that orders a bar's candles by their time within it, then by ``seq``.
-
-    A struct would give the same order, but Spark would sort all candles to aggregate on it.
-    With a number it uses a hash table and reduces them as they are read.
-    """
-    ticks = offset_ms.cast("decimal(15,0)") * F.lit(Decimal(2**64)) + F.col("seq")
-    return ticks.cast(ARRIVAL_TYPE)
-
-
-def resample(
-    candles: DataFrame, keys: Sequence[Column | str], offset_ms: Column, *extras: Column
-) -> DataFrame:
-    """One mergeable bar per key. ``offset_ms`` is a candle's distance from its bar's start."""
-    seen_at = {
-        f"{price}_at": F.when(F.col(price).isNotNull(), F.col("_arrival"))
-        for price in ("open", "close")
-    }
-    one_candle_bars = candles.withColumn("_arrival", arrival(offset_ms)).withColumns(seen_at)
-    return merge_bars(one_candle_bars, keys, *extras)
+# A day's milliseconds fill 27 bits, which leaves this many of a 64-bit integer for ``seq``.
+_SEQ_BITS = 36
+_SEQ_MASK = (1 << _SEQ_BITS) - 1
 
 
 def merge_bars(bars: DataFrame, keys: Sequence[Column | str], *extras: Column) -> DataFrame:
@@ -53,15 +41,24 @@ def merge_bars(bars: DataFrame, keys: Sequence[Column | str], *extras: Column) -
     )
 
 
+def resample(candles: DataFrame, keys: Sequence[str], offset_ms: Column) -> DataFrame:
+    """One mergeable bar per key, of any length. ``offset_ms`` is the time since its start."""
+    return merge_bars(_as_bars(candles, _arrival(offset_ms, F.col("seq"))), keys)
+
+
 def resample_by_day(candles: DataFrame, *extras: Column) -> DataFrame:
-    """Mergeable bars by coin and UTC date. Candles without a time gather under a null date."""
-    keys = ["coin", utc_date("timestamp_ms").alias("date")]
-    return resample(candles, keys, F.pmod("timestamp_ms", DAY_MS), *extras)
+    """Mergeable bars by coin and UTC date. Candles without a time gather under a null date.
+
+    Each of ``extras`` is a sum, minimum or maximum of a column, under that column's name.
+    """
+    days = candles.withColumn("date", utc_date("timestamp_ms"))
+    return _resample_short(days, "date", DAY_MS, *extras)
 
 
 def counted_bars(candles: DataFrame) -> DataFrame:
     """Daily bars with their ``n_candles``, and a row without a date for a coin's untimed ones."""
-    bars = resample_by_day(candles, F.count("*").alias("n_candles"))
+    counted = candles.withColumn("n_candles", F.lit(1))
+    bars = resample_by_day(counted, F.sum("n_candles").alias("n_candles"))
     return bars.select("coin", "date", *PRICES, "n_candles")
 
 
@@ -80,5 +77,33 @@ def daily_bars(candles: DataFrame) -> DataFrame:
 def hourly_bars(candles: DataFrame) -> DataFrame:
     """One bar per coin and UTC hour that has a candle; ``hour_ms`` is the hour's start."""
     timed = candles.where(F.col("timestamp_ms").isNotNull())
-    keys = ["coin", interval_start("timestamp_ms", HOUR_MS).alias("hour_ms")]
-    return resample(timed, keys, F.pmod("timestamp_ms", HOUR_MS)).select("coin", "hour_ms", *PRICES)
+    hours = timed.withColumn("hour_ms", interval_start("timestamp_ms", HOUR_MS))
+    return _resample_short(hours, "hour_ms", HOUR_MS).select("coin", "hour_ms", *PRICES)
+
+
+def _arrival(offset_ms: Column, seq: Column) -> Column:
+    return (offset_ms.cast("decimal(15,0)") * F.lit(Decimal(2**64)) + seq).cast(ARRIVAL_TYPE)
+
+
+def _as_bars(candles: DataFrame, moment: Column) -> DataFrame:
+    seen_at = {at: F.when(F.isnotnull(price), F.col("_moment")) for price, at in _SEEN_AT.items()}
+    return candles.withColumn("_moment", moment).withColumns(seen_at)
+
+
+def _resample_short(candles: DataFrame, interval: str, width_ms: int, *extras: Column) -> DataFrame:
+    """``resample`` for intervals of up to a day, over twice as fast on dense feeds.
+
+    Wide decimals are slow, so candles are first reduced on a 64-bit moment, apart for each value
+    of the upper bits of ``seq``. That leaves about one row per bar. Those rows are merged exactly,
+    partitioned by coin as the windows over them will need.
+    """
+    seq, upper_bits = F.col("seq"), F.col("_upper_bits")
+    packed = F.shiftleft(F.pmod("timestamp_ms", width_ms), _SEQ_BITS) + seq.bitwiseAND(_SEQ_MASK)
+    keys = ["coin", interval, seq.bitwiseAND(~_SEQ_MASK).alias("_upper_bits")]
+    reduced = merge_bars(_as_bars(candles, packed), keys, *extras)
+
+    exact = {
+        at: _arrival(F.shiftright(at, _SEQ_BITS), upper_bits + F.col(at).bitwiseAND(_SEQ_MASK))
+        for at in _SEEN_AT.values()
+    }
+    return merge_bars(reduced.repartition("coin").withColumns(exact), ["coin", interval], *extras)

@@ -22,8 +22,8 @@ def conform(candles: DataFrame) -> DataFrame:
     """
     require_columns(candles, ("coin", "timestamp_ms", *PRICES), "the candles")
     columns = {price: finite(F.col(price).try_cast("double")) for price in PRICES}
-    if "seq" not in candles.columns:
-        columns["seq"] = F.lit(0).cast("bigint")
+    columns["timestamp_ms"] = F.col("timestamp_ms").cast("bigint")
+    columns["seq"] = (F.col("seq") if "seq" in candles.columns else F.lit(0)).cast("bigint")
     return candles.withColumns(columns)
 
 

@@ -53,13 +53,14 @@ def bar_table(spark: SparkSession, folder: str) -> UpsertTable:
     return UpsertTable(spark, f"{folder}/bars", schema, "month")
 
 
-def _last_load(column: str) -> Column:
-    return F.max(column).alias("last_load_date")
+def _last_load() -> Column:
+    return F.max("last_load_date").alias("last_load_date")
 
 
 def partial_bars(candles: DataFrame) -> DataFrame:
     """What a load of candles contributes to each daily bar, in the form of ``bar_table``."""
-    bars = resample_by_day(candles, _last_load("load_date")).where(F.col("date").isNotNull())
+    loaded = candles.withColumnRenamed("load_date", "last_load_date")
+    bars = resample_by_day(loaded, _last_load()).where(F.col("date").isNotNull())
     return bars.withColumn("month", month_number("date"))
 
 
@@ -68,7 +69,7 @@ def upsert_bars(table: UpsertTable, bars: DataFrame) -> None:
 
     def merge(stored: DataFrame, new: DataFrame) -> DataFrame:
         keys = ["coin", "date", "month"]
-        return merge_bars(stored.unionByName(new), keys, _last_load("last_load_date"))
+        return merge_bars(stored.unionByName(new), keys, _last_load())
 
     table.upsert(bars, merge)
 

@@ -65,7 +65,7 @@ def _candles(rng: random.Random) -> list[dict]:
             row = {
                 "coin": coin,
                 "timestamp_ms": _sometimes(rng, 0.02, _FIRST_MS + offset, [None]),
-                "seq": next(numbers) * 2**45,
+                "seq": next(numbers) * 2**34,
                 **dict(zip(PRICES, special.get(coin, prices))),
                 "load_date": min(arrival, date(2025, 2, 4)),
             }

@@ -21,7 +21,8 @@ def data_dir(spark, data_root):
 
 def test_candles_are_reduced_to_bars_without_a_sort(spark, data_dir):
     plan = physical_plan(indicators.daily_ohlc(spark, data_dir))
-    assert plan.count("Exchange") == 1
+    assert "partial_min_by" in plan.rpartition("Exchange")[2]
+    assert plan.count("Exchange") == 2
     assert "Sort" not in plan
 
 
