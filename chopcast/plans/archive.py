@@ -37,6 +37,7 @@ def record_runs(
     folds = metrics.evaluate(fold_scores, ["trial_id", "fold"])
     best = metrics.best_trials(trials, metrics.mean_over_folds(folds, ["trial_id"]))
 
+    # A run has one entry per feature of its model, so these lists are short.
     entry = F.struct("feature", finite("importance")).alias("entry")
     in_rank_order = F.sort_array(F.collect_list(F.struct("rank", entry)))["entry"]
     weights = (

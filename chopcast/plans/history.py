@@ -1,7 +1,8 @@
 """The stored candle history and daily bars, kept current by upserts.
 
-Both tables are partitioned by month, so a load rewrites only the months it reaches into. Their
-rows carry enough to decide any later conflict, so loads can come in any order and more than once.
+Both tables are partitioned by month, so a load rewrites only the months it reaches into. Days
+would save little, as a large load has late candles for most days of the last weeks. Rows carry
+enough to decide any later conflict, so loads can come in any order and more than once.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -84,9 +85,12 @@ def add_candles(candles: DataFrame, folder: str) -> None:
 
 
 def split_loads(candles: DataFrame, recent: int) -> list[DataFrame]:
-    """The candles in order of arrival: the older ones together, then each of the last loads."""
+    """The candles in order of arrival: the older ones together, then each ``recent`` load.
+
+    If there have been fewer loads than that, the last parts are empty.
+    """
     loaded_on = F.col("load_date")
     newest = candles.select(loaded_on).distinct().orderBy(loaded_on.desc()).limit(recent)
     dates = sorted(row.load_date for row in newest.collect())
-    conditions = [~loaded_on.isin(dates), *[loaded_on == F.lit(date) for date in dates]]
-    return [candles.where(condition) for condition in conditions]
+    loads = [candles.where(loaded_on.isin(dates[n : n + 1])) for n in range(recent)]
+    return [candles.where(~loaded_on.isin(dates)), *loads]

@@ -145,7 +145,7 @@ LOAD_SUMMARY = f"""
         LEFT JOIN judged USING (coin) GROUP BY coin, n_candles
     )
     SELECT * FROM coins
-    UNION ALL SELECT true, '', sum(COLUMNS('^n_'))::BIGINT FROM coins
+    UNION ALL SELECT true, '', coalesce(sum(COLUMNS('^n_')), 0)::BIGINT FROM coins
 """
 
 BARS_WITH_LAST_LOAD = f"""

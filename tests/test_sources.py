@@ -7,7 +7,7 @@ import pytest
 
 from chopcast.errors import InvalidInputError, MissingInputError
 from chopcast.functions.documents import is_json
-from chopcast.operators.predictions import build_reports
+from chopcast.operators.predictions import rank_coins, report_pages
 from chopcast.plans import forecasting, loading
 from chopcast.schemas import SCORE
 from chopcast.session import small_table
@@ -99,13 +99,26 @@ def test_csv_columns_are_found_by_name(spark, tmp_path):
     )
 
 
-def test_published_reports_are_replaced_by_date_and_can_be_served(spark, tmp_path):
-    def publish(*rows):
-        scores = small_table(spark, rows, f"prediction_date date, coin string, {SCORE} double")
-        reports.publish(build_reports(scores), str(tmp_path))
+def publish(spark, store, rows, **paging):
+    scores = small_table(spark, rows, f"prediction_date date, coin string, {SCORE} double")
+    reports.publish(report_pages(rank_coins(scores), **paging), str(store))
+
+
+@pytest.mark.usefixtures("scattered")
+def test_a_long_report_is_written_in_pages_and_read_whole(spark, tmp_path):
+    rows = [(day(0), f"coin {number}", number * 7 % 25 / 25) for number in range(25)]
+    publish(spark, tmp_path / "paged", rows, page_coins=2)
+    publish(spark, tmp_path / "single", rows)
+    assert spark.read.text(str(tmp_path / "paged")).count() == 13
 
-    publish((day(0), "a", 0.1), (day(2), "b", 0.2))
-    publish((day(2), "c", 0.3))
+    (single,) = (tmp_path / "single").rglob("*.json")
+    document = json.loads(single.read_text()) | {"prediction_date": day(0)}
+    assert_rows(reports.read_published(spark, str(tmp_path / "paged")), [document])
+
+
+def test_published_reports_are_replaced_by_date_and_can_be_served(spark, tmp_path):
+    publish(spark, tmp_path, [(day(0), "a", 0.1), (day(2), "b", 0.2)])
+    publish(spark, tmp_path, [(day(2), "c", 0.3)])
     stored = reports.read_published(spark, str(tmp_path))
     assert column(stored, "most_volatile_coin", "prediction_date") == ["a", "c"]
 
