@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from chopcast.session import build_session
-from tests.support import settings
+from tests.support import SCATTERED, settings
 
 
 @pytest.fixture(scope="session")
@@ -35,13 +35,5 @@ def data_root() -> Path:
 
 @pytest.fixture
 def scattered(spark: SparkSession) -> Iterator[None]:
-    """Make tiny inputs act like large ones: many tasks, short batches, no automatic broadcast."""
-    with settings(
-        spark,
-        {
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-        },
-    ):
+    with settings(spark, SCATTERED):
         yield

@@ -2,7 +2,8 @@
 
 import math
 import random
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import UTC, date, datetime, timedelta
 from pathlib import Path
@@ -10,6 +11,7 @@ from pathlib import Path
 import duckdb
 import pandas as pd
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from chopcast.operators.candles import conform
@@ -22,6 +24,13 @@ START_MS = 1_704_067_200_000
 HOUR = 3_600_000
 DAY = 24 * HOUR
 
+# Settings that make tiny inputs act like large ones: many tasks, short batches, no broadcasts.
+SCATTERED = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+}
+
 RESPONSE_SCHEMA = (
     "response_id bigint, coin string, run_started_at timestamp_ntz, attempt int, "
     "http_status int, body string"
@@ -44,6 +53,16 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
             spark.conf.set(key, value)
 
 
+@contextmanager
+def run_ahead(request: pytest.FixtureRequest, run: Callable) -> Iterator[dict[Callable, Future]]:
+    """Start ``run(query)`` for each selected test of the fixture, as small queries mostly wait."""
+    users = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    queries = [item.callspec.params["query"] for item in users]
+    with ThreadPoolExecutor(4) as pool:
+        yield {query: pool.submit(run, query) for query in queries}
+        pool.shutdown(cancel_futures=True)
+
+
 def make_candles(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
     """Conformed candles from (coin, time, seq, open, high, low, close[, load date])."""
     return conform(small_table(spark, [(*row, START)[:8] for row in rows], CANDLE_SCHEMA))

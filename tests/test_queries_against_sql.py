@@ -1,5 +1,7 @@
 """Every query that SQL can state gives the same columns and rows as its DuckDB statement."""
 
+from functools import partial
+
 import pytest
 
 from chopcast.queries import (
@@ -19,7 +21,7 @@ from chopcast.queries import (
     streams_sql,
 )
 from tests.awkward_data import write_awkward_tables
-from tests.support import assert_rows, run_sql
+from tests.support import SCATTERED, assert_rows, run_ahead, run_sql, settings
 
 STATEMENTS = {
     ingest.land_snapshots: ingest_sql.LANDED_SNAPSHOTS,
@@ -104,23 +106,36 @@ STATEMENTS = {
 }
 
 
-def assert_matches_statement(spark, query, data_dir):
-    actual, expected = query(spark, str(data_dir)), run_sql(STATEMENTS[query], data_dir)
-    assert actual.columns == expected.column_names
-    assert_rows(actual, expected)
+def compute_both(spark, data_dir, query):
+    return query(spark, str(data_dir)).toArrow(), run_sql(STATEMENTS[query], data_dir)
 
 
-@pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_query_matches_its_statement(spark, data_root, query):
-    assert_matches_statement(spark, query, data_root / "sf0.01")
+@pytest.fixture(scope="module")
+def on_samples(request, spark, data_root):
+    with run_ahead(request, partial(compute_both, spark, data_root / "sf0.01")) as results:
+        yield results
 
 
 @pytest.fixture(scope="module")
-def awkward_dir(tmp_path_factory):
-    return write_awkward_tables(tmp_path_factory.mktemp("awkward"))
+def on_awkward_rows(request, spark, tmp_path_factory):
+    session, data_dir = spark.newSession(), write_awkward_tables(tmp_path_factory.mktemp("awkward"))
+    with (
+        settings(session, {**SCATTERED, "spark.sql.session.timeZone": "America/Los_Angeles"}),
+        run_ahead(request, partial(compute_both, session, data_dir)) as results,
+    ):
+        yield results
+
+
+def assert_same_table(actual, expected):
+    assert actual.column_names == expected.column_names
+    assert_rows(actual, expected)
+
+
+@pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
+def test_query_matches_its_statement(on_samples, query):
+    assert_same_table(*on_samples[query].result())
 
 
-@pytest.mark.usefixtures("scattered")
 @pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_query_matches_its_statement_on_awkward_rows(spark, awkward_dir, query):
-    assert_matches_statement(spark, query, awkward_dir)
+def test_query_matches_its_statement_on_awkward_rows(on_awkward_rows, query):
+    assert_same_table(*on_awkward_rows[query].result())
