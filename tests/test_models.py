@@ -97,6 +97,12 @@ def test_draws_are_distinct_repeatable_and_from_the_grid(size, trials):
     assert all(value in grid[name] for each in drawn for name, value in asdict(each).items())
 
 
+def test_a_full_draw_tries_every_value_of_every_parameter():
+    drawn = SearchSpace().draw(ClassBalance(800, 200), n_folds=5)
+    for name, values in GRID.items():
+        assert {getattr(setting, name) for setting in drawn} == set(values)
+
+
 def test_a_limit_on_passes_narrows_the_draw():
     balance = ClassBalance(800, 200)
     assert max(each.passes for each in SearchSpace(max_passes=200).draw(balance, 5)) <= 200
