@@ -1,6 +1,5 @@
 """The Spark session, and the shared folder in which jobs keep intermediate results."""
 
-import tempfile
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
 
@@ -13,6 +12,9 @@ from chopcast.errors import ConfigurationError
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Without a scheme, this names a folder on Spark's default file system.
+DEFAULT_CHECKPOINTS = "/tmp/checkpoints"
+
 _DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Without this, a stream would leave the checkpoints of all its batches behind.
@@ -39,17 +41,23 @@ def build_session(
 def shared_folder(spark: SparkSession) -> str:
     """The application's folder under ``spark.checkpoint.dir``, which all executors can reach.
 
-    Only a single-machine session may leave the setting out; it then gets a temporary folder.
+    Where the setting is absent, the folder lies on Spark's default file system. That is an error
+    if executors run on other machines and this file system is the local disk.
     """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
-        root = spark.conf.get(CHECKPOINT_SETTING, None)
-        if not root and not context.master.startswith("local"):
-            raise ConfigurationError(f"Set {CHECKPOINT_SETTING} to a folder on shared storage")
-        context.setCheckpointDir(root or tempfile.mkdtemp(prefix="chopcast-"))
+        context.setCheckpointDir(spark.conf.get(CHECKPOINT_SETTING, None) or _default_root(spark))
     return context.getCheckpointDir()
 
 
+def _default_root(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    file_system = context._jsc.hadoopConfiguration().get("fs.defaultFS")
+    if file_system.startswith("file:") and not context.master.startswith("local"):
+        raise ConfigurationError(f"Set {CHECKPOINT_SETTING} to a folder on shared storage")
+    return DEFAULT_CHECKPOINTS
+
+
 def scratch_folder(spark: SparkSession) -> str:
     """A location in the shared folder that nothing has used yet."""
     return f"{shared_folder(spark)}/work-{uuid.uuid4().hex}"
