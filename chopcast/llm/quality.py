@@ -124,7 +124,9 @@ def fit_quality(
     features = FourierMap.draw(*np.array(examples.agg(*summaries).first()), fit)
 
     moments = _sum_moments(examples, features)
-    inverse = np.linalg.inv(moments[:-1, :-1] + fit.ridge * np.eye(len(moments) - 1))
+    penalized = moments[:-1, :-1] + fit.ridge * np.eye(len(moments) - 1)
+    # By eigenvalues: OpenBLAS's threaded LU can deadlock once a process has forked to start Spark.
+    inverse = np.linalg.pinv(penalized, hermitian=True)
     weights = inverse @ moments[:-1, -1]
 
     left_out = partial(_leave_one_out, features, weights, inverse)
