@@ -87,7 +87,6 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
         "payload_digest",
         "record_type",
         warc.page_id_of("refers_to").alias("refers_to"),
-        "url",
         "error",
     )
 

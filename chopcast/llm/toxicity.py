@@ -7,8 +7,8 @@ unseen form of a known insult still counts.
 
 Two separately estimated models would differ by chance on every rare expression, and that noise
 would drown the few words that matter. So a class uses its own counts only where they clearly stand
-out. Elsewhere both use the shared counts, to which they also back off. Standing out is judged on
-continuation counts, which copies of a document do not raise.
+out. Elsewhere both use the shared counts, the sums over the two classes, to which they also back
+off. Standing out is judged on continuation counts, which copies of a document do not raise.
 """
 
 from collections.abc import Iterable, Iterator
