@@ -49,7 +49,7 @@ def true_runs(mask: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndar
 
 
 def scramble(values: np.ndarray) -> np.ndarray:
-    """A one-to-one map of unsigned 64-bit numbers that mixes all bits (the SplitMix64 finalizer)."""
+    """Mix all bits of unsigned 64-bit numbers, one to one (the SplitMix64 finalizer)."""
     values = (values ^ values >> 30) * 0xBF58476D1CE4E5B9
     values = (values ^ values >> 27) * 0x94D049BB133111EB
     return values ^ values >> 31

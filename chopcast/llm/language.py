@@ -84,15 +84,17 @@ class LanguageModel:
         """Cut each text into segments of equal length, and rate them under every language."""
         sizes = np.diff(bounds)
         counts = np.maximum(sizes // SEGMENT_CHARACTERS, 1)
-        numbers = arrays.ranges(np.zeros_like(counts), counts)
-        starts = bounds[:-1].repeat(counts) + numbers * sizes.repeat(counts) // counts.repeat(counts)
+        segment_bounds = arrays.bounds_of(counts)
+        text = arrays.owners_of(segment_bounds)
+        numbers = np.arange(len(text)) - segment_bounds[text]
+        starts = bounds[text] + numbers * sizes[text] // counts[text]
         totals = np.zeros((len(starts), max(len(self.languages), 1)))
         for order, buckets in enumerate(_ngrams(letters, bounds)):
             for language, table in enumerate(self.log_likelihoods[:, order]):
                 totals[:, language] += np.add.reduceat(table.take(buckets), starts)
         # Every character has been counted once for each order.
         relative = (totals - totals.max(axis=1, keepdims=True)) / ORDERS
-        return Segments(np.exp(relative.clip(min=-100)), arrays.bounds_of(counts))
+        return Segments(np.exp(relative.clip(min=-100)), segment_bounds)
 
 
 @dataclass(frozen=True)
@@ -109,7 +111,7 @@ class Segments:
         return np.add.reduceat(posteriors, self.bounds[:-1]) / np.diff(self.bounds)[:, None]
 
     def estimate(self, allowed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Each document's likeliest proportions of its allowed languages, and their log-likelihood."""
+        """Each document's best proportions of its allowed languages, and their log-likelihood."""
         proportions = allowed.astype(float)
         for _ in range(EM_ROUNDS if allowed.sum() > len(allowed) else 0):
             proportions = self.step(proportions)
@@ -165,7 +167,7 @@ def fit_languages(docs: DataFrame, column: str = "lang") -> LanguageModel:
 
 
 def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The texts in lower case with one space around each word, their bounds, and which have letters."""
+    """Lower-case words between single spaces, the texts' bounds, and which texts have a letter."""
     space, nothing = pa.scalar(" ", texts.type), pa.scalar("", texts.type)
     padded = pc.binary_join_element_wise(space, pc.utf8_lower(texts), space, nothing)
     characters, bounds = code_points(padded)
@@ -198,6 +200,5 @@ def _count_ngrams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
                 for order, buckets in enumerate(_ngrams(letters, bounds)):
                     counts[order] += np.bincount(buckets, minlength=BUCKETS)
             cells = np.flatnonzero(counts)
-            yield pa.record_batch(
-                {"lang": pa.repeat(language, len(cells)), "cell": cells, "count": counts.flat[cells]}
-            )
+            names = pa.repeat(language, len(cells))
+            yield pa.record_batch({"lang": names, "cell": cells, "count": counts.flat[cells]})

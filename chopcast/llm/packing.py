@@ -30,7 +30,7 @@ _SLOTS = (
 
 
 class Pattern(NamedTuple):
-    """``count`` sequences of ``size`` tokens, whose ``parts`` are a length and how often it occurs."""
+    """``count`` sequences of ``size`` tokens, with ``parts`` of a length and its frequency."""
 
     size: int
     parts: tuple[tuple[int, int], ...]

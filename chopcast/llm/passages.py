@@ -80,7 +80,7 @@ def remove_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSea
 
 
 def keep_new_text(docs: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
-    """Cut the same passages, add no columns, and drop the rows that the cuts leave without words."""
+    """Cut the same passages, add no columns, and drop the rows that are cut to no words."""
     cut = spare_name()
     text = F.col(cut)["text"]
     stays = (F.col(cut)["removed_words"] == 0) | text.rlike(WORD_PATTERN)
@@ -238,7 +238,7 @@ def _list_suffixes(
 
 
 class _Side:
-    """The words on one side of the anchors, sorted within each bucket and compared in that order."""
+    """The words on one side of the anchors, sorted by bucket and compared in that order."""
 
     def __init__(self, buckets: np.ndarray, packed: pa.Array, reach: int) -> None:
         data, bounds = utf8(packed)

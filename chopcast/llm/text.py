@@ -118,7 +118,7 @@ def code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 @dataclass(frozen=True)
 class Words:
-    """The words of some texts: ``starts`` and ``ends`` in ``data``, cut into texts by ``bounds``."""
+    """Words, by their ``starts`` and ``ends`` in ``data``, cut into texts by ``bounds``."""
 
     data: np.ndarray
     byte_bounds: np.ndarray

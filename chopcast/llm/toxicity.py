@@ -69,7 +69,7 @@ class ToxicityFit:
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The tokens: the two special ones, one for the rare words of each stem, and the other words."""
+    """The tokens: two special ones, one for the rare words of each stem, and the other words."""
 
     stems: pa.Array
     words: pa.Array
@@ -114,8 +114,8 @@ class KneserNey:
         kept = counted.previous >= 0
         previous, tokens = counted.previous[kept], counted.tokens[kept]
         stands_out = (word_stands_out | stem_stands_out[stems])[tokens]
-        totals = counted.occurrences(len(stems))
-        shares, backoff = _discount(counted.counts[kept], previous, totals, stands_out, fit.discount)
+        counts, totals = counted.counts[kept], counted.occurrences(len(stems))
+        shares, backoff = _discount(counts, previous, totals, stands_out, fit.discount)
         # The extra last row serves the bigrams that the model does not hold.
         return cls(previous << 32 | tokens, np.vstack([shares, [0, 0]]), backoff, lower)
 
@@ -300,7 +300,7 @@ def _discount(
 def _smooth(
     counts: np.ndarray, context: np.ndarray, own: np.ndarray, discount: float
 ) -> np.ndarray:
-    """Each row's probability in its context: by class, backing off to shared and then to uniform."""
+    """Each row's probability in its context: by class, backing off to shared, then uniform."""
     totals = _sum_by(context, counts, context.max() + 1)
     probabilities = 1 / np.bincount(context)[context, None]
     for rows in (np.zeros_like(own), own):

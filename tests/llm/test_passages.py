@@ -16,7 +16,8 @@ def cut_by_brute_force(texts, size):
     for text in texts:
         words = words_of(text)
         windows = [tuple(words[start : start + size]) for start in range(len(words) - size + 1)]
-        gone = {n + step for n, window in enumerate(windows) if window in seen for step in range(size)}
+        repeats = [start for start, window in enumerate(windows) if window in seen]
+        gone = {start + step for start in repeats for step in range(size)}
         seen.update(windows)
         starts = [word.start() for word in re.finditer(WORD_PATTERN, text)] + [len(text)]
         kept = [text[starts[n] : starts[n + 1]] for n in range(len(words)) if n not in gone]

@@ -45,7 +45,8 @@ def test_measures_are_those_of_counting_windows(spark):
         assert row.n_symbols == sum(map(text.count, "#*$%&|<>"))
         assert row.n_dup_lines == len(lines) - len(set(lines))
         assert row.n_repeat_words == len(in_repeated_windows(words, 5))
-        assert row.longest_repeat == next(n for n in count() if not in_repeated_windows(words, n + 1))
+        longest = next(size for size in count() if not in_repeated_windows(words, size + 1))
+        assert row.longest_repeat == longest
         assert row.covered_fraction * row.word_chars == pytest.approx(len("".join(covered)))
         assert words_of(" ".join(text[start:end] for start, end in row.repeat_spans)) == covered
         assert row.base_failed == (len(words) < 10 or 5 * row.n_repeat_words > len(words))

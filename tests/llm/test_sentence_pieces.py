@@ -80,7 +80,8 @@ def test_odd_rows_and_long_texts_survive_a_round_trip(spark, path):
 
 def test_odd_ids_decode_to_defined_texts(spark, path):
     lists = [None, [], [1, 264, 2], [264, None], [264, 10**6], [3 + 0xFF]]
-    decoded = sentence_pieces.decode(small_table(spark, enumerate(lists), "n int, ids array<int>"), path)
+    encoded = small_table(spark, enumerate(lists), "n int, ids array<int>")
+    decoded = sentence_pieces.decode(encoded, path)
     assert column(decoded, "decoded", "n") == ["", "", "a", "a ⁇ ", "a ⁇ ", "�"]
 
 

@@ -130,7 +130,7 @@ def test_exactly_one_row_of_each_group_stays(spark, rows, expected):
     kept = result.collect()
     assert result.columns == docs.columns
     support.assert_others_kept(kept)
-    leaders = {(doc_id, fingerprint) for doc_id, fingerprint, leader in expected if doc_id == leader}
+    leaders = {(doc_id, each) for doc_id, each, leader in expected if doc_id == leader}
     assert_rows([(row.doc_id, simhash(row.text)) for row in kept], leaders)
 
 
