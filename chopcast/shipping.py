@@ -25,7 +25,7 @@ def ship_package(spark: SparkSession) -> None:
         if path in _shipped or not _PACKAGE.is_dir():
             return
         content = io.BytesIO()
-        with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED, strict_timestamps=False) as archive:
+        with zipfile.ZipFile(content, "w", strict_timestamps=False) as archive:
             for source in _PACKAGE.rglob("*.py"):
                 archive.write(source, source.relative_to(_PACKAGE.parent))
         files.write_bytes(spark, path, content.getvalue())

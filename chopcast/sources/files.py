@@ -1,17 +1,22 @@
-"""Files on any file system that Spark can reach."""
+"""Single files and folders on any file system that Spark can reach."""
 
-from urllib.parse import unquote
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
 from chopcast.errors import MissingInputError
-from chopcast.session import small_table
+
+
+def _hadoop(spark: SparkSession):
+    return spark._jvm.org.apache.hadoop.fs
 
 
 def _locate(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
+    location = _hadoop(spark).Path(path)
+    file_system = location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    return file_system, file_system.makeQualified(location)
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -19,16 +24,16 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def any_match(spark: SparkSession, pattern: str) -> bool:
-    file_system, location = _locate(spark, pattern)
-    return bool(file_system.globStatus(location))
-
-
 def is_file(spark: SparkSession, path: str) -> bool:
     file_system, location = _locate(spark, path)
     return file_system.getFileStatus(location).isFile()
 
 
+def size(spark: SparkSession, path: str) -> int:
+    file_system, location = _locate(spark, path)
+    return file_system.getFileStatus(location).getLen()
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark job has finished writing the folder."""
     return exists(spark, f"{folder}/_SUCCESS")
@@ -45,24 +50,57 @@ def matching(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
 
 
-def rename(spark: SparkSession, path: str, new_path: str) -> None:
-    """Give a file a name that is still free, on the same file system."""
+def names_in(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The names of the folder's files that match a glob pattern. No others reach Python."""
+    file_system, location = _locate(spark, folder)
+    found = file_system.listStatus(location, _hadoop(spark).GlobFilter(pattern))
+    return [status.getPath().getName() for status in found if status.isFile()]
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
     file_system, location = _locate(spark, path)
-    if not file_system.rename(location, _locate(spark, new_path)[1]):
-        raise OSError(f"Could not rename {path} to {new_path}")
+    file_system.mkdirs(location)
 
 
-def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+@contextmanager
+def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new folder inside ``parent`` that Spark's listings pass over, removed after use."""
+    path = f"{parent}/_staging-{uuid.uuid4().hex}"
     file_system, location = _locate(spark, path)
-    stream = file_system.create(location, True)
     try:
-        stream.write(bytearray(content))
+        yield path
     finally:
-        stream.close()
+        file_system.delete(location, True)
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file another name on its file system, in place of any file that has that name."""
+    file_system, location = _locate(spark, path)
+    hadoop = _hadoop(spark)
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    context = hadoop.FileContext.getFileContext(location.toUri(), file_system.getConf())
+    context.rename(location, file_system.makeQualified(hadoop.Path(new_path)), options)
+
+
+def copy(spark: SparkSession, path: str, new_path: str) -> None:
+    with _appearing_whole(spark, new_path) as unfinished:
+        source, target = _locate(spark, path), _locate(spark, unfinished)
+        _hadoop(spark).FileUtil.copy(*source, *target, False, source[0].getConf())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Write a small file. Readers see either its earlier content or the new, never a part."""
+    with _appearing_whole(spark, path) as unfinished:
+        file_system, location = _locate(spark, unfinished)
+        stream = file_system.create(location, True)
+        try:
+            stream.write(bytearray(content))
+        finally:
+            stream.close()
 
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small document, such as a model's parameters, as one file."""
     write_bytes(spark, path, text.encode())
 
 
@@ -76,29 +114,9 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def _file_columns() -> list[Column]:
-    # Spark reports names in their URI form, in which a plus sign stands for itself.
-    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    return [name.alias("file_name"), F.col("content").cast("string").alias("payload")]
-
-
-def read_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per file of the folder, with its ``file_name`` and its text as ``payload``.
-
-    Executors read the files, and only those whose name passes the query's filters.
-    """
-    require(spark, folder, "folder")
-    scan = spark.read.format("binaryFile").load(folder)
-    files = scan.select(*_file_columns())
-    # Spark lists files of zero bytes but yields no row for them, and they must be reported too.
-    names = ((unquote(uri.rpartition("/")[2]),) for uri in scan.inputFiles())
-    listing = small_table(spark, names, "file_name string")
-    empty = listing.join(files.select("file_name"), "file_name", "left_anti")
-    return files.unionByName(empty.withColumn("payload", F.lit("")))
-
-
-def stream_folder(spark: SparkSession, folder: str, **options: str) -> DataFrame:
-    """The folder's files as a stream of ``file_name`` and ``payload``, each name read once."""
-    schema = "path string, modificationTime timestamp, length bigint, content binary"
-    reader = spark.readStream.format("binaryFile").schema(schema).options(**options)
-    return reader.load(folder).select(*_file_columns())
+@contextmanager
+def _appearing_whole(spark: SparkSession, path: str) -> Iterator[str]:
+    # Spark's listings pass over files with this ending.
+    unfinished = f"{path}._COPYING_"
+    yield unfinished
+    rename(spark, unfinished, path)

@@ -5,10 +5,14 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chopcast.session import scratch_folder
 from chopcast.sources import files
 
 log = logging.getLogger(__name__)
 
+# Left to itself, a file stream ignores files that are a week older than the newest it has seen.
+STREAM_OPTIONS = {"maxFileAge": "365000d"}
+
 
 def read_table(spark: SparkSession, path: str) -> DataFrame:
     files.require(spark, path, "table")
@@ -22,7 +26,7 @@ def stream_table(spark: SparkSession, path: str, schema: str, **options: str) ->
         # A file stream takes a single file only if it is named by a pattern.
         parent, separator, name = path.rpartition("/")
         path = f"{parent}{separator}{{{name}}}"
-    return spark.readStream.schema(schema).options(**options).parquet(path)
+    return spark.readStream.schema(schema).options(**STREAM_OPTIONS | options).parquet(path)
 
 
 def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -32,6 +36,11 @@ def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
+def stage_table(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared folder as Parquet, for passes that need few columns."""
+    return replace_table(df, scratch_folder(df.sparkSession))
+
+
 def set_aside(df: DataFrame, path: str, what: str) -> DataFrame:
     """Store the list of inputs that a job went on without, and log how long it is."""
     stored = replace_table(df, path)
