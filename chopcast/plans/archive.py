@@ -13,13 +13,13 @@ from chopcast.schemas import MEAN_METRICS, PARAMETERS
 from chopcast.session import materialize
 from chopcast.sources import model_files
 from chopcast.sources.tables import set_aside
-from chopcast.sources.upserts import UpsertTable, bucket_of
+from chopcast.sources.upserts import UpsertTable
 
 
 def artifact_table(spark: SparkSession, folder: str) -> UpsertTable:
     """JSON lines, one per run and artifact, each holding an object from names to numbers."""
-    schema = "run_id bigint, artifact string, numbers map<string,double>, bucket int"
-    return UpsertTable(spark, f"{folder}/artifacts", schema, "bucket", format="json")
+    schema = "run_id bigint, artifact string, numbers map<string,double>"
+    return UpsertTable(spark, f"{folder}/artifacts", schema, bucket_by="run_id", format="json")
 
 
 def _numbers(names: Sequence[str]) -> Column:
@@ -47,12 +47,11 @@ def record_runs(
     )
     objects = best.join(weights, "run_id", "left").select(
         "run_id",
-        bucket_of("run_id").alias("bucket"),
         _numbers(PARAMETERS).alias("params"),
         _numbers(MEAN_METRICS).alias("metrics"),
         F.coalesce("importances", F.create_map()).alias("importances"),
     )
-    lines = objects.unpivot(["run_id", "bucket"], None, "artifact", "numbers")
+    lines = objects.unpivot("run_id", None, "artifact", "numbers")
     table = artifact_table(trials.sparkSession, folder)
     table.replace_keys(lines, ["run_id"])
     return table.read().select("run_id", "artifact", F.explode("numbers").alias("name", "value"))

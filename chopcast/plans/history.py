@@ -1,8 +1,9 @@
 """The stored candle history and daily bars, kept current by upserts.
 
-Both tables are partitioned by month, so a load rewrites only the months it reaches into. Days
-would save little, as a large load has late candles for most days of the last weeks. Rows carry
-enough to decide any later conflict, so loads can come in any order and more than once.
+Both tables are partitioned by month and by bucket of coins, so a load rewrites only its own coins'
+buckets in the months that it reaches into. Days would save little, as a large load has late candles
+for most days of the last weeks. Rows carry enough to decide any later conflict, so loads can come
+in any order and more than once.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,7 +23,7 @@ def history_table(spark: SparkSession, folder: str) -> UpsertTable:
     """The newest known version of every candle."""
     version = "snapshot_date date, seq bigint"
     schema = f"coin string, timestamp_ms bigint, {version}, {PRICE_FIELDS}, month int"
-    return UpsertTable(spark, f"{folder}/history", schema, "month")
+    return UpsertTable(spark, f"{folder}/history", schema, "month", bucket_by="coin")
 
 
 def upsert_versions(table: UpsertTable, versions: DataFrame) -> None:
@@ -51,7 +52,7 @@ def bar_table(spark: SparkSession, folder: str) -> UpsertTable:
         f"coin string, date date, {PRICE_FIELDS}, open_at {ARRIVAL_TYPE}, "
         f"close_at {ARRIVAL_TYPE}, last_load_date date, month int"
     )
-    return UpsertTable(spark, f"{folder}/bars", schema, "month")
+    return UpsertTable(spark, f"{folder}/bars", schema, "month", bucket_by="coin")
 
 
 def _last_load() -> Column:

@@ -1,7 +1,10 @@
 """Restartable upserts into a partitioned table of plain files."""
 
-from collections.abc import Callable, Sequence
+import json
+import math
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,71 +17,89 @@ from chopcast.sources import files
 
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
-BUCKETS = 8
+BUCKET_ROWS_SETTING = "spark.chopcast.bucketRows"
+BUCKET_ROWS = 1_000_000
 
-_COPYING = "copying"
+# What Spark writes into a folder's name for a null.
+_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
-def bucket_of(key: str) -> Column:
-    """A partition value for tables without a date. Any number of tasks can write a bucket."""
-    return F.pmod(F.hash(key), BUCKETS)
+class _Manifest(NamedTuple):
+    """The number of buckets, and the current slot of each partition by its folder name."""
+
+    buckets: int
+    slots: Mapping[str, int]
 
 
 @dataclass(frozen=True)
 class UpsertTable:
-    """A table under ``<path>/data`` in which an upsert rewrites only the partitions it touches.
+    """A table in which an upsert writes only the partitions that it touches, and those once.
 
-    Replacing several partitions is not atomic, and a stop halfway could lose rows that exist
-    nowhere else. So their new content is first written in full to ``<path>/staged``, and copied
-    from there. If the copy is cut short, readers take those partitions from the staged files, and
-    the next upsert finishes it. There must be only one writer at a time.
+    Each partition has two slots under ``<path>/data``, and a manifest says which is current. An
+    upsert writes into the other slots and then replaces the manifest. So readers see all of it or
+    none, and a stop at any point leaves the table as it was. There must be one writer at a time.
 
-    ``partition`` names a column of ``schema`` with a bounded number of non-null values, such as
-    a date or a bucket.
+    Rows are partitioned by ``partition``, a column with a bounded number of values such as a date,
+    by a hash bucket of the column ``bucket_by``, or by both. The number of buckets at least doubles
+    whenever partitions outgrow ``spark.chopcast.bucketRows``, so that a small batch stays cheap
+    however large the table gets.
     """
 
     spark: SparkSession
     path: str
     schema: str
-    partition: str
+    partition: str | None = None
+    bucket_by: str | None = None
     format: str = "parquet"
 
     def exists(self) -> bool:
-        return files.exists(self.spark, self._data)
+        return files.exists(self.spark, self._manifest_path)
 
     def read(self) -> DataFrame:
         """All rows; none if nothing has been stored yet."""
-        if not self.exists():
-            return small_table(self.spark, [], self.schema)
-        rows = self.spark.read.format(self.format).schema(self.schema).load(self._data)
-        if self._is_copying():
-            staged = self._read_staged()
-            rows = rows.where(~self._in_partitions_of(staged)).unionByName(staged)
-        return rows.select(*self._columns)
+        return self._load(self._manifest().slots)
 
     def read_partitions_of(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the partitions that ``rows`` fall into. No others are opened."""
-        return self.read().where(self._in_partitions_of(rows))
+        """The stored rows of the partitions that ``rows`` fall into. No others are opened.
+
+        If ``rows`` has only one of the two partitioning columns, the other may have any value.
+        """
+        buckets, slots = self._manifest()
+        levels, wanted = self._levels(rows, buckets), self._count_by_folder(rows, buckets)
+
+        def is_wanted(folder: str) -> bool:
+            parts = [part for part in folder.split("/") if part.partition("=")[0] in levels]
+            return "/".join(parts) in wanted
+
+        return self._load({folder: slot for folder, slot in slots.items() if is_wanted(folder)})
 
     def upsert(self, updates: DataFrame, merge: Merge) -> None:
         """Store ``merge(stored, updates)`` in the partitions that the updates fall into.
 
-        ``updates`` must be fit to be stored as they are, which they will be in a new table. If
+        ``merge`` gets only the stored rows with a ``bucket_by`` value of the updates, and must
+        leave none of those partitions empty. ``updates`` must be fit to be stored as they are. If
         merging the same updates again changes nothing, the upsert can be repeated after any stop.
         """
         fields = StructType.fromDDL(self.schema)
-        updates = updates.select(*[F.col(field.name).cast(field.dataType) for field in fields])
-        if not self.exists():
-            self._replace_partitions(updates)
-            return
-        if self._is_copying():
-            self._copy_staged()
-
-        updates = materialize(updates)
-        merged = merge(self.read_partitions_of(updates), updates)
-        merged.select(*self._columns).write.mode("overwrite").parquet(self._staged)
-        files.write_text(self.spark, self._state, _COPYING)
-        self._copy_staged()
+        typed = [F.col(field.name).cast(field.dataType) for field in fields]
+        updates = materialize(updates.select(*typed))
+        buckets, slots = self._manifest()
+        touched = self._count_by_folder(updates, buckets)
+        replaced = {folder: slots[folder] for folder in touched if folder in slots}
+        stored = self._load(replaced)
+
+        growth = self._growth(touched, stored, slots)
+        if growth > 1:
+            buckets, replaced, stored = buckets * growth, slots, self._load(slots)
+            touched = self._count_by_folder(stored.unionByName(updates), buckets)
+
+        new_slots = {folder: 1 - slots.get(folder, 1) for folder in touched}
+        affected, unchanged = self._divide(stored, updates) if replaced else (None, stored)
+        merged = merge(affected, updates) if replaced else updates
+        self._write(merged, unchanged, _Manifest(buckets, new_slots))
+        others = {folder: slot for folder, slot in slots.items() if folder not in replaced}
+        manifest = _Manifest(buckets, others | new_slots)
+        files.write_text(self.spark, self._manifest_path, json.dumps(manifest._asdict()))
 
     def replace_keys(self, updates: DataFrame, keys: Sequence[str]) -> None:
         """An upsert in which the updates take the place of all stored rows with their keys."""
@@ -107,32 +128,71 @@ class UpsertTable:
         return f"{self.path}/data"
 
     @property
-    def _staged(self) -> str:
-        return f"{self.path}/staged"
+    def _manifest_path(self) -> str:
+        return f"{self.path}/manifest.json"
 
-    @property
-    def _state(self) -> str:
-        return f"{self.path}/state"
-
-    def _in_partitions_of(self, rows: DataFrame) -> Column:
-        return F.col(self.partition).isin(rows.agg(F.collect_set(self.partition)).first()[0])
-
-    def _is_copying(self) -> bool:
-        noted = files.exists(self.spark, self._state)
-        return noted and files.read_text(self.spark, self._state) == _COPYING
-
-    def _read_staged(self) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(self._staged)
-
-    def _copy_staged(self) -> None:
-        self._replace_partitions(self._read_staged())
-        files.write_text(self.spark, self._state, "settled")
-
-    def _replace_partitions(self, rows: DataFrame) -> None:
-        (
-            rows.write.format(self.format)
-            .mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(self.partition)
-            .save(self._data)
-        )
+    def _manifest(self) -> _Manifest:
+        if not self.exists():
+            return _Manifest(1, {})
+        return _Manifest(**json.loads(files.read_text(self.spark, self._manifest_path)))
+
+    def _levels(self, rows: DataFrame, buckets: int) -> dict[str, Column]:
+        """The levels of folders that the columns of ``rows`` decide."""
+        levels = {}
+        if self.partition in rows.columns:
+            levels[self.partition] = F.col(self.partition)
+        if self.bucket_by in rows.columns:
+            levels["bucket"] = F.pmod(F.xxhash64(self.bucket_by), buckets)
+        return levels
+
+    def _folder(self, rows: DataFrame, buckets: int) -> Column:
+        names = [
+            F.concat(F.lit(f"{level}="), F.coalesce(value.cast("string"), F.lit(_NULL_FOLDER)))
+            for level, value in self._levels(rows, buckets).items()
+        ]
+        return F.concat_ws("/", *names)
+
+    def _count_by_folder(self, rows: DataFrame, buckets: int) -> dict[str, int]:
+        return dict(rows.groupBy(self._folder(rows, buckets)).count().collect())
+
+    def _load(self, slots: Mapping[str, int]) -> DataFrame:
+        if not slots:
+            return small_table(self.spark, [], self.schema)
+        paths = [f"{self._data}/{folder}/slot={slot}" for folder, slot in slots.items()]
+        rows = self.spark.read.load(paths, self.format, self.schema, basePath=self._data)
+        return rows.select(*self._columns)
+
+    def _growth(
+        self, touched: Mapping[str, int], stored: DataFrame, slots: Mapping[str, int]
+    ) -> int:
+        """The factor by which the buckets must multiply for their mean size to fit the limit."""
+        limit = int(self.spark.conf.get(BUCKET_ROWS_SETTING, str(BUCKET_ROWS)))
+        n_updates = sum(touched.values())
+        if not self.bucket_by or max(n_updates, stored.count()) <= limit * len(touched):
+            return 1
+        # The touched buckets may be large for one frequent key, which no number of buckets splits.
+        values = {folder.rpartition("/")[0] for folder in (*slots, *touched)}
+        capacity = limit * len(values) * self._manifest().buckets
+        return math.ceil(max(n_updates, self._load(slots).count()) / capacity)
+
+    def _divide(self, stored: DataFrame, updates: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The stored rows that the updates may affect, and those that only share their buckets."""
+        if not self.bucket_by:
+            return stored, stored.limit(0)
+        key = F.struct(self.bucket_by).alias("_key")
+        updated = updates.select(key).distinct().withColumn("_updated", F.lit(True))
+        marked = lookup_join(stored.select("*", key), updated, ["_key"], "left")
+        return marked.where("_updated").select(*self._columns), marked.where("_updated IS NULL")
+
+    def _write(self, merged: DataFrame, unchanged: DataFrame, manifest: _Manifest) -> None:
+        """Merged rows are gathered into few files. Unchanged ones still lie by partition."""
+        levels = self._levels(merged, manifest.buckets)
+        in_second = [folder for folder, slot in manifest.slots.items() if slot]
+        slot = self._folder(merged, manifest.buckets).isin(in_second).cast("int")
+
+        def placed(rows: DataFrame) -> DataFrame:
+            return rows.select(*self._columns).withColumns({**levels, "slot": slot})
+
+        rows = placed(merged).hint("rebalance", *levels).unionByName(placed(unchanged))
+        writer = rows.write.option("partitionOverwriteMode", "dynamic")
+        writer.save(self._data, self.format, "overwrite", [*levels, "slot"])

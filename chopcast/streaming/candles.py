@@ -10,12 +10,13 @@ from chopcast.functions.times import midnight_ms, month_number
 from chopcast.operators import market
 from chopcast.operators.bars import daily_bars
 from chopcast.operators.candles import conform
+from chopcast.operators.joins import lookup_join
 from chopcast.plans.history import bar_table, partial_bars, upsert_bars
 from chopcast.schemas import PRICES
 from chopcast.session import materialize
 from chopcast.sources.files import is_complete
 from chopcast.sources.tables import read_table, replace_table
-from chopcast.sources.upserts import UpsertTable, bucket_of
+from chopcast.sources.upserts import UpsertTable
 from chopcast.streaming.job import StreamJob
 
 
@@ -45,22 +46,22 @@ class LiveIndicators(LiveBars):
     """Keeps one row per coin with the indicators of its newest bar.
 
     A revision of any old bar moves the exponential averages, so the coins in a batch are
-    recomputed from their stored bars. Their candles are never read again.
+    recomputed from their stored bars. Only their buckets are opened, and no candle is read again.
     """
 
     @property
     def indicators(self) -> UpsertTable:
         values = ", ".join(f"{name} double" for name in ("close", *market.CURRENT_INDICATORS))
-        schema = f"coin string, date date, {values}, bucket int"
-        return UpsertTable(self.spark, f"{self.folder}/indicators", schema, "bucket")
+        schema = f"coin string, date date, {values}"
+        return UpsertTable(self.spark, f"{self.folder}/indicators", schema, bucket_by="coin")
 
     def follow_up(self, changed: DataFrame) -> None:
-        bars = self.bars.read().join(changed.select("coin").distinct(), "coin", "left_semi")
-        current = market.current_indicators(bars).withColumn("bucket", bucket_of("coin"))
-        self.indicators.replace_keys(current, ["coin"])
+        coins = changed.select("coin").distinct()
+        bars = lookup_join(self.bars.read_partitions_of(coins), coins, ["coin"], "left_semi")
+        self.indicators.replace_keys(market.current_indicators(bars), ["coin"])
 
     def result(self) -> DataFrame:
-        return self.indicators.read().drop("bucket")
+        return self.indicators.read()
 
 
 @dataclass
@@ -79,7 +80,7 @@ class VolatilityAlerts(LiveBars):
             "coin string, date date, volatility_1d double, threshold double, active boolean, "
             "month int"
         )
-        return UpsertTable(self.spark, f"{self.folder}/alerts", schema, "month")
+        return UpsertTable(self.spark, f"{self.folder}/alerts", schema, "month", bucket_by="coin")
 
     @property
     def _thresholds(self) -> str:

@@ -12,7 +12,7 @@ from chopcast.operators.predictions import PUBLISHED, daily_winners, latest_runs
 from chopcast.schemas import SCORE, SCORE_SCHEMA
 from chopcast.session import materialize
 from chopcast.sources.bundles import load_bundle
-from chopcast.sources.upserts import UpsertTable, bucket_of
+from chopcast.sources.upserts import UpsertTable
 from chopcast.streaming.job import StreamJob
 
 
@@ -24,18 +24,18 @@ class LiveScoring(StreamJob):
 
     @property
     def scores(self) -> UpsertTable:
-        schema = f"coin string, date date, {SCORE} double, bucket int"
-        return UpsertTable(self.spark, f"{self.folder}/scores", schema, "bucket")
+        schema = f"coin string, date date, {SCORE} double"
+        return UpsertTable(self.spark, f"{self.folder}/scores", schema, bucket_by="coin")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         scored = load_bundle(self.spark, self.model_folder).score(conform_features(stream))
-        return scored.select("coin", "date", SCORE, bucket_of("coin").alias("bucket"))
+        return scored.select("coin", "date", SCORE)
 
     def apply(self, batch: DataFrame) -> None:
         self.scores.keep_first(newest_rows(batch), ["coin"], [F.desc("date")])
 
     def result(self) -> DataFrame:
-        return self.scores.read().drop("bucket")
+        return self.scores.read()
 
 
 def _by_month(df: DataFrame) -> DataFrame:

@@ -6,9 +6,18 @@ import pytest
 from pyspark.sql import SparkSession
 
 from chopcast.session import build_session
+from chopcast.sources.upserts import BUCKET_ROWS_SETTING
 from tests.support import SCATTERED, settings
 
 
+def pytest_addoption(parser: pytest.Parser) -> None:
+    parser.addoption(
+        "--full-search",
+        action="store_true",
+        help="run the tuning queries with the full numbers of trees, which takes about an hour",
+    )
+
+
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
     session = build_session(
@@ -39,3 +48,10 @@ def data_root() -> Path:
 def scattered(spark: SparkSession) -> Iterator[None]:
     with settings(spark, SCATTERED):
         yield
+
+
+@pytest.fixture
+def small_buckets(spark: SparkSession) -> Iterator[None]:
+    spark.conf.set(BUCKET_ROWS_SETTING, "10")
+    yield
+    spark.conf.unset(BUCKET_ROWS_SETTING)

@@ -1,6 +1,8 @@
 """Streaming jobs end where the batch statement does, across batches, repeats and a crash."""
 
+import os
 import random
+import time
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -9,8 +11,9 @@ from pyspark.errors import StreamingQueryException
 
 from chopcast.queries import indicators_sql, inputs, reports_sql, streams_sql
 from chopcast.schemas import CANDLE_SCHEMA, FILE_SCHEMA, SCORE_SCHEMA
-from chopcast.sources.files import stream_folder
+from chopcast.sources.folders import stream_folder
 from chopcast.sources.tables import stream_table
+from chopcast.sources.upserts import UpsertTable
 from chopcast.streaming.candles import LiveBars, LiveIndicators, VolatilityAlerts
 from chopcast.streaming.scores import DailyWinner
 from chopcast.streaming.snapshots import SnapshotIngest
@@ -84,16 +87,53 @@ def test_a_late_candle_withdraws_an_alert(spark, tmp_path):
     assert job.result().collect() == []
 
 
-def test_snapshots_stream_from_a_folder_and_bad_files_are_listed(spark, tmp_path):
-    landed = tmp_path / "landed"
+def backdate(path):
+    a_month_ago = time.time() - 30 * 24 * 3600
+    os.utime(path, (a_month_ago, a_month_ago))
+
+
+def test_a_folder_stream_takes_old_hidden_and_empty_files(spark, tmp_path):
+    landed, mirror = tmp_path / "landed", str(tmp_path / "mirror")
     landed.mkdir()
     job = SnapshotIngest(spark, str(tmp_path / "out"))
     (landed / "a b_2024-01-02.json").write_text("[[2, 5, 5, 5, 5]]")
     (landed / "c_2024-01-02.json").write_text("[]")
-    job.catch_up(stream_folder(spark, str(landed)))
+    job.catch_up(stream_folder(spark, str(landed), mirror))
 
     (landed / "a b_2024-01-01.json").write_text("[[1, 3, 3, 3, 3], [2, 4, 4, 4, 4]]")
-    result = job.catch_up(stream_folder(spark, str(landed)))
-    closes = result.select("coin", "snapshot_date", "close")
-    assert_rows(closes, [("a b", day(0), 3), ("a b", day(1), 5)])
-    assert column(job.rejected.read(), "status", "file_name") == ["empty"]
+    backdate(landed / "a b_2024-01-01.json")
+    (landed / "_d_2024-01-02.json").write_text("[[1, 6, 6, 6, 6]]")
+    (landed / "e_2024-01-02.json").write_text("")
+    for location in (mirror, None):
+        result = job.catch_up(stream_folder(spark, str(landed), location))
+        closes = result.select("coin", "snapshot_date", "close")
+        assert_rows(closes, [("a b", day(0), 3), ("a b", day(1), 5), ("_d", day(1), 6)])
+        assert column(job.rejected.read(), "status", "file_name") == ["empty", "empty"]
+
+
+def test_a_resumed_table_stream_takes_a_file_dated_a_month_back(spark, data_dir, tmp_path):
+    candles, feed = pq.read_table(data_dir / "candles.parquet"), tmp_path / "feed"
+    feed.mkdir()
+    job = LiveBars(spark, str(tmp_path / "out"))
+    pq.write_table(candles[:10], feed / "new.parquet")
+    job.catch_up(stream_table(spark, str(feed), CANDLE_SCHEMA))
+
+    pq.write_table(candles[10:], feed / "old.parquet")
+    backdate(feed / "old.parquet")
+    result = job.catch_up(stream_table(spark, str(feed), CANDLE_SCHEMA))
+    assert_rows(result, run_sql(indicators_sql.DAILY_BARS, data_dir))
+
+
+@pytest.mark.usefixtures("small_buckets")
+def test_a_batch_of_one_coin_opens_only_its_own_buckets(spark, tmp_path, monkeypatch):
+    job = LiveIndicators(spark, str(tmp_path))
+    job.apply(make_candles(spark, [(f"c{n:02}", START_MS, 0, 1, 2, 1, 1) for n in range(40)]))
+
+    load, opened = UpsertTable._load, []
+    monkeypatch.setattr(
+        UpsertTable, "_load", lambda table, slots: opened.append(len(slots)) or load(table, slots)
+    )
+    job.apply(make_candles(spark, [("c00", START_MS + DAY, 1, 1, 2, 1, 2)]))
+    assert set(opened) == {1}
+    assert column(job.result(), "close") == [2] + [1] * 39
+    assert opened[-1] == 4

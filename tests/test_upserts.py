@@ -2,6 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from chopcast.session import small_table
+from chopcast.sources import files
 from chopcast.sources.upserts import UpsertTable
 from tests.support import assert_rows
 
@@ -21,10 +22,10 @@ def put(table, *rows):
 
 
 def test_untouched_partitions_are_not_rewritten(table, tmp_path):
-    before = set((tmp_path / "data" / "part=2").iterdir())
-    put(table, ("a", 2, 1), ("d", 1, 3))
-    assert_rows(table.read(), [("a", 2, 1), ("b", 1, 1), ("c", 1, 2), ("d", 1, 3)])
-    assert set((tmp_path / "data" / "part=2").iterdir()) == before
+    before = set((tmp_path / "data" / "part=2").rglob("*"))
+    put(table, ("a", 2, 1), ("d", 1, None))
+    assert_rows(table.read(), [("a", 2, 1), ("b", 1, 1), ("c", 1, 2), ("d", 1, None)])
+    assert set((tmp_path / "data" / "part=2").rglob("*")) == before
 
 
 def test_no_updates_change_nothing(table):
@@ -38,18 +39,32 @@ def test_an_older_version_does_not_replace_a_newer_one(spark, table):
     assert_rows(table.read(), [("a", 1, 1), ("b", 2, 1), ("c", 1, 2)])
 
 
-def test_a_stop_halfway_through_a_partition_loses_nothing(table, monkeypatch):
-    replace_partitions = UpsertTable._replace_partitions
-
-    def stop_halfway(self, rows):
-        replace_partitions(self, rows.where("key = 'a'"))
+def test_a_stop_before_the_manifest_leaves_the_table_as_it_was(table, monkeypatch):
+    def stop(*_):
         raise InterruptedError
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(UpsertTable, "_replace_partitions", stop_halfway)
-        put(table, ("a", 2, 1))
-    assert_rows(table.read(), [("a", 2, 1), ("b", 1, 1), ("c", 1, 2)])
-
-    put(table, ("c", 2, 2))
-    plain_files = table.spark.read.parquet(f"{table.path}/data")
-    assert_rows(plain_files, [("a", 2, 1), ("b", 1, 1), ("c", 2, 2)])
+        patch.setattr(files, "write_text", stop)
+        put(table, ("a", 2, 1), ("d", 1, 3))
+    assert_rows(table.read(), [("a", 1, 1), ("b", 1, 1), ("c", 1, 2)])
+
+    put(table, ("b", 2, 1))
+    put(table, ("b", 3, 1), ("c", 2, 2))
+    assert_rows(table.read(), [("a", 1, 1), ("b", 3, 1), ("c", 2, 2)])
+
+
+@pytest.mark.usefixtures("small_buckets")
+def test_buckets_multiply_so_that_one_key_stays_cheap_to_write(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), SCHEMA, "part", bucket_by="key")
+    rows = [(f"key {number}", 1, 1) for number in range(38)]
+    put(table, *rows[:5], (None, 1, 1))
+    put(table, *rows[5:])
+
+    before = set(tmp_path.rglob("*.parquet"))
+    put(table, ("key 0", 2, 1))
+    assert_rows(table.read(), [("key 0", 2, 1), *rows[1:], (None, 1, 1)])
+
+    new_files = set(tmp_path.rglob("*.parquet")) - before
+    assert len({path.parent for path in new_files}) == 1
+    written = [row.key for row in spark.read.parquet(*map(str, new_files)).collect()]
+    assert len(written) == len(set(written)) < 20
