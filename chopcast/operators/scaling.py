@@ -84,5 +84,13 @@ class Scaler:
         return self.align(df).select("coin", "date", unpivoted)
 
 
+def warn_of_missing_values(rows: DataFrame, features: Sequence[str]) -> None:
+    """Warn if scoring the rows takes 0 for any missing value, with the count for each feature."""
+    counts = [F.count_if(F.isnull(name)).alias(name) for name in features if name in rows.columns]
+    missing = rows.agg(F.struct(*counts)).first()[0].asDict() if counts else {}
+    if filled := {name: count for name, count in missing.items() if count}:
+        log.warning("Missing feature values are filled with 0 for scoring: %s", filled)
+
+
 def _or_zero(name: str) -> Column:
     return F.coalesce(name, F.lit(0.0))

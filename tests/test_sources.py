@@ -4,15 +4,16 @@ import json
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from chopcast.errors import InvalidInputError, MissingInputError
 from chopcast.functions.documents import is_json
-from chopcast.operators.predictions import rank_coins, report_pages
+from chopcast.operators.predictions import daily_reports, rank_coins
 from chopcast.plans import forecasting, loading
 from chopcast.schemas import SCORE
 from chopcast.session import small_table
 from chopcast.sources import feature_files, reports, snapshots
-from chopcast.sources.files import read_folder
+from chopcast.sources.folders import read_folder
 from tests.support import assert_rows, column, day, feature_rows, make_features, make_files
 
 GOOD = "[[1, 2, 3, 1, 2]]"
@@ -27,9 +28,20 @@ def folder_of(spark, path, payloads):
 
 def test_a_folder_gives_every_file_under_its_own_name(spark, tmp_path):
     payloads = {"a b+c%20.json": "two\nlines, 币", "zero bytes.json": "", "plain": "x"}
+    payloads |= {"_under score%20": "y", ".dot": "z", "_empty": ""}
     assert_rows(folder_of(spark, tmp_path / "in", payloads), payloads.items())
 
 
+def test_a_folder_and_a_table_of_the_same_files_give_the_same_candles(spark, tmp_path):
+    payloads = {f"{coin}_2024-01-02.json": GOOD for coin in ("a", "_b", ".c")}
+    from_folder, from_table = (
+        loading.load_latest(snapshots.identify(files), str(tmp_path))
+        for files in (folder_of(spark, tmp_path / "in", payloads), make_files(spark, payloads))
+    )
+    assert column(from_folder, "coin", "coin") == [".c", "_b", "a"]
+    assert_rows(from_folder, from_table)
+
+
 def test_an_absent_folder_is_an_error(spark, tmp_path):
     with pytest.raises(MissingInputError):
         read_folder(spark, str(tmp_path / "absent"))
@@ -99,21 +111,39 @@ def test_csv_columns_are_found_by_name(spark, tmp_path):
     )
 
 
-def publish(spark, store, rows, **paging):
-    scores = small_table(spark, rows, f"prediction_date date, coin string, {SCORE} double")
-    reports.publish(report_pages(rank_coins(scores), **paging), str(store))
+def publish(spark, folder, rows):
+    log = small_table(spark, rows, f"date date, coin string, {SCORE} double")
+    forecasting.publish_from_log(log.withColumn("scored_at", F.col("date")), str(folder))
+
 
+def test_a_report_of_any_length_is_one_json_file(spark, tmp_path):
+    scores = spark.range(100_001).select(
+        F.lit(day(0)).alias("prediction_date"),
+        F.col("id").cast("string").alias("coin"),
+        (F.col("id") / 200_000).alias(SCORE),
+    )
+    folder = tmp_path / "reports"
+    reports.publish(daily_reports(rank_coins(scores)), str(folder))
 
-@pytest.mark.usefixtures("scattered")
-def test_a_long_report_is_written_in_pages_and_read_whole(spark, tmp_path):
-    rows = [(day(0), f"coin {number}", number * 7 % 25 / 25) for number in range(25)]
-    publish(spark, tmp_path / "paged", rows, page_coins=2)
-    publish(spark, tmp_path / "single", rows)
-    assert spark.read.text(str(tmp_path / "paged")).count() == 13
+    assert [path.name for path in folder.glob("[!.]*")] == ["predictions_2024-01-01.json"]
+    listed = json.loads((folder / "predictions_2024-01-01.json").read_text())["predictions"]
+    assert [int(item["coin"]) for item in listed] == list(range(100_000, -1, -1))
+    history = forecasting.ranking_history(read_folder(spark, str(folder)), str(tmp_path))
+    assert history.count() == 100_001
 
-    (single,) = (tmp_path / "single").rglob("*.json")
-    document = json.loads(single.read_text()) | {"prediction_date": day(0)}
-    assert_rows(reports.read_published(spark, str(tmp_path / "paged")), [document])
+
+def test_publishing_leaves_the_other_files_of_the_folder_alone(spark, tmp_path):
+    (tmp_path / "predictions_2024-01-01.json").write_text("replaced")
+    (tmp_path / "predictions_2024-01-05.json").write_text("")
+    log = small_table(spark, [("a", 0.1), ("b", 0.2)], f"coin string, {SCORE} double")
+    log = log.withColumns({"scored_at": F.lit(day(0)), "date": F.lit(day(0))})
+    assert_rows(
+        forecasting.publish_and_inspect(log, str(tmp_path), today=day(2)),
+        [
+            ("predictions_2024-01-01.json", True, True, "b", 2, "a", False),
+            ("predictions_2024-01-05.json", False, False, None, None, None, True),
+        ],
+    )
 
 
 def test_published_reports_are_replaced_by_date_and_can_be_served(spark, tmp_path):
@@ -121,8 +151,10 @@ def test_published_reports_are_replaced_by_date_and_can_be_served(spark, tmp_pat
     publish(spark, tmp_path, [(day(2), "c", 0.3)])
     stored = reports.read_published(spark, str(tmp_path))
     assert column(stored, "most_volatile_coin", "prediction_date") == ["a", "c"]
+    flat = spark.read.parquet(f"{tmp_path}/{reports.RANKINGS}")
+    assert column(flat, "coin", "prediction_date") == ["a", "c"]
 
-    served = reports.current(reports.published_files(spark, str(tmp_path)), [day(0), day(1)])
+    served = reports.current(read_folder(spark, str(tmp_path)), [day(0), day(1)])
     assert_rows(
         served,
         [
