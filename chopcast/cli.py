@@ -24,13 +24,14 @@ from chopcast.plans import (
     loading,
     preprocessing,
     training,
+    tuning,
 )
 from chopcast.queries.catalog import named_queries
 from chopcast.schemas import CANDLE_SCHEMA, FEATURE_SCHEMA, FILE_SCHEMA, SCORE_SCHEMA
 from chopcast.session import build_session
 from chopcast.sources import model_files, reports, snapshots
 from chopcast.sources.feature_files import read_features
-from chopcast.sources.files import read_folder, stream_folder
+from chopcast.sources.folders import read_folder, stream_folder, update_mirror
 from chopcast.sources.tables import read_table, stream_table
 from chopcast.sources.universe import read_universe
 from chopcast.streaming.candles import LiveBars, LiveIndicators, VolatilityAlerts
@@ -43,6 +44,9 @@ log = logging.getLogger(__name__)
 Arguments = argparse.Namespace
 Command = Callable[[SparkSession, Arguments], None]
 
+# How often a running stream looks for the files that Spark's own listing overlooks.
+_MIRROR_SECONDS = 300
+
 # An option is required unless it has a default here.
 _OPTIONS = {
     "--out": {"help": "folder for the job's output"},
@@ -62,12 +66,13 @@ _OPTIONS = {
     "--as-of": {"help": "default: now", "type": datetime.fromisoformat, "default": None},
     "--since": {"help": "first day to raise alerts for", "type": date.fromisoformat},
     "--loads": {"help": "load dates", "type": date.fromisoformat, "nargs": "+", "default": None},
-    "--max-passes": {"help": "most trees times depth to try", "type": int, "default": None},
+    "--fits": {"help": "fits to run at once; default: by size", "type": int, "default": None},
     "--folds": {"help": "how to cut folds", "choices": ["date", "position"], "default": "date"},
     "--every": {"help": "keep running at this interval, such as '1 minute'", "default": None},
     "--data": {"help": "folder of Parquet tables"},
     "--name": {"choices": list(named_queries()), "metavar": "NAME", "help": "one of %(choices)s"},
-    "--save": {"help": "new folder to store the result in, instead of printing", "default": None},
+    "--save": {"help": "new folder to store the whole result in", "default": None},
+    "--rows": {"help": "rows to print without --save", "type": int, "default": 100},
 }
 
 _COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {}
@@ -86,7 +91,9 @@ def _is_table(location: str) -> bool:
 
 
 def _files(spark: SparkSession, location: str) -> DataFrame:
-    return (read_table if _is_table(location) else read_folder)(spark, location)
+    if _is_table(location):
+        return read_table(spark, location)
+    return read_folder(spark, location, "*.json")
 
 
 def _snapshots(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -107,6 +114,10 @@ def _features(spark: SparkSession, args: Arguments) -> DataFrame:
     return read_features(spark, args.features, args.format)
 
 
+def _space(args: Arguments) -> SearchSpace:
+    return SearchSpace(folds=args.folds, concurrent_fits=args.fits)
+
+
 def _date(args: Arguments) -> date:
     return args.date or datetime.now(UTC).date()
 
@@ -164,11 +175,16 @@ def _refresh(spark: SparkSession, args: Arguments) -> None:
     preprocessing.refresh_features(_loads(spark, args), args.out)
 
 
-@_command("train", "--features", "--format", "--max-passes", "--folds", "--model")
+@_command("tune", "--features", "--format", "--fits", "--folds", "--out")
+def _tune(spark: SparkSession, args: Arguments) -> None:
+    """Search for the best setting and record every trial, resuming an unfinished search."""
+    tuning.tune(_features(spark, args), args.out, _space(args))
+
+
+@_command("train", "--features", "--format", "--fits", "--folds", "--model")
 def _train(spark: SparkSession, args: Arguments) -> None:
     """Tune, select features, refit, and store the model with its results."""
-    space = SearchSpace(max_passes=args.max_passes, folds=args.folds)
-    training.train(_features(spark, args), args.model, space)
+    training.train(_features(spark, args), args.model, _space(args))
 
 
 @_command("refit", "--features", "--format", "--model")
@@ -190,21 +206,18 @@ def _charts(spark: SparkSession, args: Arguments) -> None:
     charts.publish_charts(_candles(spark, args), universe, model, _as_of(args), args.out)
 
 
-@_command(
-    "daily", "--responses", "--universe", "--candles", "--date", "--as-of", "--max-passes", "--out"
-)
+@_command("daily", "--responses", "--universe", "--candles", "--date", "--as-of", "--fits", "--out")
 def _daily(spark: SparkSession, args: Arguments) -> None:
     """Run land, preprocess, train, forecast and charts in order."""
     responses, universe = read_table(spark, args.responses), read_universe(spark, args.universe)
-    candles, space = _candles(spark, args), SearchSpace(max_passes=args.max_passes)
+    candles, space = _candles(spark, args), SearchSpace(concurrent_fits=args.fits)
     daily.run_day(responses, universe, candles, args.out, _date(args), _as_of(args), space)
 
 
 @_command("show-report", "--reports", "--date")
 def _show_report(spark: SparkSession, args: Arguments) -> None:
     """Print the day's report, or else the newest."""
-    read = reports.published_files if reports.is_store(spark, args.reports) else _files
-    served = reports.current(read(spark, args.reports), [_date(args)])
+    served = reports.current(_files(spark, args.reports), [_date(args)])
     name, valid = served.select("file_name", "valid").first()
     if not valid:
         raise InvalidInputError(f"The report {name} is not valid")
@@ -239,8 +252,11 @@ def _stream_snapshots(spark: SparkSession, args: Arguments) -> None:
     job = SnapshotIngest(spark, args.out)
     if _is_table(args.snapshots):
         _follow(job, args.snapshots, FILE_SCHEMA, args)
-    else:
-        job.start(stream_folder(spark, args.snapshots), args.every).awaitTermination()
+        return
+    mirror = f"{args.out}/mirror"
+    query = job.start(stream_folder(spark, args.snapshots, mirror), args.every)
+    while not query.awaitTermination(_MIRROR_SECONDS):
+        update_mirror(spark, args.snapshots, mirror)
 
 
 @_command("stream-bars", "--candles", "--every", "--out")
@@ -276,14 +292,14 @@ def _stream_winners(spark: SparkSession, args: Arguments) -> None:
     _follow(DailyWinner(spark, args.out), args.scores, SCORE_SCHEMA, args)
 
 
-@_command("query", "--name", "--data", "--save")
+@_command("query", "--name", "--data", "--save", "--rows")
 def _query(spark: SparkSession, args: Arguments) -> None:
-    """Run a named query over a data folder."""
+    """Run a named query over a data folder, and store its result or print its first rows."""
     result = named_queries()[args.name](spark, args.data)
     if args.save:
         result.write.parquet(args.save)
     else:
-        _print_rows(result)
+        _print_rows(result.limit(args.rows))
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -1,13 +1,12 @@
 """What feature work and tuning gain over a first, untuned model."""
 
-from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chopcast.models import validation
-from chopcast.models.boosting import COMPACT, Setting
+from chopcast.models.boosting import TUNED, Setting
 from chopcast.models.matrix import TrainingSet, run_concurrently
 from chopcast.operators import metrics
 from chopcast.operators.screening import Screening
@@ -19,14 +18,13 @@ UNTUNED = Setting(n_estimators=30, max_depth=4, learning_rate=0.3)
 
 
 def compare_with_untuned(
-    screening: Screening, untuned: Setting = UNTUNED, tuned: Setting | None = None
+    screening: Screening, untuned: Setting = UNTUNED, tuned: Setting = TUNED
 ) -> DataFrame:
     """Mean metrics of three models on the same rows and folds, each a step beyond the one before.
 
     They are untuned trees on the basic features, the same trees on all features, and ``tuned``
-    trees on all features: by default the compact setting with a weight that balances the classes.
+    trees on all features: the default tuned setting, or the winner of a search.
     """
-    tuned = tuned or replace(COMPACT, scale_pos_weight=screening.balance.ratio)
     full = TrainingSet.from_screening(screening)
     basic = TrainingSet.of(full.rows, [name for name in BASIC_FEATURES if name in full.features])
     full_splits, basic_splits = validation.split(full), validation.split(basic)
@@ -41,7 +39,8 @@ def compare_with_untuned(
         description = {"model": F.lit(name), "n_features": F.lit(len(training.features))}
         return validation.cross_validate(splits, setting).scores().withColumns(description)
 
-    scores = run_concurrently(full.rows.sparkSession, validate, stages)
+    at_once = max(full.idle_slots() // len(full_splits), 1)
+    scores = run_concurrently(full.rows.sparkSession, validate, stages, at_once)
     keys = ["model", "n_features"]
     per_fold = metrics.evaluate(reduce(DataFrame.unionByName, scores), [*keys, "fold"])
     return metrics.mean_over_folds(per_fold, keys)

@@ -56,8 +56,8 @@ def fit_forest(training: TrainingSet) -> RandomForestClassificationModel:
 
 def fit_ensemble(training: TrainingSet, setting: Setting = COMPACT) -> Ensemble:
     learners = [partial(fit_trees, setting=setting), fit_forest, fit_logistic]
-    spark = training.rows.sparkSession
-    return Ensemble(*run_concurrently(spark, lambda fit: fit(training), learners))
+    spark, at_once = training.rows.sparkSession, training.idle_slots()
+    return Ensemble(*run_concurrently(spark, lambda fit: fit(training), learners, at_once))
 
 
 def compare_members(scored: DataFrame) -> DataFrame:

@@ -3,24 +3,26 @@
 import math
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from threading import Lock
 from typing import Self, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from chopcast.errors import InvalidInputError
 from chopcast.operators.scaling import Scaler
-from chopcast.operators.screening import Screening
+from chopcast.operators.screening import ClassBalance, Screening
+from chopcast.schemas import LABEL
 from chopcast.session import materialize
 
 VECTOR = "features"
-CONCURRENT_FITS = 20
+MAX_CONCURRENT_FITS = 16
 
-# Below the first size a task costs more to start than to run; above the second it strains memory.
-_MIN_TASK_ROWS = 30_000
-_MAX_TASK_ROWS = 1_000_000
+# MLlib seeds its row samples by partition, so their number must follow from the rows alone.
+_TASK_ROWS = 250_000
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -32,6 +34,8 @@ class TrainingSet:
 
     rows: DataFrame
     scaler: Scaler
+    _vectors: dict = field(default_factory=dict, init=False, repr=False, compare=False)
+    _lock: Lock = field(default_factory=Lock, init=False, repr=False, compare=False)
 
     @classmethod
     def of(cls, rows: DataFrame, features: Sequence[str]) -> Self:
@@ -43,9 +47,7 @@ class TrainingSet:
     @classmethod
     def from_screening(cls, screening: Screening) -> Self:
         """Spread the training rows evenly and in a fixed order, so that seeded fits repeat."""
-        size = screening.balance.size
-        cores = screening.table.sparkSession.sparkContext.defaultParallelism
-        tasks = max(min(math.ceil(size / _MIN_TASK_ROWS), cores), math.ceil(size / _MAX_TASK_ROWS))
+        tasks = math.ceil(screening.balance.size / _TASK_ROWS)
         rows = screening.rows.repartition(tasks, "coin", "date")
         return cls.of(materialize(rows.sortWithinPartitions("date", "coin")), screening.features)
 
@@ -62,7 +64,26 @@ class TrainingSet:
         return self.of(self.rows.where(condition), self.features)
 
     def vectors(self, features: Sequence[str] | None = None) -> DataFrame:
-        return with_vector(self.rows, self.scaler, features or self.features)
+        """The standardized vectors with their labels, computed once for all fits on them."""
+        features = tuple(features or self.features)
+        with self._lock:
+            if features not in self._vectors:
+                vectors = with_vector(self.rows, self.scaler, features)
+                self._vectors[features] = materialize(vectors.select(VECTOR, LABEL))
+            return self._vectors[features]
+
+    def balance(self) -> ClassBalance:
+        classes = [F.count_if(F.col(LABEL) == label) for label in (0, 1)]
+        return ClassBalance(*self.rows.agg(*classes).first())
+
+    def checksum(self) -> int:
+        """A number that changes with any row, and not with their order."""
+        return int(self.rows.agg(F.sum(F.xxhash64("*").cast("decimal(38,0)"))).first()[0])
+
+    def idle_slots(self) -> int:
+        """How many fits on these rows can run at once before they wait for each other's cores."""
+        cores = self.rows.sparkSession.sparkContext.defaultParallelism
+        return min(math.ceil(2 * cores / math.ceil(self.size / _TASK_ROWS)), MAX_CONCURRENT_FITS)
 
 
 def with_vector(df: DataFrame, scaler: Scaler, features: Sequence[str]) -> DataFrame:
@@ -77,10 +98,10 @@ def with_probability(vectors: DataFrame, model, name: str) -> DataFrame:
 
 
 def run_concurrently(
-    spark: SparkSession, fit: Callable[[Item], Result], items: Iterable[Item]
+    spark: SparkSession, fit: Callable[[Item], Result], items: Iterable[Item], at_once: int
 ) -> list[Result]:
-    """Map ``fit`` over the items several at a time, as one fit's short jobs leave cores idle."""
-    with ThreadPoolExecutor(CONCURRENT_FITS) as pool:
+    """Map ``fit`` over the items, ``at_once`` at a time, as a small fit leaves cores idle."""
+    with ThreadPoolExecutor(at_once) as pool:
         # Each call is wrapped on its own, so that threads never share Spark's job properties.
         futures = [pool.submit(inheritable_thread_target(spark)(fit), item) for item in items]
         try:

@@ -10,12 +10,12 @@ from chopcast.models.baseline import compare_with_untuned
 from chopcast.models.boosting import COMPACT, TUNED, fit_trees
 from chopcast.models.logistic import fit_logistic
 from chopcast.models.matrix import TrainingSet
-from chopcast.models.search import SearchSpace
+from chopcast.models.refits import compare_refits
 from chopcast.operators.folds import FoldKind
 from chopcast.operators.predictions import PUBLISHED, rank_coins
-from chopcast.plans import daily, forecasting, landing, training
+from chopcast.plans import daily, forecasting, landing, training, tuning
 from chopcast.queries import inputs
-from chopcast.schemas import LABEL, METRICS, SCORE
+from chopcast.schemas import LABEL, METRICS, PARAMETERS, SCORE
 from chopcast.session import materialize, scratch_folder, small_table
 from chopcast.sources.bundles import load_bundle
 from chopcast.sources.feature_files import read_features
@@ -24,10 +24,8 @@ from chopcast.sources.feature_files import read_features
 FORECAST_DATE = date(2025, 2, 4)
 DAILY_RUN_DATE = date(2025, 3, 6)
 
-# These queries draw the full number of trials from the part of the grid with the shortest fits.
-QUICK_SEARCH = SearchSpace(max_passes=200)
-
-_FOLD_COLUMNS = ("fold", "n_train", "n_test", "positives", "tp", "fp", *METRICS)
+_COUNTS = ("n_train", "n_test", "positives", "tp", "fp")
+_FOLD_COLUMNS = ("fold", *_COUNTS, *METRICS)
 
 
 def _training_set(spark: SparkSession, data_dir: str) -> TrainingSet:
@@ -70,13 +68,27 @@ def walk_forward_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def random_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Random settings with their mean F1 over time-ordered folds; the best is marked and stored."""
-    return training.tune(inputs.features(spark, data_dir), scratch_folder(spark), QUICK_SEARCH)
+    run = tuning.tune(inputs.features(spark, data_dir), scratch_folder(spark))
+    return run.by_trial().select("trial", *PARAMETERS, "mean_f1", "is_best")
+
+
+def record_tuning_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Search the grid, store every trial's settings and scores, and return each fold's quality."""
+    run = tuning.tune(inputs.features(spark, data_dir), scratch_folder(spark))
+    return run.by_fold().select("trial", "fold", *PARAMETERS, *_COUNTS, "f1", "roc_auc", "is_best")
+
+
+def validate_final_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Under each class weight, the held-out quality with all features and with the selected."""
+    description = ("candidate", "model", "scale_pos_weight", "features")
+    quality = ("precision", "recall", "f1", "roc_auc", "mean_probability")
+    return compare_refits(*_holdout(spark, data_dir)).select(*description, *_COUNTS, *quality)
 
 
 def train_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tune, select features, refit and store a model; return its parameters and results."""
     features = read_features(spark, f"{data_dir}/feature_rows.parquet", "parquet")
-    return training.train(features, scratch_folder(spark), QUICK_SEARCH)
+    return training.train(features, scratch_folder(spark))
 
 
 def refit_and_score_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,7 +120,6 @@ def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
         folder,
         DAILY_RUN_DATE,
         inputs.AS_OF,
-        QUICK_SEARCH,
     )
     return ranking.drop("most_volatile_coin")
 

@@ -1,5 +1,6 @@
 """The classifiers learn a planted signal, never see their test labels, and survive storage."""
 
+from collections import Counter
 from dataclasses import asdict, replace
 
 import numpy as np
@@ -7,22 +8,24 @@ import pytest
 from pyspark.sql import functions as F
 
 from chopcast.errors import InvalidInputError, MissingInputError
-from chopcast.models import baseline, ensemble, search, validation
+from chopcast.models import baseline, ensemble, refits, search, validation
 from chopcast.models.boosting import Setting, fit_trees
 from chopcast.models.logistic import fit_logistic
 from chopcast.models.matrix import TrainingSet
 from chopcast.models.search import GRID, SearchSpace
 from chopcast.operators.features import newest_rows
 from chopcast.operators.screening import ClassBalance, screen_for_training
-from chopcast.plans import forecasting, training
+from chopcast.plans import forecasting, training, tuning
 from chopcast.schemas import FEATURE_SCHEMA, FEATURES, MEAN_METRICS, PARAMETERS, SCORE
-from chopcast.sources import bundles, reports
+from chopcast.sources import bundles, model_files, reports
 from chopcast.sources.tables import stream_table
 from chopcast.streaming.scores import LiveScoring
 from tests.support import area_under_curve, assert_rows, column, day, feature_rows, make_features
 
 TINY = Setting(n_estimators=3, max_depth=2, learning_rate=0.3, subsample=0.8)
-TINY_SPACE = SearchSpace({"n_estimators": [2], "max_depth": [1, 2], "learning_rate": [0.3]})
+TINY_SPACE = SearchSpace(
+    {"n_estimators": [2, 3], "max_depth": [2], "learning_rate": [0.3], "subsample": [0.8]}
+)
 
 
 @pytest.fixture(scope="module")
@@ -37,7 +40,7 @@ def rows(table):
 
 @pytest.fixture(scope="module")
 def bundle(rows):
-    return fit_trees(rows, TINY, ["macd", "volatility_7d"]).reweighted(3.0)
+    return fit_trees(rows, replace(TINY, scale_pos_weight=3.0), ["macd", "volatility_7d"])
 
 
 def test_every_fold_learns_the_signal_from_its_past(rows):
@@ -73,7 +76,7 @@ def test_a_folds_scores_ignore_the_labels_that_follow_its_past(table):
     assert_rows(first_fold(table.withColumn("target", flip).repartition(5)), first_fold(table))
 
 
-def test_converged_fits_agree_on_row_weights_and_scaled_odds(table):
+def test_a_converged_fit_gives_the_weighted_share_of_positives(table):
     two_groups = table.withColumn("macd", F.signum("macd")).coalesce(1)
     rows = TrainingSet.of(two_groups, ["macd"])
     stumps = Setting(n_estimators=15, max_depth=1, learning_rate=0.5)
@@ -84,7 +87,6 @@ def test_converged_fits_agree_on_row_weights_and_scaled_odds(table):
     weighted_rate = 4 * F.sum("target") / (F.count("*") + 3 * F.sum("target"))
     expected = two_groups.groupBy("macd").agg(weighted_rate)
     assert_rows(group_scores(fit_trees(rows, replace(stumps, scale_pos_weight=4))), expected, 1e-4)
-    assert_rows(group_scores(fit_trees(rows, stumps).reweighted(4)), expected, 1e-4)
 
 
 @pytest.mark.parametrize(("size", "trials"), [(20, 5), (120, 12), (10**12, 20)])
@@ -103,30 +105,79 @@ def test_a_full_draw_tries_every_value_of_every_parameter():
         assert {getattr(setting, name) for setting in drawn} == set(values)
 
 
-def test_a_limit_on_passes_narrows_the_draw():
-    balance = ClassBalance(800, 200)
-    assert max(each.passes for each in SearchSpace(max_passes=200).draw(balance, 5)) <= 200
-    with pytest.raises(InvalidInputError):
-        SearchSpace(max_passes=10).draw(balance, 5)
+def test_every_value_is_equally_likely_to_be_drawn():
+    grid = {name: GRID[name] for name in ("n_estimators", "max_depth", "learning_rate")}
+    draws = [SearchSpace(grid, seed=seed).draw(ClassBalance(8, 2), 5) for seed in range(1000)]
+    for name, values in grid.items():
+        counts = Counter(getattr(setting, name) for drawn in draws for setting in drawn)
+        assert counts == pytest.approx(dict.fromkeys(values, 5000 / len(values)), rel=0.15)
 
 
-def test_a_trials_score_is_that_of_its_fold_models(rows):
-    settings = [TINY, replace(TINY, scale_pos_weight=4.0), replace(TINY, max_depth=1)]
-    trials = search.run_trials(validation.split(rows), settings)
-    assert len({trial.mean_f1 for trial in trials}) == 3
-    for trial in trials:
-        measured = trial.validation.fold_metrics().agg(F.avg("f1")).first()[0]
-        assert trial.mean_f1 == pytest.approx(measured)
+def test_only_settings_that_differ_in_their_number_of_trees_share_a_fit():
+    larger, weighted = replace(TINY, n_estimators=9), replace(TINY, scale_pos_weight=2.0)
+    assert search.families([TINY, weighted, larger]) == {larger: [0, 2], weighted: [1]}
 
 
-def test_tuning_marks_and_stores_the_best_setting(spark, table, tmp_path):
-    trials = training.tune(table, str(tmp_path), TINY_SPACE).orderBy("trial").collect()
-    best = max(trials, key=lambda trial: trial.mean_f1)
+@pytest.fixture(scope="module")
+def resumed(table, tmp_path_factory):
+    """A search that stopped after its fourth fit and was started again, and its later fits."""
+    folder, fitted = tmp_path_factory.mktemp("tuning"), []
+
+    def fit_and_stop_once(*arguments):
+        if len(fitted) == 4 and stops:
+            raise InterruptedError
+        fitted.append(arguments)
+        return fit_trees(*arguments)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(tuning, "fit_trees", fit_and_stop_once)
+        with pytest.raises(InterruptedError):
+            stops = True
+            tuning.tune(table, str(folder), replace(TINY_SPACE, concurrent_fits=1))
+        stops = False
+        return tuning.tune(table, str(folder), TINY_SPACE), folder, fitted
+
+
+def test_a_resumed_search_repeats_no_fit_and_no_row(spark, resumed):
+    _, folder, fitted = resumed
+    assert len(fitted) == 3 * 3
+    per_fold = spark.read.parquet(f"{folder}/fold_scores").groupBy("trial_id", "fold").count()
+    assert_rows(per_fold, [(trial, fold, 200) for trial in range(6) for fold in range(3)])
+    assert spark.read.parquet(f"{folder}/fold_importances").count() == 3 * len(FEATURES)
+
+
+def test_other_rows_never_resume_a_search(rows):
+    assert rows.checksum() == replace(rows, rows=rows.rows.repartition(3)).checksum()
+    assert rows.checksum() != replace(rows, rows=rows.rows.offset(1)).checksum()
+
+
+def test_a_weighted_trial_scores_as_a_direct_fit_of_its_setting(rows, resumed):
+    run = resumed[0]
+    trial = run.by_trial().orderBy("n_estimators", F.desc("scale_pos_weight")).first()
+    assert (trial.n_estimators, trial.scale_pos_weight > 1) == (2, True)
+    setting = Setting(**{name: trial[name] for name in PARAMETERS})
+    direct = validation.cross_validate(validation.split(rows), setting).fold_metrics()
+    assert_rows(run.by_fold().where(F.col("trial") == trial.trial).select(*direct.columns), direct)
+
+
+def test_tuning_marks_and_stores_the_best_setting(spark, resumed):
+    run, folder, _ = resumed
+    trials = run.by_trial().orderBy("trial").collect()
+    best = max(trials, key=lambda trial: round(trial.mean_f1, 10))
     assert [trial for trial in trials if trial.is_best] == [best]
-    stored = bundles.load_numbers(spark, f"{tmp_path}/best_params.json")
+    stored = bundles.load_numbers(spark, f"{folder}/best_params.json")
     assert stored == {name: best[name] for name in PARAMETERS}
 
 
+def test_heavier_positives_raise_the_probabilities_of_both_final_models(rows):
+    is_past = F.col("date") < day(30)
+    compared = refits.compare_refits(rows.where(is_past), rows.rows.where(~is_past), TINY)
+    for model, results in compared.toPandas().sort_values("candidate").groupby("model"):
+        assert len(results) == 3 and results.mean_probability.is_monotonic_increasing
+        assert set(results.n_train) == {600} and results.roc_auc.min() > 0.8
+        assert all((len(names) == len(FEATURES)) == (model == "all") for names in results.features)
+
+
 def test_training_finds_and_keeps_the_informative_feature(spark, table, tmp_path):
     results = training.train(table, str(tmp_path), TINY_SPACE).toPandas()
     numbers = {kind: part.set_index("name") for kind, part in results.groupby("kind")}
@@ -150,16 +201,23 @@ def test_a_reloaded_bundle_scores_exactly_as_before(spark, table, rows, bundle,
     assert column(reloaded.score(table), SCORE) == column(bundle.score(table), SCORE)
 
 
-def test_a_half_replaced_bundle_cannot_be_loaded(spark, bundle, tmp_path, monkeypatch):
+def test_a_stop_during_a_save_leaves_the_earlier_bundle(spark, bundle, tmp_path, monkeypatch):
     def stop(*_):
         raise InterruptedError
 
     bundles.save_bundle(spark, bundle, str(tmp_path))
     monkeypatch.setattr(bundles, "save_scaler", stop)
     with pytest.raises(InterruptedError):
-        bundles.save_bundle(spark, bundle, str(tmp_path))
-    with pytest.raises(MissingInputError, match="incomplete"):
-        bundles.load_bundle(spark, str(tmp_path))
+        bundles.save_bundle(spark, bundle.first_trees(1), str(tmp_path))
+    assert len(bundles.load_bundle(spark, str(tmp_path)).model.trees) == TINY.n_estimators
+
+
+def test_a_refit_leaves_none_of_the_earlier_results(spark, table, bundle, tmp_path):
+    folder = str(tmp_path)
+    bundles.save_bundle(spark, bundle, folder, {model_files.IMPORTANCES_FILE: {"macd": 1.0}})
+    assert model_files.of_folder(spark, folder).first().file_name == model_files.IMPORTANCES_FILE
+    training.refit(screen_for_training(table), folder, TINY)
+    assert model_files.of_folder(spark, folder).collect() == []
 
 
 def test_missing_and_absent_features_score_as_zero(table, bundle):
@@ -169,7 +227,7 @@ def test_missing_and_absent_features_score_as_zero(table, bundle):
     assert column(bundle.score(table.drop("volatility_7d")), SCORE) == zeroed
 
 
-def test_forecast_ranks_the_newest_rows_and_publishes_them(spark, table, bundle, tmp_path):
+def test_forecast_ranks_the_newest_rows_and_publishes_them(spark, table, bundle, tmp_path, caplog):
     model, store = f"{tmp_path}/model", f"{tmp_path}/reports"
     with pytest.raises(MissingInputError):
         forecasting.forecast(table, model, store, day(40))
@@ -187,6 +245,11 @@ def test_forecast_ranks_the_newest_rows_and_publishes_them(spark, table, bundle,
     assert [item.coin for item in report.predictions] == [row.coin for row in ranking]
     assert {row.most_volatile_coin for row in ranking} == {report.most_volatile_coin}
 
+    assert "filled with 0" not in caplog.text
+    with_gaps = table.withColumn("macd", F.when(F.col("coin") != "c00", F.col("macd")))
+    assert forecasting.forecast(with_gaps, model, store, day(40)).count() == 20
+    assert "filled with 0 for scoring: {'macd': 1}" in caplog.text
+
 
 def test_streamed_scores_keep_the_newest_row_across_restarts(spark, table, bundle, tmp_path):
     model, feed = f"{tmp_path}/model", f"{tmp_path}/feed"
