@@ -94,8 +94,8 @@ def _resample_short(candles: DataFrame, interval: str, width_ms: int, *extras: C
     """``resample`` for intervals of up to a day, over twice as fast on dense feeds.
 
     Wide decimals are slow, so candles are first reduced on a 64-bit moment, apart for each value
-    of the upper bits of ``seq``. That leaves about one row per bar. Those rows are merged exactly,
-    partitioned by coin as the windows over them will need.
+    of the upper bits of ``seq``. That mostly leaves one row per bar. Those rows are merged
+    exactly by coin and interval, so no task gets a whole coin even if ``seq`` has wide gaps.
     """
     seq, upper_bits = F.col("seq"), F.col("_upper_bits")
     packed = F.shiftleft(F.pmod("timestamp_ms", width_ms), _SEQ_BITS) + seq.bitwiseAND(_SEQ_MASK)
@@ -106,4 +106,4 @@ def _resample_short(candles: DataFrame, interval: str, width_ms: int, *extras: C
         at: _arrival(F.shiftright(at, _SEQ_BITS), upper_bits + F.col(at).bitwiseAND(_SEQ_MASK))
         for at in _SEEN_AT.values()
     }
-    return merge_bars(reduced.repartition("coin").withColumns(exact), ["coin", interval], *extras)
+    return merge_bars(reduced.withColumns(exact), ["coin", interval], *extras)

@@ -15,6 +15,7 @@ from chopcast.operators.ordering import first_per_key
 from chopcast.operators.quantiles import exact_medians
 from chopcast.schemas import FEATURE_TABLE_TYPES, FEATURES, LABEL, quoted
 from chopcast.session import materialize
+from chopcast.sources.tables import stage_table
 
 log = logging.getLogger(__name__)
 
@@ -53,7 +54,7 @@ def has_all(columns: Sequence[str]) -> Column:
 
 
 def with_indicators(bars: DataFrame) -> DataFrame:
-    """Each daily bar's close, all features, still with their gaps, and ``next_volatility``."""
+    """Each daily bar's close and all its features, still with their gaps."""
     return (
         bars.withColumn("parkinson_vol", parkinson_volatility())
         .transform(indicators.with_return_spread)
@@ -65,7 +66,6 @@ def with_indicators(bars: DataFrame) -> DataFrame:
         .transform(indicators.with_log_return)
         .transform(indicators.with_realized_volatility)
         .transform(indicators.with_volatility_of_volatility)
-        .transform(labels.with_next_volatility)
         .drop("open", "high", "low", "log_return", "bb_middle", "bb_upper", "bb_lower")
         .transform(exponential.with_macd_and_ewm_volatility)
     )
@@ -92,15 +92,15 @@ def fill_features(df: DataFrame, find_medians: MedianFinder = exact_medians) ->
 def features_from_bars(bars: DataFrame, find_medians: MedianFinder = exact_medians) -> DataFrame:
     """The feature table of the given daily bars.
 
-    Labels are assigned before warm-up rows are dropped, so those rows count towards the deciles.
+    Labels are assigned first, while the rows are narrow, so warm-up rows count towards the deciles
+    and the wide table is never shuffled.
     """
-    days = with_indicators(bars).select("coin", "date", *FEATURES, "next_volatility")
-    days = materialize(conform_features(days))
+    labeled = labels.label_days(labels.with_next_volatility(materialize(bars)))
+    days = with_indicators(labeled.drop("next_volatility", "volatility_rank"))
+    days = stage_table(conform_features(days).select(*FEATURE_TABLE_TYPES))
     total, kept = days.agg(F.count("*"), F.count_if(has_all(ESSENTIAL))).first()
     log.info("Dropped %d of %d daily bars that lack an essential feature", total - kept, total)
-
-    medians = find_medians(drop_warmup(days), MEDIAN_FILLED)
-    return fill_gaps(drop_warmup(labels.label_days(days)), medians).select(*FEATURE_TABLE_TYPES)
+    return fill_features(days, find_medians)
 
 
 def build_features(candles: DataFrame, find_medians: MedianFinder = exact_medians) -> DataFrame:

@@ -92,6 +92,19 @@ def test_refresh_stores_new_values_and_recovers_from_an_unfinished_table(spark,
     assert_rows(spark.read.parquet(preprocessing.feature_path(folder)), build_features(candles))
 
 
+def test_a_restarted_refresh_returns_the_same_changes(spark, tmp_path, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    rows = [("a", START_MS + number * DAY, 0, 1, 2, 1, 1) for number in range(7)]
+    folder, load = str(tmp_path), make_candles(spark, rows[6:])
+    preprocessing.refresh_features(make_candles(spark, rows[:6]), folder)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(preprocessing.features, "label_changes", stop)
+        preprocessing.refresh_features(load, folder)
+    assert_rows(preprocessing.refresh_features(load, folder), [("a", day(6), "inserted", None, 0)])
+
+
 def test_a_recorded_run_replaces_only_its_own_objects(spark, tmp_path, data_dir):
     trials, scores, weights = (
         inputs.table(spark, str(data_dir), name)
@@ -100,7 +113,7 @@ def test_a_recorded_run_replaces_only_its_own_objects(spark, tmp_path, data_dir)
     before = rows_of(archive.record_runs(trials, scores, weights, str(tmp_path)))
     run = before[0][0]
 
-    lines = [line for path in tmp_path.rglob("*.json") for line in path.read_text().splitlines()]
+    lines = [line for path in tmp_path.rglob("part-*") for line in path.read_text().splitlines()]
     records = map(json.loads, lines)
     objects = {(each["run_id"], each["artifact"]): each["numbers"] for each in records}
     ranking = f"SELECT feature FROM ({evaluation_sql.MEAN_IMPORTANCES}) WHERE run_id = {run}"

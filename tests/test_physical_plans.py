@@ -1,5 +1,6 @@
 """Properties of the physical plans that decide whether a job scales."""
 
+import re
 from types import SimpleNamespace
 
 import pytest
@@ -8,7 +9,7 @@ from chopcast.errors import ConfigurationError
 from chopcast.operators import features
 from chopcast.queries import indicators, inputs
 from chopcast.queries.features import volatility_target
-from chopcast.session import shared_folder
+from chopcast.session import DEFAULT_CHECKPOINTS, shared_folder
 from chopcast.sources import snapshots
 from tests.support import physical_plan, settings
 
@@ -24,11 +25,21 @@ def test_candles_are_reduced_to_bars_without_a_sort(spark, data_dir):
     assert "partial_min_by" in plan.rpartition("Exchange")[2]
     assert plan.count("Exchange") == 2
     assert "Sort" not in plan
+    assert not re.search(r"hashpartitioning\(coin#\d+, \d+\)", plan)
 
 
 def test_all_indicators_share_one_shuffle_and_one_sort_of_the_bars(spark, data_dir):
     plan = physical_plan(features.with_indicators(inputs.bars(spark, data_dir)))
-    assert (plan.count("Exchange"), plan.count("Sort ["), plan.count("MapInArrow")) == (2, 1, 1)
+    assert (plan.count("Exchange"), plan.count("Sort ["), plan.count("MapInArrow")) == (3, 1, 1)
+    assert plan.partition("HashAggregate")[0].count("Exchange") == 1
+
+
+def test_the_wide_feature_table_is_never_shuffled(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(features, "stage_table", lambda days: days)
+    plan = physical_plan(features.build_features(inputs.candles(spark, data_dir), lambda *_: {}))
+    after_the_last_shuffle, _, before_it = plan.partition("Exchange")
+    assert "MapInArrow" in after_the_last_shuffle and "Join" not in plan.partition("MapInArrow")[0]
+    assert "rsi_14d" not in before_it
 
 
 def test_an_indicator_of_the_close_reads_no_other_price(spark, data_dir):
@@ -59,7 +70,20 @@ def test_newest_rows_are_chosen_before_the_shuffle(spark, data_dir):
     assert "WindowGroupLimit" in plan.partition("Exchange")[2]
 
 
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+def cluster(default_file_system, configured=None):
+    """A stand-in for a session on a cluster, which notes the folder that it is given."""
+    folders = [None]
+    context = SimpleNamespace(
+        master="yarn",
+        getCheckpointDir=lambda: folders[-1],
+        setCheckpointDir=folders.append,
+        _jsc=SimpleNamespace(hadoopConfiguration=lambda: {"fs.defaultFS": default_file_system}),
+    )
+    return SimpleNamespace(sparkContext=context, conf={"spark.checkpoint.dir": configured})
+
+
+def test_a_cluster_never_keeps_intermediate_results_on_a_local_disk():
+    assert shared_folder(cluster("file:///", "s3a://bucket/shared")) == "s3a://bucket/shared"
+    assert shared_folder(cluster("hdfs://cluster")) == DEFAULT_CHECKPOINTS
     with pytest.raises(ConfigurationError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+        shared_folder(cluster("file:///"))
