@@ -4,13 +4,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chopcast.functions.prices import range_volatility
-from chopcast.operators import features, horizons, intraday, labels, profiling, quantiles
+from chopcast.operators import (
+    features,
+    horizons,
+    intraday,
+    labels,
+    point_in_time,
+    profiling,
+    quantiles,
+)
 from chopcast.operators.universe import tracked
 from chopcast.plans import history, preprocessing
 from chopcast.queries import inputs
 from chopcast.schemas import FEATURES, LABEL
 from chopcast.session import scratch_folder
 from chopcast.sources import feature_files
+from chopcast.sources.tables import replace_table
 
 _LABEL_COLUMNS = ("next_volatility", "volatility_rank", LABEL)
 
@@ -70,6 +79,12 @@ def refresh_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return preprocessing.refresh_features(newest, folder)
 
 
+def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store and return each coin's newest features as they were known after each of its loads."""
+    table = point_in_time.point_in_time_features(inputs.candles(spark, data_dir))
+    return replace_table(table, f"{scratch_folder(spark)}/point_in_time_features")
+
+
 def fill_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """A feature export without its warm-up rows and with its gaps filled."""
     return features.fill_features(inputs.features(spark, data_dir))

@@ -40,7 +40,7 @@ FETCH_OUTCOMES = f"""
 
 FAILED_DOWNLOADS = f"""
     SELECT coin, run_started_at::DATE AS snapshot_date, max(run_started_at) AS run_started_at,
-           first(http_status ORDER BY run_started_at DESC, attempt, response_id) AS http_status
+           last(http_status ORDER BY run_started_at, attempt, response_id) AS http_status
     FROM fetch_responses WHERE {IS_TRACKED}
     GROUP BY 1, 2 HAVING count(*) FILTER ({_IS_GOOD}) = 0
 """

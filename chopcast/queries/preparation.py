@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chopcast.operators import folds
+from chopcast.operators import drift, folds
 from chopcast.operators.features import newest_rows
-from chopcast.operators.scaling import Scaler
+from chopcast.operators.scaling import Scaler, warn_of_missing_values
 from chopcast.operators.screening import screen
 from chopcast.queries import inputs
 from chopcast.schemas import LABEL
-from chopcast.session import scratch_folder, small_table
+from chopcast.session import materialize, scratch_folder, small_table
 from chopcast.sources.bundles import load_scaler, save_scaler
 
 
@@ -78,3 +78,17 @@ def position_split(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = screen(inputs.features(spark, data_dir)).rows.select("coin", "date")
     assigned = folds.assign_folds(*folds.position_folds(rows))
     return assigned.select("fold", "coin", "date", "position", "role")
+
+
+def audit_scoring_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The inputs that a forecast fills with 0 for each coin, and those never seen near 0."""
+    screening = inputs.screening(spark, data_dir)
+    newest = materialize(newest_rows(screening.table))
+    warn_of_missing_values(newest, screening.features)
+    return drift.filled_inputs(newest, screening.rows, screening.features)
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each feature moves between a fold's training days and the days that follow."""
+    screening = inputs.screening(spark, data_dir)
+    return drift.feature_drift(screening.rows, screening.features, folds.date_folds(screening.rows))

@@ -83,3 +83,38 @@ SCORING_MATRIX = f"""{_SCREENED}
 
 DATE_FOLDS = f"{_SCREENED} SELECT * EXCLUDE (position) FROM {_folds('date')}"
 POSITION_FOLDS = f"{_SCREENED} SELECT * FROM {_folds('coin, date')}"
+
+FILLED_SCORING_INPUTS = f"""{_SCREENED},
+    ranges AS (
+        SELECT feature, 0 NOT BETWEEN min(value) AND max(value) AS never_zero
+        FROM training JOIN {_scaler()} USING (feature) GROUP BY 1
+    ),
+    newest AS (SELECT * FROM cells QUALIFY date = max(date) OVER (PARTITION BY coin))
+    SELECT coin, date, (count(*) - count(value))::INT AS n_filled,
+           coalesce(list(feature ORDER BY place) FILTER (value IS NULL), []) AS filled_features,
+           coalesce(list(feature ORDER BY place) FILTER (value IS NULL AND never_zero), [])
+               AS unseen_features
+    FROM newest JOIN ranges USING (feature) GROUP BY 1, 2
+"""
+
+FEATURE_DRIFT = f"""{_SCREENED},
+    sides AS (
+        SELECT fold, feature, value, if(role = 'train', value, NULL) AS train,
+               if(role = 'test', value, NULL) AS test
+        FROM training JOIN {_scaler()} USING (feature) JOIN {_folds("date")} USING (coin, date)
+    ),
+    shares AS (
+        SELECT *, test < min(train) OVER whole OR test > max(train) OVER whole AS outside,
+               count(train) OVER below / count(train) OVER whole
+               - count(test) OVER below / count(test) OVER whole AS gap
+        FROM sides
+        WINDOW whole AS (PARTITION BY fold, feature),
+               below AS (PARTITION BY fold, feature ORDER BY value)
+    )
+    SELECT fold, feature, count(train) AS n_train, count(test) AS n_test,
+           max(abs(gap)) AS ks_distance,
+           if(min(train) < max(train), (avg(test) - avg(train)) / stddev_pop(train), NULL)
+               AS mean_shift,
+           count(*) FILTER (outside) AS n_outside
+    FROM shares GROUP BY 1, 2
+"""

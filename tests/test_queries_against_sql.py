@@ -81,6 +81,8 @@ STATEMENTS = {
     preparation.scoring_matrix: preparation_sql.SCORING_MATRIX,
     preparation.time_series_split: preparation_sql.DATE_FOLDS,
     preparation.position_split: preparation_sql.POSITION_FOLDS,
+    preparation.audit_scoring_inputs: preparation_sql.FILLED_SCORING_INPUTS,
+    preparation.feature_drift: preparation_sql.FEATURE_DRIFT,
     evaluation.classification_metrics: evaluation_sql.CONFUSION_METRICS,
     evaluation.roc_auc: evaluation_sql.FOLD_AREAS,
     evaluation.mean_cv_metrics: evaluation_sql.TRIAL_MEANS,
