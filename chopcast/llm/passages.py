@@ -10,20 +10,20 @@ same place, so it is enough to keep the suffixes at anchors, about one in eighte
    the same on the reversed prefixes extends it to the left. A window is repeated where the two
    extensions reach both its ends.
 
-The suffixes of a frequent anchor are dealt into shards of bounded size and sorted there. Only the
-earliest copy of a window in each shard goes on to a final comparison across the shards.
+A bucket, the suffixes of one anchor, is sorted in one task only if it is small. A crowded one is
+first partitioned around its earliest suffix, as in quicksort, wherever its rows happen to lie.
 Words are compared by 32-bit hashes and anchors by 64-bit hashes; the result is otherwise exact.
 """
 
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chopcast.errors import InvalidInputError
@@ -34,14 +34,15 @@ from chopcast.operators.joins import lookup_join
 from chopcast.session import materialize
 from chopcast.shipping import ship_package
 
+_HASH_BYTES = 4
+
 _DOCUMENT = "document struct<id: bigint, variant: bigint>"
 _ANCHORS = f"{_DOCUMENT}, anchor bigint, place bigint"
 _SUFFIXES = (
-    f"{_DOCUMENT}, anchor bigint, shards bigint, position bigint, stutter bigint, "
-    "before binary, after binary"
+    f"{_DOCUMENT}, bucket bigint, position bigint, stutter bigint, before binary, after binary, "
+    "is_crowded boolean"
 )
-# A row without ``window`` is a repeat. One with it holds the earliest copy in its shard.
-_FINDINGS = f"{_DOCUMENT}, start bigint, end bigint, window bigint"
+_REPEATS = f"{_DOCUMENT}, start bigint, end bigint"
 _CUT = f"struct<text: string, removed_words: bigint, removed_spans: {SPANS_TYPE}>"
 
 
@@ -51,7 +52,7 @@ class PassageSearch:
 
     min_words: int = 50
     anchor_words: int = 16
-    shard_suffixes: int = 512
+    bucket_suffixes: int = 512
 
     def __post_init__(self) -> None:
         if not 0 < self.anchor_words < self.min_words:
@@ -106,44 +107,96 @@ def _repeated_spans(docs: DataFrame, search: PassageSearch) -> DataFrame:
     """Each ``document`` with repeats, and their possibly overlapping ``spans`` of words."""
     ship_package(docs.sparkSession)
     texts = docs.select(identity().alias("document"), whole_text().alias("text"))
-    shard = F.pmod(F.xxhash64("document", "position"), "shards")
-    findings = materialize(
-        lookup_join(texts, _shared_anchors(texts, search), ["document"])
-        .mapInArrow(partial(_list_suffixes, search), _SUFFIXES)
-        .withColumn("bucket", F.xxhash64("anchor", shard))
-        .repartition("bucket")
-        .sortWithinPartitions("bucket")
-        .mapInArrow(partial(_compare_buckets, search), _FINDINGS)
-    )
-    contenders = findings.where(F.col("window").isNotNull())
-    contested = (
-        contenders.groupBy("window")
-        .agg(F.min("document").alias("earliest"), F.count("*").alias("copies"))
-        .where("copies > 1")
-    )
-    beaten = lookup_join(contenders, contested, ["window"]).where("document > earliest")
-    return (
-        findings.where(F.col("window").isNull())
-        .unionByName(beaten.select(*findings.columns))
-        .groupBy("document")
-        .agg(F.collect_set(F.struct("start", "end")).alias("spans"))
-    )
+    wanted = lookup_join(texts, _shared_anchors(texts, search), ["document"])
+    suffixes = materialize(wanted.mapInArrow(partial(_list_suffixes, search), _SUFFIXES))
+
+    small = suffixes.where("NOT is_crowded").drop("is_crowded")
+    pending, repeats = suffixes.where("is_crowded").drop("is_crowded"), []
+    while (pivots := _pivots(pending, search)).count():
+        joined = materialize(lookup_join(pending, pivots, ["bucket"], "left"))
+        small = small.unionByName(joined.where(F.isnull("pivot")).drop("pivot"))
+        found, pending = _partition(joined.where(F.isnotnull("pivot")), search)
+        repeats.append(found)
+
+    in_buckets = small.unionByName(pending).repartition("bucket").sortWithinPartitions("bucket")
+    repeats.append(in_buckets.mapInArrow(partial(_compare_buckets, search), _REPEATS))
+    spans = F.collect_set(F.struct("start", "end")).alias("spans")
+    return reduce(DataFrame.unionByName, repeats).groupBy("document").agg(spans)
 
 
 def _shared_anchors(texts: DataFrame, search: PassageSearch) -> DataFrame:
-    """For each ``document``, which of its anchors another one has too, and in how many shards."""
+    """For each ``document``, which of its anchors another one has too, and if they are crowded."""
     anchors = materialize(texts.mapInArrow(partial(_list_anchors, search), _ANCHORS))
-    owner = F.xxhash64("document")
+    owner, is_crowded = F.xxhash64("document"), F.count("*") > search.bucket_suffixes
     shared = (
         anchors.groupBy("anchor")
-        .agg(F.count("*").alias("suffixes"), (F.min(owner) < F.max(owner)).alias("is_shared"))
+        .agg(is_crowded.alias("is_crowded"), (F.min(owner) < F.max(owner)).alias("is_shared"))
         .where("is_shared")
-        .select("anchor", F.ceil(F.col("suffixes") / search.shard_suffixes).alias("shards"))
+        .drop("is_shared")
     )
-    wanted = F.collect_set(F.struct("place", "shards")).alias("wanted")
+    wanted = F.collect_set(F.struct("place", "is_crowded")).alias("wanted")
     return lookup_join(anchors, shared, ["anchor"]).groupBy("document").agg(wanted)
 
 
+def _pivots(suffixes: DataFrame, search: PassageSearch) -> DataFrame:
+    """The earliest suffix of each crowded bucket."""
+    earliest = F.min(F.struct("document", "before", "after")).alias("pivot")
+    sized = suffixes.groupBy("bucket").agg(earliest, F.count("*").alias("size"))
+    return materialize(sized.where(F.col("size") > search.bucket_suffixes).drop("size"))
+
+
+def _partition(suffixes: DataFrame, search: PassageSearch) -> tuple[DataFrame, DataFrame]:
+    """Extend each suffix's match with its ``pivot``; return the repeats and the open suffixes.
+
+    Windows within the match equal the pivot's, and are settled. Any other window passes the end of
+    the match on the right or else on the left, and can only equal windows that leave the pivot at
+    the same place with the same word. That gives it a narrower bucket. A bucket's shared words grow
+    with each round, so there are fewer rounds than a window has words.
+    """
+    reach, back, ahead = search.reach, F.col("back"), F.col("ahead")
+
+    def size(side: str) -> Column:
+        return (F.length(side) / _HASH_BYTES).cast("int")
+
+    def first(side: str, n_words: Column) -> Column:
+        return F.substring(side, 1, n_words * _HASH_BYTES)
+
+    def extension(side: str) -> Column:
+        def agree(n_words: Column) -> Column:
+            return first(side, n_words) == first(f"pivot.{side}", n_words)
+
+        return F.size(F.filter(F.sequence(F.lit(0), size(side)), agree)) - 1
+
+    def stutter(n_words: Column) -> Column:
+        return F.when(n_words == size("after"), F.col("stutter")).otherwise(0)
+
+    matched = suffixes.withColumns({"back": extension("before"), "ahead": extension("after")})
+    is_later = F.col("document") > F.col("pivot.document")
+    repeats = matched.where(is_later & (back + ahead >= reach)).select(
+        "document",
+        (F.col("position") - back).alias("start"),
+        (F.col("position") + search.anchor_words + ahead + stutter(ahead)).alias("end"),
+    )
+
+    to_the_right = {
+        "bucket": F.xxhash64("bucket", F.lit("right"), first("after", ahead + 1)),
+        "before": first("before", reach - ahead - 1),
+    }
+    within = F.least(ahead, reach - back - 1)
+    to_the_left = {
+        "bucket": F.xxhash64("bucket", F.lit("left"), first("before", back + 1)),
+        "after": first("after", within),
+        "stutter": stutter(within),
+    }
+    rest = (
+        matched.where(ahead < size("after"))
+        .withColumns(to_the_right)
+        .unionByName(matched.where(back < size("before")).withColumns(to_the_left))
+        .where(size("before") + size("after") >= reach)
+    )
+    return repeats, rest.drop("pivot", "back", "ahead")
+
+
 def _over_runs(combine: Callable, values: np.ndarray, width: int) -> np.ndarray:
     """Combine every ``width`` values in a row, by joining runs that double and may overlap."""
     covered = 1
@@ -215,7 +268,7 @@ def _list_suffixes(
         words = Words.of(rows["text"])
         anchors = _Anchors.of(words, search)
         owners = rows["wanted"].value_parent_indices().to_numpy()
-        places, shards = rows["wanted"].flatten().flatten()
+        places, is_crowded = rows["wanted"].flatten().flatten()
         wanted = anchors.bounds[owners] + places.to_numpy()
         positions = anchors.positions[wanted]
         n_before = positions - anchors.first[wanted]
@@ -227,12 +280,12 @@ def _list_suffixes(
         yield pa.record_batch(
             {
                 "document": rows["document"].take(owners),
-                "anchor": anchors.hashes[wanted],
-                "shards": shards,
+                "bucket": anchors.hashes[wanted],
                 "position": positions - words.bounds[owners],
                 "stutter": anchors.stutter[wanted],
                 "before": arrays.binary_array(before, arrays.bounds_of(n_before)).cast("binary"),
                 "after": arrays.binary_array(after, arrays.bounds_of(n_after)).cast("binary"),
+                "is_crowded": is_crowded,
             }
         )
 
@@ -242,12 +295,11 @@ class _Side:
 
     def __init__(self, buckets: np.ndarray, packed: pa.Array, reach: int) -> None:
         data, bounds = utf8(packed)
-        self.lengths = np.diff(bounds) // 4
+        self.lengths = np.diff(bounds) // _HASH_BYTES
         rows = np.zeros((len(buckets), 1 + reach), ">u4")
         rows[:, 0] = buckets
-        self._words = rows[:, 1:]
-        self._words[np.arange(reach) < self.lengths[:, None]] = data.view(np.uint32)
-        self._order = np.argsort(rows.view(f"S{4 * (1 + reach)}").ravel())
+        rows[:, 1:][np.arange(reach) < self.lengths[:, None]] = data.view(np.uint32)
+        self._order = np.argsort(rows.view(f"S{_HASH_BYTES * (1 + reach)}").ravel())
         in_order = rows[self._order]
         agree = np.logical_and.accumulate(in_order[1:] == in_order[:-1], axis=1)
         # The words in common with the neighbour before; -1 if that is in another bucket.
@@ -259,39 +311,20 @@ class _Side:
         numbers[self._order] = np.cumsum(self._common < depth)
         return numbers
 
-    def extend_hashes(self, hashes: np.ndarray, suffixes: np.ndarray, depth: int) -> np.ndarray:
-        weights = arrays.scramble(np.arange(1, depth + 1, dtype=np.uint64)) | 1
-        return arrays.scramble(hashes + self._words[suffixes, :depth].astype(np.uint64) @ weights)
-
 
 def _compare_buckets(
     search: PassageSearch, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for rows in arrays.whole_groups(batches, "bucket"):
-        yield pa.concat_batches(list(_compare(rows, search)))
+    return (_compare(rows, search) for rows in arrays.whole_groups(batches, "bucket"))
 
 
-def _compare(rows: pa.RecordBatch, search: PassageSearch) -> Iterator[pa.RecordBatch]:
-    """The findings of some whole buckets, for each way in which a window can lie on its anchor."""
+def _compare(rows: pa.RecordBatch, search: PassageSearch) -> pa.RecordBatch:
+    """The repeats in some whole buckets, for each way in which a window can lie on its anchor."""
     size, reach = len(rows), search.reach
     buckets = np.cumsum(arrays.run_heads(rows["bucket"].to_numpy()))
     left, right = _Side(buckets, rows["before"], reach), _Side(buckets, rows["after"], reach)
     documents = np.column_stack([field.to_numpy() for field in rows["document"].flatten()])
     ages = np.unique(documents, axis=0, return_inverse=True)[1].ravel()
-    positions, stutter = rows["position"].to_numpy(), rows["stutter"].to_numpy()
-    anchors = rows["anchor"].to_numpy().view(np.uint64)
-    is_sharded = rows["shards"].to_numpy() > 1
-
-    def findings(suffixes, back, ahead, windows: pa.Array) -> pa.RecordBatch:
-        run_on = np.where(ahead == right.lengths[suffixes], stutter[suffixes], 0)
-        return pa.record_batch(
-            {
-                "document": rows["document"].take(suffixes),
-                "start": positions[suffixes] - back,
-                "end": positions[suffixes] + search.anchor_words + ahead + run_on,
-                "window": windows,
-            }
-        )
 
     # All windows of a suffix overlap in its anchor, so its repeated ones form a single span.
     most_back, most_ahead = np.full(size, -1), np.full(size, -1)
@@ -301,19 +334,15 @@ def _compare(rows: pa.RecordBatch, search: PassageSearch) -> Iterator[pa.RecordB
         copy_of = np.unique(both, return_inverse=True)[1]
         earliest = np.full(len(members), size)
         np.minimum.at(earliest, copy_of, ages[members])
-        is_repeat = ages[members] > earliest[copy_of]
-
-        repeats = members[is_repeat]
+        repeats = members[ages[members] > earliest[copy_of]]
         most_back[repeats] = back
         most_ahead[repeats] = np.maximum(most_ahead[repeats], ahead)
 
-        leaders = members[~is_repeat & is_sharded[members]]
-        hashes = left.extend_hashes(anchors[leaders], leaders, back)
-        hashes = right.extend_hashes(hashes, leaders, ahead)
-        yield findings(leaders, back, ahead, pa.array(hashes.view(np.int64)))
-
-    found = np.flatnonzero(most_back >= 0)
-    yield findings(found, most_back[found], most_ahead[found], pa.nulls(len(found), pa.int64()))
+    positions = rows["position"].to_numpy()
+    stutter = rows["stutter"].to_numpy() * (most_ahead == right.lengths)
+    ends = positions + search.anchor_words + most_ahead + stutter
+    spans = {"document": rows["document"], "start": positions - most_back, "end": ends}
+    return pa.record_batch(spans).filter(most_back >= 0)
 
 
 def _inside(starts: np.ndarray, ends: np.ndarray, size: int) -> np.ndarray:

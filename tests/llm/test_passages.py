@@ -41,7 +41,7 @@ def patchwork(rng, n_texts, size):
 
 
 @pytest.mark.parametrize(
-    "search", [PassageSearch(), PassageSearch(9, 2, shard_suffixes=4)], ids=["whole", "sharded"]
+    "search", [PassageSearch(), PassageSearch(9, 2, bucket_suffixes=4)], ids=["whole", "crowded"]
 )
 @pytest.mark.usefixtures("scattered")
 def test_cuts_are_those_of_comparing_every_window(spark, search):
