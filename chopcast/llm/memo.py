@@ -12,14 +12,15 @@ class Memo(dict):
     It starts afresh when it is full, and never keeps a long key.
     """
 
-    def __init__(self, compute: Callable) -> None:
+    def __init__(self, compute: Callable, capacity: int = CAPACITY) -> None:
         super().__init__()
         self._compute = compute
+        self._capacity = capacity
 
     def __missing__(self, key: Sized):
         value = self._compute(key)
         if len(key) <= LONGEST_KEY:
-            if len(self) >= CAPACITY:
+            if len(self) >= self._capacity:
                 self.clear()
             self[key] = value
         return value

@@ -4,6 +4,7 @@ Ids travel as bytes, four to an id and little-endian, which is the form that tra
 """
 
 import json
+import re
 import struct
 from collections.abc import Sequence
 from functools import lru_cache, partial
@@ -20,6 +21,12 @@ from chopcast.llm.text import map_slices
 
 ID_BYTES = 4
 
+# This many words and their ids take about 200 MB in a Python worker.
+_REMEMBERED_WORDS = 1_300_000
+
+# Visible Latin-1 characters are in normal form already. A "<" might begin an added token.
+_PLAIN_WORD = re.compile(r"[!-;=-~\xa1-\xff]+")
+
 # The text preparation of lower-casing word BPE vocabularies, as their files state it. It drops
 # white space and joins nothing across it, so a text's ids are those of its words.
 _WORD_PARTS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -69,7 +76,8 @@ def pack_ids(ids: Sequence[int]) -> bytes:
 
 def _encode(definition: str, end_id: int, texts: pa.Array) -> pa.Array:
     encoder, end = _encoder(definition), pack_ids([end_id])
-    return pa.array([encoder.encode(text) + end for text in texts.tolist()], pa.binary())
+    encoded = texts.cast(pa.large_binary()).tolist()
+    return pa.array([encoder.encode(text) + end for text in encoded], pa.binary())
 
 
 class TextEncoder:
@@ -85,27 +93,28 @@ class TextEncoder:
         self._by_word = all(settings[part] == form for part, form in _WORD_BY_WORD.items()) and all(
             regex.fullmatch(r"<\S+", token["content"]) for token in added
         )
-        self._words = Memo(self._encode_word)
+        self._words = Memo(self._encode_word, _REMEMBERED_WORDS)
         self._parts = regex.compile(_WORD_PARTS)
-        # Visible Latin-1 characters are in normal form, and "<" might begin an added token.
-        self._is_plain = regex.compile(r"[!-;=-~\xa1-\xff]+").fullmatch
         self._byte_level = _Spelling(self._tokenizer)
 
-    def encode(self, text: str) -> bytes:
+    def encode(self, text: bytes) -> bytes:
+        """The packed ids of a text in UTF-8."""
         if not self._by_word:
-            return self._by_library(text)
-        return b"".join(map(self._words.__getitem__, text.replace("\n", " ").split(" ")))
+            return self._by_library(text.decode())
+        return b"".join(map(self._words.__getitem__, text.split()))
 
     def _by_library(self, text: str) -> bytes:
         return pack_ids(self._tokenizer.encode(text, add_special_tokens=False).ids)
 
-    def _encode_word(self, word: str) -> bytes:
+    def _encode_word(self, raw: bytes) -> bytes:
         """Plain words skip the library's text preparation, which costs more than its merges."""
-        if not self._is_plain(word):
+        word = raw.decode()
+        if not _PLAIN_WORD.fullmatch(word):
             return self._by_library(word)
-        parts = [word] if word.isalpha() and word.islower() else self._parts.findall(word.lower())
-        if parts != [word]:
-            return b"".join(map(self._words.__getitem__, parts))
+        if not (word.isalpha() and word.islower()):
+            parts = self._parts.findall(word.lower())
+            if parts != [word]:
+                return b"".join([self._words[part.encode()] for part in parts])
         spelled = word if word.isascii() else word.translate(self._byte_level)
         return pack_ids([token.id for token in self._model.tokenize(spelled)])
 

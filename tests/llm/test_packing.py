@@ -55,7 +55,8 @@ def test_ids_are_those_of_the_library(name):
     pieces = [*map(chr, range(256)), *" \n'" * 20, "'s", "'LL", "<|endoftext|>", "́", "Σ", "汉"]
     mixed = ["".join(rng.choices(pieces, k=12)) for _ in range(5000)]
     for text in [*mixed, *support.ODD_TEXTS[1:], support.prose(rng, 500, "south"), "?'s ''t"]:
-        assert encoder.encode(text) == pack_ids(library.encode(text, add_special_tokens=False).ids)
+        expected = library.encode(text, add_special_tokens=False).ids
+        assert encoder.encode(text.encode()) == pack_ids(expected)
 
 
 @pytest.mark.usefixtures("scattered")
