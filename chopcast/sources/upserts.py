@@ -2,6 +2,7 @@
 
 import json
 import math
+from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -25,10 +26,11 @@ _NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
 class _Manifest(NamedTuple):
-    """The number of buckets, and the current slot of each partition by its folder name."""
+    """The number of buckets, and by folder name each partition's slot and least number of rows."""
 
     buckets: int
     slots: Mapping[str, int]
+    sizes: Mapping[str, int]
 
 
 @dataclass(frozen=True)
@@ -64,7 +66,7 @@ class UpsertTable:
 
         If ``rows`` has only one of the two partitioning columns, the other may have any value.
         """
-        buckets, slots = self._manifest()
+        buckets, slots, _ = self._manifest()
         levels, wanted = self._levels(rows, buckets), self._count_by_folder(rows, buckets)
 
         def is_wanted(folder: str) -> bool:
@@ -83,22 +85,23 @@ class UpsertTable:
         fields = StructType.fromDDL(self.schema)
         typed = [F.col(field.name).cast(field.dataType) for field in fields]
         updates = materialize(updates.select(*typed))
-        buckets, slots = self._manifest()
+        buckets, slots, sizes = self._manifest()
         touched = self._count_by_folder(updates, buckets)
         replaced = {folder: slots[folder] for folder in touched if folder in slots}
         stored = self._load(replaced)
+        if self.bucket_by and replaced:
+            touched |= self._count_by_folder(stored, buckets)
 
-        growth = self._growth(touched, stored, slots)
-        if growth > 1:
-            buckets, replaced, stored = buckets * growth, slots, self._load(slots)
-            touched = self._count_by_folder(stored.unionByName(updates), buckets)
+        needed = self._buckets_for({**sizes, **touched}, buckets)
+        if needed > buckets:
+            buckets, replaced, stored, sizes = needed, slots, self._load(slots), {}
+            touched = self._count_by_folder(stored, needed) | self._count_by_folder(updates, needed)
 
-        new_slots = {folder: 1 - slots.get(folder, 1) for folder in touched}
+        written = {folder: 1 - slots.get(folder, 1) for folder in touched}
         affected, unchanged = self._divide(stored, updates) if replaced else (None, stored)
-        merged = merge(affected, updates) if replaced else updates
-        self._write(merged, unchanged, _Manifest(buckets, new_slots))
+        self._write(merge(affected, updates) if replaced else updates, unchanged, buckets, written)
         others = {folder: slot for folder, slot in slots.items() if folder not in replaced}
-        manifest = _Manifest(buckets, others | new_slots)
+        manifest = _Manifest(buckets, others | written, {**sizes, **touched})
         files.write_text(self.spark, self._manifest_path, json.dumps(manifest._asdict()))
 
     def replace_keys(self, updates: DataFrame, keys: Sequence[str]) -> None:
@@ -133,7 +136,7 @@ class UpsertTable:
 
     def _manifest(self) -> _Manifest:
         if not self.exists():
-            return _Manifest(1, {})
+            return _Manifest(1, {}, {})
         return _Manifest(**json.loads(files.read_text(self.spark, self._manifest_path)))
 
     def _levels(self, rows: DataFrame, buckets: int) -> dict[str, Column]:
@@ -152,8 +155,8 @@ class UpsertTable:
         ]
         return F.concat_ws("/", *names)
 
-    def _count_by_folder(self, rows: DataFrame, buckets: int) -> dict[str, int]:
-        return dict(rows.groupBy(self._folder(rows, buckets)).count().collect())
+    def _count_by_folder(self, rows: DataFrame, buckets: int) -> Counter[str]:
+        return Counter(dict(rows.groupBy(self._folder(rows, buckets)).count().collect()))
 
     def _load(self, slots: Mapping[str, int]) -> DataFrame:
         if not slots:
@@ -162,18 +165,13 @@ class UpsertTable:
         rows = self.spark.read.load(paths, self.format, self.schema, basePath=self._data)
         return rows.select(*self._columns)
 
-    def _growth(
-        self, touched: Mapping[str, int], stored: DataFrame, slots: Mapping[str, int]
-    ) -> int:
-        """The factor by which the buckets must multiply for their mean size to fit the limit."""
+    def _buckets_for(self, sizes: Mapping[str, int], buckets: int) -> int:
+        """The least multiple of ``buckets`` at which the mean partition is within the limit."""
+        if not (self.bucket_by and sizes):
+            return buckets
         limit = int(self.spark.conf.get(BUCKET_ROWS_SETTING, str(BUCKET_ROWS)))
-        n_updates = sum(touched.values())
-        if not self.bucket_by or max(n_updates, stored.count()) <= limit * len(touched):
-            return 1
-        # The touched buckets may be large for one frequent key, which no number of buckets splits.
-        values = {folder.rpartition("/")[0] for folder in (*slots, *touched)}
-        capacity = limit * len(values) * self._manifest().buckets
-        return math.ceil(max(n_updates, self._load(slots).count()) / capacity)
+        values = {folder.rpartition("/")[0] for folder in sizes}
+        return buckets * math.ceil(sum(sizes.values()) / (limit * len(values) * buckets))
 
     def _divide(self, stored: DataFrame, updates: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The stored rows that the updates may affect, and those that only share their buckets."""
@@ -184,11 +182,13 @@ class UpsertTable:
         marked = lookup_join(stored.select("*", key), updated, ["_key"], "left")
         return marked.where("_updated").select(*self._columns), marked.where("_updated IS NULL")
 
-    def _write(self, merged: DataFrame, unchanged: DataFrame, manifest: _Manifest) -> None:
+    def _write(
+        self, merged: DataFrame, unchanged: DataFrame, buckets: int, slots: Mapping[str, int]
+    ) -> None:
         """Merged rows are gathered into few files. Unchanged ones still lie by partition."""
-        levels = self._levels(merged, manifest.buckets)
-        in_second = [folder for folder, slot in manifest.slots.items() if slot]
-        slot = self._folder(merged, manifest.buckets).isin(in_second).cast("int")
+        levels = self._levels(merged, buckets)
+        in_second = [folder for folder, slot in slots.items() if slot]
+        slot = self._folder(merged, buckets).isin(in_second).cast("int")
 
         def placed(rows: DataFrame) -> DataFrame:
             return rows.select(*self._columns).withColumns({**levels, "slot": slot})
