@@ -1,6 +1,7 @@
 """Joining a large table, in which one key may dominate, to a table with one row per key."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,9 +12,21 @@ BROADCAST_BYTES = 32 * 1024 * 1024
 HOT_KEYS = 10_000
 
 
+class Measured(NamedTuple):
+    """Checkpointed rows and their size as JSON text, which is 0 only if there are none."""
+
+    rows: DataFrame
+    n_bytes: int
+
+
+def measure(df: DataFrame) -> Measured:
+    rows = materialize(df)
+    return Measured(rows, rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0)
+
+
 def lookup_join(
     facts: DataFrame,
-    lookup: DataFrame,
+    lookup: DataFrame | Measured,
     keys: Sequence[str],
     how: str = "inner",
     broadcast_bytes: int = BROADCAST_BYTES,
@@ -28,18 +41,16 @@ def lookup_join(
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
     keys = list(keys)
-    lookup = materialize(lookup)
-    if _size_in_bytes(lookup) <= broadcast_bytes:
+    lookup, n_bytes = lookup if isinstance(lookup, Measured) else measure(lookup)
+    if n_bytes <= broadcast_bytes:
         return facts.join(F.broadcast(lookup), keys, how)
 
-    frequent = facts.groupBy(keys).count().orderBy(F.desc("count")).limit(hot_keys)
-    hot = F.broadcast(materialize(frequent.select(keys)))
+    repeated = facts.groupBy(keys).count().where("count > 1")
+    frequent = materialize(repeated.orderBy(F.desc("count")).limit(hot_keys).select(keys))
+    if frequent.isEmpty():
+        return facts.join(lookup.hint("merge"), keys, how)
+    hot = F.broadcast(frequent)
     hot_lookup = F.broadcast(lookup.join(hot, keys, "left_semi"))
     in_place = facts.join(hot, keys, "left_semi").join(hot_lookup, keys, how)
     shuffled = facts.join(hot, keys, "left_anti").join(lookup.hint("merge"), keys, how)
     return in_place.unionByName(shuffled)
-
-
-def _size_in_bytes(df: DataFrame) -> int:
-    """The table's size as JSON text, which is on the high side of its size in memory."""
-    return df.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
