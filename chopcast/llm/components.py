@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chopcast.llm.arrays import whole_groups
-from chopcast.operators.joins import lookup_join
+from chopcast.operators.joins import lookup_join, measure
 from chopcast.session import materialize
 from chopcast.shipping import ship_package
 
@@ -46,8 +46,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while True:
         by_node = edges.repartition("node").sortWithinPartitions("node")
         forest = materialize(by_node.mapInArrow(_contract, EDGES))
-        shortcuts = materialize(_unsettled(forest))
-        if shortcuts.count() == 0:
+        shortcuts = measure(_unsettled(forest))
+        if shortcuts.n_bytes == 0:
             return forest.distinct().toDF("node", "component")
         skipping = lookup_join(forest, shortcuts, ["parent"], "left")
         edges = skipping.select("node", F.coalesce("grandparent", "parent").alias("parent"))

@@ -22,7 +22,7 @@ from chopcast.llm import arrays, golay
 from chopcast.llm.components import EDGES, connected_components, stars
 from chopcast.llm.documents import NO_ID, identity, spare_name, whole_text
 from chopcast.llm.text import Words, map_slices
-from chopcast.operators.joins import lookup_join
+from chopcast.operators.joins import lookup_join, measure
 from chopcast.session import materialize
 from chopcast.shipping import ship_package
 
@@ -129,8 +129,8 @@ def _split_crowded(keys: DataFrame, bucket_rows: int) -> DataFrame:
     """Refine keys until none has over ``bucket_rows`` rows. Each round fixes more of their bits."""
     settled = []
     while True:
-        crowded = materialize(keys.groupBy("key").count().where(F.col("count") > bucket_rows))
-        if crowded.count() == 0:
+        crowded = measure(keys.groupBy("key").count().where(F.col("count") > bucket_rows))
+        if crowded.n_bytes == 0:
             return reduce(DataFrame.unionByName, settled, keys)
         settled.append(lookup_join(keys, crowded, ["key"], "left_anti"))
         too_wide = lookup_join(keys, crowded, ["key"], "left_semi")
