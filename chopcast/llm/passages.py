@@ -30,7 +30,7 @@ from chopcast.errors import InvalidInputError
 from chopcast.llm import arrays
 from chopcast.llm.documents import identity, spare_name, whole_text, with_fields
 from chopcast.llm.text import SPANS_TYPE, WORD_PATTERN, Words, map_slices, sliced, utf8
-from chopcast.operators.joins import lookup_join
+from chopcast.operators.joins import Measured, lookup_join, measure
 from chopcast.session import materialize
 from chopcast.shipping import ship_package
 
@@ -112,8 +112,8 @@ def _repeated_spans(docs: DataFrame, search: PassageSearch) -> DataFrame:
 
     small = suffixes.where("NOT is_crowded").drop("is_crowded")
     pending, repeats = suffixes.where("is_crowded").drop("is_crowded"), []
-    while (pivots := _pivots(pending, search)).count():
-        joined = materialize(lookup_join(pending, pivots, ["bucket"], "left"))
+    while (pivots := _pivots(pending, search)).n_bytes:
+        joined = materialize(lookup_join(pending, pivots, ["bucket"], "left").hint("rebalance"))
         small = small.unionByName(joined.where(F.isnull("pivot")).drop("pivot"))
         found, pending = _partition(joined.where(F.isnotnull("pivot")), search)
         repeats.append(found)
@@ -138,11 +138,11 @@ def _shared_anchors(texts: DataFrame, search: PassageSearch) -> DataFrame:
     return lookup_join(anchors, shared, ["anchor"]).groupBy("document").agg(wanted)
 
 
-def _pivots(suffixes: DataFrame, search: PassageSearch) -> DataFrame:
+def _pivots(suffixes: DataFrame, search: PassageSearch) -> Measured:
     """The earliest suffix of each crowded bucket."""
     earliest = F.min(F.struct("document", "before", "after")).alias("pivot")
     sized = suffixes.groupBy("bucket").agg(earliest, F.count("*").alias("size"))
-    return materialize(sized.where(F.col("size") > search.bucket_suffixes).drop("size"))
+    return measure(sized.where(F.col("size") > search.bucket_suffixes).drop("size"))
 
 
 def _partition(suffixes: DataFrame, search: PassageSearch) -> tuple[DataFrame, DataFrame]:
@@ -178,23 +178,22 @@ def _partition(suffixes: DataFrame, search: PassageSearch) -> tuple[DataFrame, D
         (F.col("position") + search.anchor_words + ahead + stutter(ahead)).alias("end"),
     )
 
-    to_the_right = {
-        "bucket": F.xxhash64("bucket", F.lit("right"), first("after", ahead + 1)),
-        "before": first("before", reach - ahead - 1),
-    }
-    within = F.least(ahead, reach - back - 1)
-    to_the_left = {
-        "bucket": F.xxhash64("bucket", F.lit("left"), first("before", back + 1)),
-        "after": first("after", within),
-        "stutter": stutter(within),
-    }
-    rest = (
-        matched.where(ahead < size("after"))
-        .withColumns(to_the_right)
-        .unionByName(matched.where(back < size("before")).withColumns(to_the_left))
-        .where(size("before") + size("after") >= reach)
+    def narrowed(side: str, matching: Column, n_before: Column, n_after: Column) -> Column:
+        """The suffix with just the windows that leave the pivot on one side, if there are any."""
+        fields = {
+            "bucket": F.xxhash64("bucket", F.lit(side), first(side, matching + 1)),
+            "stutter": stutter(n_after),
+            "before": first("before", n_before),
+            "after": first("after", n_after),
+        }
+        has_windows = (matching < size(side)) & (n_before + n_after >= reach)
+        return F.when(has_windows, F.struct(*[value.alias(name) for name, value in fields.items()]))
+
+    ways = F.array(
+        narrowed("after", ahead, F.least(size("before"), reach - ahead - 1), size("after")),
+        narrowed("before", back, size("before"), F.least(ahead, reach - back - 1)),
     )
-    return repeats, rest.drop("pivot", "back", "ahead")
+    return repeats, matched.select("document", "position", F.inline(F.array_compact(ways)))
 
 
 def _over_runs(combine: Callable, values: np.ndarray, width: int) -> np.ndarray:
