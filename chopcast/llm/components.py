@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from chopcast.llm.arrays import whole_groups
 from chopcast.operators.joins import lookup_join, measure
-from chopcast.session import materialize
 from chopcast.shipping import ship_package
+from chopcast.sources.tables import stage_table
 
 EDGES = "node bigint, parent bigint"
 
@@ -40,12 +40,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` with its ``component``, the smallest node that it reaches through ``edges``.
 
     The edges should come from ``stars``. The smallest nodes themselves get no row. Every round is
-    checkpointed, so a lost executor costs one round at most.
+    written as a table, so a lost executor costs one round at most. A checkpoint would not do: it
+    keeps the planner's size estimate, whose digits double with the join of each round.
     """
     ship_package(edges.sparkSession)
     while True:
         by_node = edges.repartition("node").sortWithinPartitions("node")
-        forest = materialize(by_node.mapInArrow(_contract, EDGES))
+        forest = stage_table(by_node.mapInArrow(_contract, EDGES))
         shortcuts = measure(_unsettled(forest))
         if shortcuts.n_bytes == 0:
             return forest.distinct().toDF("node", "component")

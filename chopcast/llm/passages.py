@@ -33,6 +33,7 @@ from chopcast.llm.text import SPANS_TYPE, WORD_PATTERN, Words, map_slices, slice
 from chopcast.operators.joins import Measured, lookup_join, measure
 from chopcast.session import materialize
 from chopcast.shipping import ship_package
+from chopcast.sources.tables import stage_table
 
 _HASH_BYTES = 4
 
@@ -113,7 +114,7 @@ def _repeated_spans(docs: DataFrame, search: PassageSearch) -> DataFrame:
     small = suffixes.where("NOT is_crowded").drop("is_crowded")
     pending, repeats = suffixes.where("is_crowded").drop("is_crowded"), []
     while (pivots := _pivots(pending, search)).n_bytes:
-        joined = materialize(lookup_join(pending, pivots, ["bucket"], "left").hint("rebalance"))
+        joined = stage_table(lookup_join(pending, pivots, ["bucket"], "left").hint("rebalance"))
         small = small.unionByName(joined.where(F.isnull("pivot")).drop("pivot"))
         found, pending = _partition(joined.where(F.isnotnull("pivot")), search)
         repeats.append(found)
@@ -139,8 +140,9 @@ def _shared_anchors(texts: DataFrame, search: PassageSearch) -> DataFrame:
 
 
 def _pivots(suffixes: DataFrame, search: PassageSearch) -> Measured:
-    """The earliest suffix of each crowded bucket."""
-    earliest = F.min(F.struct("document", "before", "after")).alias("pivot")
+    """For each crowded bucket, a suffix of its earliest document, by lot if that has several."""
+    lot = F.xxhash64("position").alias("lot")
+    earliest = F.min(F.struct("document", lot, "before", "after")).alias("pivot")
     sized = suffixes.groupBy("bucket").agg(earliest, F.count("*").alias("size"))
     return measure(sized.where(F.col("size") > search.bucket_suffixes).drop("size"))
 

@@ -30,7 +30,7 @@ def texts():
 @pytest.fixture(scope="module")
 def data_dir(spark, texts, tmp_path_factory):
     folder = tmp_path_factory.mktemp("corpus")
-    rows = [(n, text, None, "hot", text and len(text)) for n, text in texts.items()]
+    rows = [(n, text, None, "hot", len(text or "")) for n, text in texts.items()]
     docs = support.with_clashing_columns(small_table(spark, [*rows, rows[0]], DOCUMENTS))
     docs.write.parquet(f"{folder}/documents.parquet")
     labels = [(n, int(n not in JUNK), int(n in TOXIC)) for n in (*CLEAN, *JUNK, *TOXIC)]
