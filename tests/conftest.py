@@ -14,7 +14,7 @@ def pytest_addoption(parser: pytest.Parser) -> None:
     parser.addoption(
         "--full-search",
         action="store_true",
-        help="run the tuning queries with the full numbers of trees, which takes about an hour",
+        help="give the queries of many fits their full numbers of trees; takes about an hour",
     )
 
 
