@@ -105,7 +105,7 @@ def _with_cut(docs: DataFrame, search: PassageSearch, name: str) -> DataFrame:
 
 
 def _repeated_spans(docs: DataFrame, search: PassageSearch) -> DataFrame:
-    """Each ``document`` with repeats, and their possibly overlapping ``spans`` of words."""
+    """Each ``document`` with repeats, and their ``spans`` of words."""
     ship_package(docs.sparkSession)
     texts = docs.select(identity().alias("document"), whole_text().alias("text"))
     wanted = lookup_join(texts, _shared_anchors(texts, search), ["document"])
@@ -121,22 +121,36 @@ def _repeated_spans(docs: DataFrame, search: PassageSearch) -> DataFrame:
 
     in_buckets = small.unionByName(pending).repartition("bucket").sortWithinPartitions("bucket")
     repeats.append(in_buckets.mapInArrow(partial(_compare_buckets, search), _REPEATS))
-    spans = F.collect_set(F.struct("start", "end")).alias("spans")
-    return reduce(DataFrame.unionByName, repeats).groupBy("document").agg(spans)
+    return _merged(reduce(DataFrame.unionByName, repeats))
+
+
+def _merged(repeats: DataFrame) -> DataFrame:
+    """Each document's spans, joined where they touch. Starts and ends can be sorted apart."""
+    spans = F.collect_set(F.struct("start", "end"))
+    edges = [F.sort_array(spans[edge]).alias(edge) for edge in ("start", "end")]
+    starts = F.filter("start", lambda start, n: ~(start <= F.get("end", n - 1)).eqNullSafe(True))
+    ends = F.filter("end", lambda end, n: ~(F.get("start", n + 1) <= end).eqNullSafe(True))
+    merged = F.arrays_zip(starts.alias("start"), ends.alias("end")).alias("spans")
+    return repeats.groupBy("document").agg(*edges).select("document", merged)
 
 
 def _shared_anchors(texts: DataFrame, search: PassageSearch) -> DataFrame:
-    """For each ``document``, which of its anchors another one has too, and if they are crowded."""
+    """For each ``document``, the anchors that another one has too.
+
+    Each is given as twice its place among the document's anchors, plus one if it is crowded.
+    """
     anchors = materialize(texts.mapInArrow(partial(_list_anchors, search), _ANCHORS))
     owner, is_crowded = F.xxhash64("document"), F.count("*") > search.bucket_suffixes
-    shared = (
+    shared = stage_table(
         anchors.groupBy("anchor")
         .agg(is_crowded.alias("is_crowded"), (F.min(owner) < F.max(owner)).alias("is_shared"))
         .where("is_shared")
         .drop("is_shared")
     )
-    wanted = F.collect_set(F.struct("place", "is_crowded")).alias("wanted")
-    return lookup_join(anchors, shared, ["anchor"]).groupBy("document").agg(wanted)
+    wanted = F.collect_set((2 * F.col("place") + F.col("is_crowded").cast("int")).cast("int"))
+    # Both sides are stored and shuffled anew, so adaptive execution splits a frequent anchor.
+    joined = anchors.join(shared.hint("merge"), "anchor")
+    return joined.groupBy("document").agg(wanted.alias("wanted"))
 
 
 def _pivots(suffixes: DataFrame, search: PassageSearch) -> Measured:
@@ -269,8 +283,8 @@ def _list_suffixes(
         words = Words.of(rows["text"])
         anchors = _Anchors.of(words, search)
         owners = rows["wanted"].value_parent_indices().to_numpy()
-        places, is_crowded = rows["wanted"].flatten().flatten()
-        wanted = anchors.bounds[owners] + places.to_numpy()
+        places, is_crowded = np.divmod(rows["wanted"].flatten().to_numpy(), 2)
+        wanted = anchors.bounds[owners] + places
         positions = anchors.positions[wanted]
         n_before = positions - anchors.first[wanted]
         n_after = anchors.last[wanted] + search.reach - positions
@@ -286,7 +300,7 @@ def _list_suffixes(
                 "stutter": anchors.stutter[wanted],
                 "before": arrays.binary_array(before, arrays.bounds_of(n_before)).cast("binary"),
                 "after": arrays.binary_array(after, arrays.bounds_of(n_after)).cast("binary"),
-                "is_crowded": is_crowded,
+                "is_crowded": is_crowded.astype(bool),
             }
         )
 
