@@ -109,17 +109,18 @@ def _repeated_spans(docs: DataFrame, search: PassageSearch) -> DataFrame:
     ship_package(docs.sparkSession)
     texts = docs.select(identity().alias("document"), whole_text().alias("text"))
     wanted = lookup_join(texts, _shared_anchors(texts, search), ["document"])
-    suffixes = materialize(wanted.mapInArrow(partial(_list_suffixes, search), _SUFFIXES))
-
-    small = suffixes.where("NOT is_crowded").drop("is_crowded")
-    pending, repeats = suffixes.where("is_crowded").drop("is_crowded"), []
-    while (pivots := _pivots(pending, search)).n_bytes:
-        joined = stage_table(lookup_join(pending, pivots, ["bucket"], "left").hint("rebalance"))
-        small = small.unionByName(joined.where(F.isnull("pivot")).drop("pivot"))
-        found, pending = _partition(joined.where(F.isnotnull("pivot")), search)
-        repeats.append(found)
-
-    in_buckets = small.unionByName(pending).repartition("bucket").sortWithinPartitions("bucket")
+    pending = materialize(wanted.mapInArrow(partial(_list_suffixes, search), _SUFFIXES))
+
+    small, repeats = [], []
+    while (pivots := _pivots(pending.where("is_crowded"), search)).n_bytes:
+        routed = stage_table(_partition(lookup_join(pending, pivots, ["bucket"], "left"), search))
+        repeats.append(routed.where(F.isnotnull("repeat")).select("document", "repeat.*"))
+        suffixes = routed.select("document", "position", "suffix.*")
+        small.append(suffixes.where("NOT is_crowded"))
+        pending = suffixes.where("is_crowded")
+
+    suffixes = reduce(DataFrame.unionByName, small, pending)
+    in_buckets = suffixes.repartition("bucket").sortWithinPartitions("bucket")
     repeats.append(in_buckets.mapInArrow(partial(_compare_buckets, search), _REPEATS))
     return _merged(reduce(DataFrame.unionByName, repeats))
 
@@ -161,8 +162,8 @@ def _pivots(suffixes: DataFrame, search: PassageSearch) -> Measured:
     return measure(sized.where(F.col("size") > search.bucket_suffixes).drop("size"))
 
 
-def _partition(suffixes: DataFrame, search: PassageSearch) -> tuple[DataFrame, DataFrame]:
-    """Extend each suffix's match with its ``pivot``; return the repeats and the open suffixes.
+def _partition(suffixes: DataFrame, search: PassageSearch) -> DataFrame:
+    """Compare each suffix with its ``pivot``, if any. Rows hold a ``repeat`` or a ``suffix``.
 
     Windows within the match equal the pivot's, and are settled. Any other window passes the end of
     the match on the right or else on the left, and can only equal windows that leave the pivot at
@@ -181,35 +182,40 @@ def _partition(suffixes: DataFrame, search: PassageSearch) -> tuple[DataFrame, D
         def agree(n_words: Column) -> Column:
             return first(side, n_words) == first(f"pivot.{side}", n_words)
 
-        return F.size(F.filter(F.sequence(F.lit(0), size(side)), agree)) - 1
+        agreeing = F.filter(F.sequence(F.lit(0), size(side)), agree)
+        return F.when(F.isnotnull("pivot"), F.size(agreeing) - 1)
 
     def stutter(n_words: Column) -> Column:
         return F.when(n_words == size("after"), F.col("stutter")).otherwise(0)
 
-    matched = suffixes.withColumns({"back": extension("before"), "ahead": extension("after")})
-    is_later = F.col("document") > F.col("pivot.document")
-    repeats = matched.where(is_later & (back + ahead >= reach)).select(
-        "document",
+    def narrowed(side: str, matching: Column, n_before: Column, n_after: Column) -> Column:
+        """The suffix with just the windows that leave the pivot on one side, if there are any."""
+        suffix = F.struct(
+            F.xxhash64("bucket", F.lit(side), first(side, matching + 1)).alias("bucket"),
+            stutter(n_after).alias("stutter"),
+            first("before", n_before).alias("before"),
+            first("after", n_after).alias("after"),
+            F.lit(True).alias("is_crowded"),
+        )
+        return outcome((matching < size(side)) & (n_before + n_after >= reach), suffix=suffix)
+
+    def outcome(holds: Column, suffix: Column | None = None, span: Column | None = None) -> Column:
+        return F.when(holds, F.struct(F.lit(suffix).alias("suffix"), F.lit(span).alias("repeat")))
+
+    unchanged = F.struct("bucket", "stutter", "before", "after", F.lit(False).alias("is_crowded"))
+    match = F.struct(
         (F.col("position") - back).alias("start"),
         (F.col("position") + search.anchor_words + ahead + stutter(ahead)).alias("end"),
     )
-
-    def narrowed(side: str, matching: Column, n_before: Column, n_after: Column) -> Column:
-        """The suffix with just the windows that leave the pivot on one side, if there are any."""
-        fields = {
-            "bucket": F.xxhash64("bucket", F.lit(side), first(side, matching + 1)),
-            "stutter": stutter(n_after),
-            "before": first("before", n_before),
-            "after": first("after", n_after),
-        }
-        has_windows = (matching < size(side)) & (n_before + n_after >= reach)
-        return F.when(has_windows, F.struct(*[value.alias(name) for name, value in fields.items()]))
-
-    ways = F.array(
+    is_later = F.col("document") > F.col("pivot.document")
+    outcomes = F.array(
+        outcome(F.isnull("pivot"), suffix=unchanged),
+        outcome(is_later & (back + ahead >= reach), span=match),
         narrowed("after", ahead, F.least(size("before"), reach - ahead - 1), size("after")),
         narrowed("before", back, size("before"), F.least(ahead, reach - back - 1)),
     )
-    return repeats, matched.select("document", "position", F.inline(F.array_compact(ways)))
+    matched = suffixes.withColumns({"back": extension("before"), "ahead": extension("after")})
+    return matched.select("document", "position", F.inline(F.array_compact(outcomes)))
 
 
 def _over_runs(combine: Callable, values: np.ndarray, width: int) -> np.ndarray:
