@@ -9,21 +9,29 @@ Two separately estimated models would differ by chance on every rare expression,
 would drown the few words that matter. So a class uses its own counts only where they clearly stand
 out. Elsewhere both use the shared counts, the sums over the two classes, to which they also back
 off. Standing out is judged on continuation counts, which copies of a document do not raise.
+
+The models grow with the examples, so they are estimated and kept as tables. Tasks hold a bounded
+head of frequent entries, and the rest reach the texts by joins. Words are told apart by a 64-bit
+hash.
 """
 
-from collections.abc import Iterable, Iterator
+import gc
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from math import log
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chopcast.llm import arrays
-from chopcast.llm.documents import labelled_texts, whole_text, with_fields
+from chopcast.llm.documents import identity, labelled_texts, spare_name, whole_text, with_fields
+from chopcast.llm.split_table import HEAD_ROWS, Head, SplitTable
 from chopcast.llm.text import (
     Kind,
     Words,
@@ -34,95 +42,147 @@ from chopcast.llm.text import (
     sliced,
     utf8,
 )
-from chopcast.session import materialize
+from chopcast.operators.joins import lookup_join
+from chopcast.session import small_table
 from chopcast.shipping import ship_package
+from chopcast.sources.tables import stage_table
 
 THRESHOLD = 0.5
 STEM_CHARACTERS = 5
 
-# Arrays with a column for each class have the ordinary one first.
-ORDINARY, TOXIC = 0, 1
+CLASSES = ("ordinary", "toxic")
 # The token that ends a text and precedes its first word, and that of a word with an unknown stem.
 BOUNDARY, UNKNOWN = 0, 1
-_FIRST_STEM = 2
+_FIRST_TOKEN = 2
 
-_RESULT = "struct<score: double, ordinary_log_likelihood: double, toxic_log_likelihood: double>"
+_CONTINUATIONS = tuple(f"{name}_continuations" for name in CLASSES)
+_HEAD_SUMS = "struct<size: bigint, ordinary: double, toxic: double, wanted: array<bigint>>"
 
 
 @dataclass(frozen=True)
 class ToxicityFit:
     """How the models are estimated. All labelled documents count, unless ``max_labels`` is set.
 
-    Stems, words and bigrams below ``min_count`` or below ``min_share`` of all words are rare, and
-    leave their probability to the next lower order. So the model has at most ``1 / min_share`` of
-    each. One of them stands out if it is ``min_ratio`` times as frequent in toxic texts, with a
-    likelihood-ratio statistic of ``min_surprise``, which chance reaches once in 10,000 times.
+    Stems, words and bigrams below ``min_count`` are rare, and leave their probability to the next
+    lower order. A stem or word stands out if it is ``min_ratio`` times as frequent in toxic texts,
+    with a likelihood-ratio statistic of ``min_surprise``, which chance reaches once in 10,000
+    times.
+
+    At most ``head_rows`` rows of a table are broadcast. That has no bearing on the scores.
     """
 
     max_labels: int | None = None
     discount: float = 0.75
     min_count: int = 3
-    min_share: float = 1e-6
     min_ratio: float = 10.0
     min_surprise: float = 15.1
+    head_rows: int = HEAD_ROWS
 
 
 @dataclass(frozen=True)
 class Vocabulary:
     """The tokens: two special ones, one for the rare words of each stem, and the other words."""
 
-    stems: pa.Array
-    words: pa.Array
-
-    def __len__(self) -> int:
-        return _FIRST_STEM + len(self.stems) + len(self.words)
+    tokens: DataFrame
+    by_hash: SplitTable
 
-    def stem_tokens(self) -> np.ndarray:
-        """For each token, the token of its stem."""
-        return np.append(np.arange(_FIRST_STEM + len(self.stems)), self._by_stem(self.words))
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The tokens of all the texts, with a boundary after each, and their bounds."""
-        words = _words(texts)
-        places = pc.index_in(words.strings, self.words).fill_null(-1).to_numpy()
-        tokens = places.astype(np.int64) + _FIRST_STEM + len(self.stems)
-        tokens[places < 0] = self._by_stem(words.strings.filter(places < 0))
-        return np.insert(tokens, words.bounds[1:], BOUNDARY), arrays.bounds_of(words.counts + 1)
-
-    def _by_stem(self, words: pa.Array) -> np.ndarray:
-        places = pc.index_in(pc.utf8_slice_codeunits(words, 0, STEM_CHARACTERS), self.stems)
-        return pc.add(places, _FIRST_STEM).fill_null(UNKNOWN).to_numpy()
+    @classmethod
+    def of(cls, examples: DataFrame, fit: ToxicityFit) -> Self:
+        spark, total = examples.sparkSession, F.sum("count").alias("count")
+        stem = F.substring("word", 1, STEM_CHARACTERS)
+        counts = examples.select("text").mapInArrow(_count_words, "word string, count bigint")
+        words = stage_table(counts.groupBy("word").agg(total)).withColumn("is_stem", F.lit(False))
+        stems = words.groupBy(stem.alias("word")).agg(total).withColumn("is_stem", F.lit(True))
+        kept = words.unionByName(stems).where(F.col("count") >= fit.min_count)
+
+        # Partitions of equal size take the numbers in turns.
+        n_parts = spark.sparkContext.defaultParallelism
+        number = F.monotonically_increasing_id() % 2**33 * n_parts + F.spark_partition_id()
+        numbered = kept.repartition(n_parts).select(
+            map_slices(_entry_hashes, "bigint", F.col("word"), F.col("is_stem")).alias("key"),
+            (number + _FIRST_TOKEN).cast("int").alias("token"),
+            stem.alias("stem"),
+            "count",
+        )
+        entries = stage_table(numbered)
+        special = small_table(spark, [(BOUNDARY, "$"), (UNKNOWN, "?")], "token int, stem string")
+        tokens = entries.select("token", "stem").unionByName(special)
+        return cls(tokens, SplitTable.of(entries, ["token"], fit.head_rows))
+
+    def with_tail(self, texts: DataFrame) -> DataFrame:
+        """Add as ``tail`` the entries beyond the head that it takes to encode each ``text``."""
+        if self.by_hash.tail is None:
+            return texts.withColumn("tail", F.array().cast("array<struct<key:bigint,token:int>>"))
+        keyed = texts.withColumn("digest", F.xxhash64("text"))
+        wanted = map_slices(partial(_tail_words, self.by_hash.head), "array<bigint>", F.col("text"))
+        found = self.by_hash.join_tail(keyed.select("digest", wanted.alias("wanted")), "digest")
+        tails = found.groupBy("digest").agg(F.collect_set(F.struct("key", "token")).alias("tail"))
+        return lookup_join(keyed, tails, ["digest"], "left").drop("digest")
 
 
 @dataclass(frozen=True)
 class KneserNey:
-    """Both models: ``P(token | previous) = shares[bigram] + backoff[previous] * lower[token]``."""
+    """Both models: ``P(token | previous) = share[bigram] + backoff[previous] * lower[token]``.
+
+    The two tables have these numbers once for each class, as in ``toxic_share``.
+    """
 
-    bigrams: np.ndarray
-    shares: np.ndarray
-    backoff: np.ndarray
-    lower: np.ndarray
+    tokens: DataFrame
+    bigrams: DataFrame
 
     @classmethod
-    def estimate(cls, counted: "_Counts", stems: np.ndarray, fit: ToxicityFit) -> Self:
-        by_word = _sum_by(counted.tokens, counted.contexts, len(stems))
-        by_stem = _sum_by(stems, by_word, stems.max() + 1)
-        word_stands_out, stem_stands_out = _stands_out(by_word, fit), _stands_out(by_stem, fit)
-        of_stem = _smooth(by_stem, np.zeros(len(by_stem), int), stem_stands_out, fit.discount)
-        lower = of_stem[stems] * _smooth(by_word, stems, word_stands_out, fit.discount)
-
-        kept = counted.previous >= 0
-        previous, tokens = counted.previous[kept], counted.tokens[kept]
-        stands_out = (word_stands_out | stem_stands_out[stems])[tokens]
-        counts, totals = counted.counts[kept], counted.occurrences(len(stems))
-        shares, backoff = _discount(counts, previous, totals, stands_out, fit.discount)
-        # The extra last row serves the bigrams that the model does not hold.
-        return cls(previous << 32 | tokens, np.vstack([shares, [0, 0]]), backoff, lower)
-
-    def probabilities(self, previous: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-        rows = pc.index_in(previous << 32 | tokens, pa.array(self.bigrams)).fill_null(-1).to_numpy()
-        backed_off = self.backoff.take(previous, axis=0) * self.lower.take(tokens, axis=0)
-        return self.shares.take(rows, axis=0) + backed_off
+    def estimate(cls, counted: "_Counts", fit: ToxicityFit) -> Self:
+        lower = _lower_order(counted, fit)
+        standing_out = lower.where("own").select("token", "own")
+        bigrams = lookup_join(counted.bigrams, standing_out, ["token"], "left")
+        own = F.col("own").isNotNull()
+        bigrams = bigrams.select(
+            F.col("previous").alias("context"), "token", *CLASSES, own.alias("own")
+        )
+
+        # A token's totals also cover the rare bigrams that begin with it.
+        sums = _context_sums(bigrams, fit.discount).drop("ordinary_total", "toxic_total")
+        contexts = lower.drop("own").withColumnRenamed("token", "context")
+        contexts = stage_table(contexts.join(sums, "context", "left").fillna(0))
+        backoffs = [_backoff(name).alias(f"{name}_backoff") for name in CLASSES]
+        return cls(
+            contexts.select(
+                F.col("context").alias("token"),
+                _both("_total").alias("count"),
+                *[f"{name}_lower" for name in CLASSES],
+                *backoffs,
+            ),
+            bigrams.join(contexts, "context").select(
+                F.col("context").alias("previous"),
+                "token",
+                _both().alias("count"),
+                *[_share(name, fit.discount).alias(f"{name}_share") for name in CLASSES],
+                *backoffs,
+            ),
+        )
+
+    def weights(self) -> DataFrame:
+        """What each token and each bigram adds to a text's log-likelihoods, by ``key``.
+
+        Every token of a text also precedes one, so it adds the logarithm of ``backoff * lower``.
+        A bigram adds what it gains over backing off. A token's key is its bitwise complement.
+        """
+
+        def backed_off(name: str) -> Column:
+            return F.col(f"{name}_backoff") * F.col(f"{name}_lower")
+
+        of_tokens = self.tokens.select(
+            F.bitwise_not("token").cast("bigint").alias("key"),
+            "count",
+            *[F.log(backed_off(name)).alias(name) for name in CLASSES],
+        )
+        lower = self.tokens.select("token", *[f"{name}_lower" for name in CLASSES])
+        of_bigrams = self.bigrams.join(lower, "token").select(
+            _bigram_key().alias("key"),
+            "count",
+            *[F.log1p(F.col(f"{name}_share") / backed_off(name)).alias(name) for name in CLASSES],
+        )
+        return of_tokens.unionByName(of_bigrams)
 
 
 @dataclass(frozen=True)
@@ -131,6 +191,7 @@ class ToxicityModel:
 
     vocabulary: Vocabulary
     models: KneserNey
+    weights: SplitTable
     prior: float
     mean_tokens: float
 
@@ -138,30 +199,46 @@ class ToxicityModel:
         """Add both log-likelihoods per token, a ``score``, and 0 or 1 as ``predicted``.
 
         The score is the probability that a text of the mean length is toxic, if it has this
-        text's evidence per token. A text without a word, also a null one, scores 0. Nothing is
-        shuffled.
+        text's evidence per token. A text without a word, also a null one, scores 0. ``docs`` is
+        read more than once.
         """
-        scored = with_fields(docs, self._rating())
+        key, rating = spare_name(), spare_name()
+        ratings = self._ratings(docs).toDF(key, rating)
+        rated = lookup_join(docs.withColumn(key, identity()), ratings, [key], "left")
+        scored = with_fields(rated, F.col(rating)).drop(key, rating)
         return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
     def drop_toxic(self, docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         """The rows that score below ``threshold``, with their own columns only."""
-        return docs.where(self._rating()["score"] < threshold)
-
-    def _rating(self) -> Column:
-        return map_slices(self._rate, _RESULT, whole_text())
-
-    def _rate(self, texts: pa.Array) -> pa.Array:
-        tokens, bounds = self.vocabulary.encode(texts)
-        sizes = np.diff(bounds)
-        logs = np.log(self.models.probabilities(np.roll(tokens, 1), tokens))
-        ordinary, toxic = np.add.reduceat(logs, bounds[:-1]).T / sizes
+        key = spare_name()
+        toxic = self._ratings(docs).where(F.col("rating.score") >= threshold)
+        toxic = toxic.select(F.col("document").alias(key))
+        return lookup_join(docs.withColumn(key, identity()), toxic, [key], "left_anti").drop(key)
+
+    def _ratings(self, docs: DataFrame) -> DataFrame:
+        """The ``rating`` of each distinct ``document``."""
+        ordinary, toxic = (F.col(name) / F.col("size") for name in CLASSES)
         log_odds = self.prior + self.mean_tokens * (toxic - ordinary)
-        return arrays.struct_array(
-            score=np.where(sizes > 1, np.exp(-np.logaddexp(0, -log_odds)), 0.0),
-            ordinary_log_likelihood=ordinary,
-            toxic_log_likelihood=toxic,
+        rating = F.struct(
+            F.when(F.col("size") > 1, 1 / (1 + F.exp(-log_odds))).otherwise(0.0).alias("score"),
+            ordinary.alias("ordinary_log_likelihood"),
+            toxic.alias("toxic_log_likelihood"),
         )
+        distinct = self._log_likelihoods(docs).dropDuplicates(["document"])
+        return distinct.select("document", rating.alias("rating"))
+
+    def _log_likelihoods(self, docs: DataFrame) -> DataFrame:
+        texts = docs.select(identity().alias("document"), whole_text().alias("text"))
+        kernel = partial(_sum_head, self.vocabulary.by_hash.head, self.weights.head)
+        sums = map_slices(kernel, _HEAD_SUMS, F.col("text"), F.col("tail"))
+        summed = with_fields(self.vocabulary.with_tail(texts), sums).drop("text", "tail")
+        if self.weights.tail is None:
+            return summed.drop("wanted")
+        summed = stage_table(summed.withColumn("row", F.monotonically_increasing_id()))
+        found = self.weights.join_tail(summed, "row")
+        rest = found.groupBy("row").agg(*[F.sum(name).alias(f"{name}_rest") for name in CLASSES])
+        wholes = [(F.col(name) + F.zeroifnull(f"{name}_rest")).alias(name) for name in CLASSES]
+        return summed.join(rest, "row", "left").select("document", "size", *wholes)
 
 
 def fit_toxicity(
@@ -175,18 +252,28 @@ def fit_toxicity(
     """
     ship_package(docs.sparkSession)
     examples = labelled_texts(docs, labels, column, fit.max_labels)
-    vocabulary, least = _fit_vocabulary(examples, fit)
-    counted = _Counts.of(examples, vocabulary, least)
-    occurrences = counted.occurrences(len(vocabulary))
-    n_texts = occurrences[BOUNDARY]
+    vocabulary = Vocabulary.of(examples, fit)
+    examples = vocabulary.with_tail(examples)
+    counted = _Counts.of(examples, vocabulary, fit.min_count)
+    models = KneserNey.estimate(counted, fit)
+    weights = stage_table(models.weights())
+    _release_shuffles(docs.sparkSession)
+    n_ordinary, n_toxic = counted.n_texts
     return ToxicityModel(
         vocabulary,
-        KneserNey.estimate(counted, vocabulary.stem_tokens(), fit),
-        prior=np.log((n_texts[TOXIC] + 0.5) / (n_texts[ORDINARY] + 1)),
-        mean_tokens=occurrences.sum() / max(n_texts.sum(), 1),
+        models,
+        SplitTable.of(weights, CLASSES, fit.head_rows),
+        prior=log((n_toxic + 0.5) / (n_ordinary + 1)),
+        mean_tokens=counted.n_tokens / max(n_ordinary + n_toxic, 1),
     )
 
 
+def _release_shuffles(spark: SparkSession) -> None:
+    """Spark keeps the files of a finished shuffle until its plan is collected as garbage."""
+    gc.collect()
+    spark._jvm.System.gc()
+
+
 def _words(texts: pa.Array) -> Words:
     """The runs of letters and digits, in lower case."""
     lowered = pc.utf8_lower(texts)
@@ -200,110 +287,212 @@ def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"word": words.cast(pa.string()), "count": counts})
 
 
-def _fit_vocabulary(examples: DataFrame, fit: ToxicityFit) -> tuple[Vocabulary, float]:
-    """The stems and words that are not rare, and the least count that this takes."""
-    total = F.sum("count").alias("count")
-    partial_counts = examples.select("text").mapInArrow(_count_words, "word string, count bigint")
-    words = materialize(partial_counts.groupBy("word").agg(total))
-    stems = words.groupBy(F.substring("word", 1, STEM_CHARACTERS).alias("word")).agg(total)
-    least = max(fit.min_count, fit.min_share * (words.agg(total).first()[0] or 0))
+def _hash(words: pa.Array) -> np.ndarray:
+    data, bounds = utf8(words)
+    places = arrays.ranges(np.ones(len(words), np.int64), np.diff(bounds))
+    mixed = arrays.scramble(arrays.scramble((places << 8 | data).view(np.uint64)))
+    return arrays.reduce_rows(np.add, mixed, bounds).view(np.int64)
+
+
+def _hashes(words: pa.Array) -> np.ndarray:
+    """A row for each word: its hash, and that of its stem, which differs even for a short word."""
+    stems = pc.utf8_slice_codeunits(words, 0, STEM_CHARACTERS)
+    return np.column_stack([_hash(words), ~_hash(stems)])
+
+
+def _entry_hashes(words: pa.Array, is_stem: pa.Array) -> pa.Array:
+    of_word, of_stem = _hashes(words).T
+    return pa.array(np.where(is_stem.to_numpy(zero_copy_only=False), of_stem, of_word))
+
+
+def _tail_words(vocabulary: Broadcast, texts: pa.Array) -> pa.Array:
+    """For each text, the hashes of its words and stems that may be in the vocabulary's tail."""
+    words = _words(texts)
+    distinct = words.strings.dictionary_encode()
+    hashes = _hashes(distinct.dictionary).ravel()
+    in_tail = vocabulary.value.find(hashes)[1].reshape(-1, 2)
+    indices = distinct.indices.to_numpy()
+    places, kinds = np.nonzero(in_tail[indices])
+    wanted = np.unique(words.owners[places] << 32 | 2 * indices[places] + kinds)
+    bounds = np.searchsorted(wanted >> 32, np.arange(len(texts) + 1))
+    return arrays.list_array(hashes[wanted & 0xFFFFFFFF], bounds)
+
+
+def _encode(head: Head, texts: pa.Array, tails: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The tokens of all the texts, with a boundary after each, and their bounds."""
+    words, tail = _words(texts), tails.flatten()
+    distinct = words.strings.dictionary_encode()
+    hashes = _hashes(distinct.dictionary).ravel()
+    from_tail = tail.field("token").take(pc.index_in(hashes, tail.field("key"))).fill_null(0)
+    found = head.values[head.find(hashes)[0], 0] + from_tail.to_numpy()
+    of_word, of_stem = found.reshape(-1, 2).T
+    tokens = np.select([of_word > 0, of_stem > 0], [of_word, of_stem], UNKNOWN).astype(np.int64)
+    tokens = tokens[distinct.indices.to_numpy()]
+    return np.insert(tokens, words.bounds[1:], BOUNDARY), arrays.bounds_of(words.counts + 1)
+
+
+def _bigram_keys(tokens: np.ndarray) -> np.ndarray:
+    return np.roll(tokens, 1) << 32 | tokens
 
-    def frequent(counts: DataFrame) -> pa.Array:
-        found = counts.where(F.col("count") >= least).select("word").toArrow()["word"]
-        return found.combine_chunks().cast(pa.large_string()).sort()
 
-    return Vocabulary(frequent(stems), frequent(words)), least
+def _bigram_key() -> Column:
+    return F.shiftleft(F.col("previous").cast("bigint"), 32) + F.col("token")
+
+
+def _sum_head(
+    vocabulary: Broadcast, weights: Broadcast, texts: pa.Array, tails: pa.Array
+) -> pa.Array:
+    """Each text's sums of the weights in the head, and the keys that are ``wanted`` beyond it."""
+    tokens, bounds = _encode(vocabulary.value, texts, tails)
+    keys = np.column_stack([~tokens, _bigram_keys(tokens)]).ravel()
+    rows, in_tail = weights.value.find(keys)
+    ordinary, toxic = np.add.reduceat(weights.value.values.take(rows, axis=0), 2 * bounds[:-1]).T
+    places = np.flatnonzero(in_tail)
+    wanted = arrays.list_array(keys[places], np.searchsorted(places, 2 * bounds))
+    return arrays.struct_array(size=np.diff(bounds), ordinary=ordinary, toxic=toxic, wanted=wanted)
 
 
 def _count_bigrams(
-    vocabulary: Vocabulary, batches: Iterable[pa.RecordBatch]
+    vocabulary: Broadcast, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for rows in sliced(batches):
-        tokens, bounds = vocabulary.encode(rows["text"])
-        labels = rows["label"].to_numpy().repeat(np.diff(bounds))
-        bigrams = np.roll(tokens, 1) * len(vocabulary) + tokens
+        tokens, bounds = _encode(vocabulary.value, rows["text"], rows["tail"])
+        labels = rows["label"].to_numpy().repeat(np.diff(bounds)).astype(np.uint64)
+        bigrams = _bigram_keys(tokens).view(np.uint64)
         keys, counts = np.unique(bigrams << 1 | labels, return_counts=True)
-        toxic = counts * (keys & 1)
-        yield pa.record_batch({"bigram": keys >> 1, "ordinary": counts - toxic, "toxic": toxic})
+        bigrams, toxic = (keys >> 1).view(np.int64), counts * (keys & 1).view(np.int64)
+        yield pa.record_batch({"bigram": bigrams, "ordinary": counts - toxic, "toxic": toxic})
 
 
 @dataclass(frozen=True)
 class _Counts:
-    """Bigram ``counts`` by class, and how many different bigrams each row holds as ``contexts``.
+    """Counts by class of the ``bigrams`` that are not rare and of all ``tokens``, and their sums.
 
-    All the rare bigrams that end in a token share one row, whose ``previous`` is -1.
+    Tokens also have their stem and their continuation counts, to which the rare bigrams add too.
     """
 
-    previous: np.ndarray
-    tokens: np.ndarray
-    counts: np.ndarray
-    contexts: np.ndarray
+    bigrams: DataFrame
+    tokens: DataFrame
+    n_texts: Sequence[int]
+    n_continuations: Sequence[int]
+    n_tokens: int
 
     @classmethod
-    def of(cls, examples: DataFrame, vocabulary: Vocabulary, least: float) -> Self:
-        classes, size = ("ordinary", "toxic"), len(vocabulary)
-        sums = [F.sum(name).alias(name) for name in classes]
-        is_frequent = F.col("ordinary") + F.col("toxic") >= least
-        previous = F.when(is_frequent, F.expr(f"bigram div {size}")).otherwise(-1)
+    def of(cls, examples: DataFrame, vocabulary: Vocabulary, min_count: int) -> Self:
+        # All the rare bigrams that end in a token share one row, without a previous token.
+        previous = F.when(_both() >= min_count, F.shiftright("bigram", 32)).cast("int")
+        token = (F.col("bigram") % 2**32).cast("int")
+        seen = [F.count_if(F.col(name) > 0).alias(f"{name}_continuations") for name in CLASSES]
         schema = "bigram bigint, ordinary bigint, toxic bigint"
-        table = (
-            examples.mapInArrow(partial(_count_bigrams, vocabulary), schema)
+        table = stage_table(
+            examples.mapInArrow(partial(_count_bigrams, vocabulary.by_hash.head), schema)
             .groupBy("bigram")
-            .agg(*sums)
-            .groupBy(previous.alias("previous"), (F.col("bigram") % size).alias("token"))
-            .agg(*sums, *[F.count_if(F.col(name) > 0) for name in classes])
-            .toArrow()
-            .sort_by([("previous", "ascending"), ("token", "ascending")])
+            .agg(*_sums(CLASSES))
+            .groupBy(previous.alias("previous"), token.alias("token"))
+            .agg(*_sums(CLASSES), *seen)
+        )
+        by_token = table.groupBy("token").agg(*_sums(CLASSES + _CONTINUATIONS))
+        tokens = stage_table(vocabulary.tokens.join(by_token, "token", "left").fillna(0))
+        ends = [F.sum(F.when(F.col("token") == BOUNDARY, F.col(name))) for name in CLASSES]
+        sums = tokens.agg(*ends, *_sums(_CONTINUATIONS), F.sum(_both())).first()
+        bigrams = table.where("previous IS NOT NULL").select("previous", "token", *CLASSES)
+        return cls(bigrams, tokens, sums[:2], sums[2:4], sums[4])
+
+
+def _sums(names: Sequence[str]) -> list[Column]:
+    return [F.sum(name).alias(name) for name in names]
+
+
+def _both(suffix: str = "") -> Column:
+    return F.col(f"ordinary{suffix}") + F.col(f"toxic{suffix}")
+
+
+def _at_least_one(count: Column | str) -> Column:
+    return F.greatest(count, F.lit(1.0))
+
+
+def _stands_out(totals: Sequence[Column | int], min_ratio: float, min_surprise: float) -> Column:
+    """Whether a row is more frequent in the toxic class, by Dunning's likelihood-ratio test."""
+    totals = [F.lit(total) for total in totals]
+    counts, sizes = [F.col(name) for name in CLASSES], [_at_least_one(total) for total in totals]
+    rate = _at_least_one(_both()) / (sizes[0] + sizes[1])
+    surprise = 2 * sum(n * F.log(_at_least_one(n) / (rate * of)) for n, of in zip(counts, sizes))
+    ordinary, toxic = (n / of for n, of in zip(counts, sizes))
+    return (F.least(*totals) > 0) & (surprise >= min_surprise) & (toxic >= min_ratio * ordinary)
+
+
+def _lower_order(counted: _Counts, fit: ToxicityFit) -> DataFrame:
+    """Each token's ``lower`` and ``total`` by class, and ``own`` if it or its stem stands out."""
+    own = _stands_out(counted.n_continuations, fit.min_ratio, fit.min_surprise)
+    words = counted.tokens.select(
+        "token",
+        F.col("stem").alias("context"),
+        *[F.col(name).alias(f"{name}_occurrences") for name in CLASSES],
+        *[F.col(f"{name}_continuations").alias(name) for name in CLASSES],
+    ).withColumn("own", own)
+    by_stem = stage_table(_context_sums(words, fit.discount))
+    stems = by_stem.select(
+        F.col("context").alias("stem"),
+        F.lit(0).alias("context"),
+        *[F.col(f"{name}_total").alias(name) for name in CLASSES],
+    ).withColumn("own", own)
+    overall = F.broadcast(_context_sums(stems, fit.discount).drop("context"))
+    of_stem = stems.crossJoin(overall).select(
+        F.col("stem").alias("context"),
+        F.col("own").alias("own_stem"),
+        *[_smooth(name, fit.discount).alias(f"{name}_stem") for name in CLASSES],
+    )
+    lower = {name: F.col(f"{name}_stem") * _smooth(name, fit.discount) for name in CLASSES}
+    return stage_table(
+        words.join(by_stem.join(of_stem, "context"), "context").select(
+            "token",
+            (F.col("own") | F.col("own_stem")).alias("own"),
+            *[F.col(f"{name}_occurrences").alias(f"{name}_total") for name in CLASSES],
+            *[lower[name].alias(f"{name}_lower") for name in CLASSES],
         )
-        columns = np.column_stack([column.to_numpy() for column in table.columns])
-        return cls(columns[:, 0], columns[:, 1], columns[:, 2:4], columns[:, 4:6])
+    )
+
 
-    def occurrences(self, n_tokens: int) -> np.ndarray:
-        """How often each token occurs by class, which is also how often it precedes another."""
-        return _sum_by(self.tokens, self.counts, n_tokens)
+def _discounted(count: Column, discount: float) -> Column:
+    return F.greatest(count - discount, F.lit(0.0))
 
 
-def _sum_by(groups: np.ndarray, values: np.ndarray, n_groups: int) -> np.ndarray:
-    return np.column_stack([np.bincount(groups, column, n_groups) for column in values.T])
+def _context_sums(rows: DataFrame, discount: float) -> DataFrame:
+    """Each ``context`` with the sums of its counts, and of what is ``kept`` after the discount."""
+    own, pooled = F.col("own").cast("int"), _discounted(_both(), discount)
+    terms = {"size": F.lit(1), "all_kept": pooled, "shared_kept": (1 - own) * pooled}
+    for name in CLASSES:
+        terms[f"{name}_total"] = F.col(name)
+        terms[f"{name}_own"] = own * F.col(name)
+        terms[f"{name}_kept"] = own * _discounted(F.col(name), discount)
+    return rows.groupBy("context").agg(*[F.sum(term).alias(name) for name, term in terms.items()])
 
 
-def _stands_out(counts: np.ndarray, fit: ToxicityFit) -> np.ndarray:
-    """Which rows are far more frequent in the toxic class, by Dunning's likelihood-ratio test."""
-    totals = counts.sum(axis=0)
-    if not totals.all():
-        return np.zeros(len(counts), bool)
-    expected = np.maximum(counts.sum(axis=1, keepdims=True), 1) * totals / totals.sum()
-    surprise = 2 * (counts * np.log(np.maximum(counts, 1) / expected)).sum(axis=1)
-    rates = counts / totals
-    return (surprise >= fit.min_surprise) & (rates[:, TOXIC] >= fit.min_ratio * rates[:, ORDINARY])
+def _per_shared_count(name: str) -> Column:
+    remaining = 1 - F.col(f"{name}_own") / _at_least_one(f"{name}_total")
+    return remaining / _at_least_one(_both("_total") - _both("_own"))
 
 
-def _discount(
-    counts: np.ndarray, context: np.ndarray, totals: np.ndarray, own: np.ndarray, discount: float
-) -> tuple[np.ndarray, np.ndarray]:
-    """Each row's discounted share of its context by class, and what each context has left over.
+def _share(name: str, discount: float) -> Column:
+    """A row's discounted share of its context in one class.
 
     The rows marked ``own`` use the counts of the class. The others divide the class's remaining
     probability by the shared counts.
     """
-    in_own = _sum_by(context[own], counts[own], len(totals))
-    remaining = 1 - in_own / np.maximum(totals, 1)
-    per_shared_count = remaining / np.maximum((totals - in_own).sum(axis=1, keepdims=True), 1)
-    shares = np.where(
-        own[:, None],
-        (counts - discount).clip(min=0) / np.maximum(totals, 1)[context],
-        (counts.sum(axis=1, keepdims=True) - discount).clip(min=0) * per_shared_count[context],
-    )
-    return shares, 1 - _sum_by(context, shares, len(totals))
-
-
-def _smooth(
-    counts: np.ndarray, context: np.ndarray, own: np.ndarray, discount: float
-) -> np.ndarray:
-    """Each row's probability in its context: by class, backing off to shared, then uniform."""
-    totals = _sum_by(context, counts, context.max() + 1)
-    probabilities = 1 / np.bincount(context)[context, None]
-    for rows in (np.zeros_like(own), own):
-        shares, backoff = _discount(counts, context, totals, rows, discount)
-        probabilities = shares + backoff[context] * probabilities
-    return probabilities
+    of_class = _discounted(F.col(name), discount) / _at_least_one(f"{name}_total")
+    shared = _discounted(_both(), discount) * _per_shared_count(name)
+    return F.when(F.col("own"), of_class).otherwise(shared)
+
+
+def _backoff(name: str) -> Column:
+    """What the shares of a context leave over in one class."""
+    of_class = F.col(f"{name}_kept") / _at_least_one(f"{name}_total")
+    return 1 - of_class - F.col("shared_kept") * _per_shared_count(name)
+
+
+def _smooth(name: str, discount: float) -> Column:
+    """A row's probability in its context: by class, backing off to shared, then uniform."""
+    total = _at_least_one(_both("_total"))
+    uniform = (1 - F.col("all_kept") / total) / F.col("size")
+    shared = _discounted(_both(), discount) / total + uniform
+    return _share(name, discount) + _backoff(name) * shared
