@@ -8,7 +8,9 @@ unseen form of a known insult still counts.
 Two separately estimated models would differ by chance on every rare expression, and that noise
 would drown the few words that matter. So a class uses its own counts only where they clearly stand
 out. Elsewhere both use the shared counts, the sums over the two classes, to which they also back
-off. Standing out is judged on continuation counts, which copies of a document do not raise.
+off. Standing out is judged on counts that copies of a document do not raise: a word's continuation
+count, and the number of a bigram's settings, the different pairs of words around it. A bigram uses
+its class's counts if it stands out itself, or if its last word or that word's stem does.
 
 The models grow with the examples, so they are estimated and kept as tables. Tasks hold a bounded
 head of frequent entries, and the rest reach the texts by joins. Words are told apart by a 64-bit
@@ -66,7 +68,7 @@ class ToxicityFit:
     Stems, words and bigrams below ``min_count`` are rare, and leave their probability to the next
     lower order. A stem or word stands out if it is ``min_ratio`` times as frequent in toxic texts,
     with a likelihood-ratio statistic of ``min_surprise``, which chance reaches once in 10,000
-    times.
+    times. A bigram needs only that statistic, at any ratio.
 
     At most ``head_rows`` rows of a table are broadcast. That has no bearing on the scores.
     """
@@ -131,11 +133,13 @@ class KneserNey:
     bigrams: DataFrame
 
     @classmethod
-    def estimate(cls, counted: "_Counts", fit: ToxicityFit) -> Self:
+    def estimate(cls, counted: "_Counts", phrases: DataFrame, fit: ToxicityFit) -> Self:
         lower = _lower_order(counted, fit)
         standing_out = lower.where("own").select("token", "own")
         bigrams = lookup_join(counted.bigrams, standing_out, ["token"], "left")
-        own = F.col("own").isNotNull()
+        phrases = phrases.withColumn("phrase", F.lit(True))
+        bigrams = lookup_join(bigrams.withColumn("key", _bigram_key()), phrases, ["key"], "left")
+        own = F.coalesce("own", "phrase", F.lit(False))
         bigrams = bigrams.select(
             F.col("previous").alias("context"), "token", *CLASSES, own.alias("own")
         )
@@ -255,7 +259,7 @@ def fit_toxicity(
     vocabulary = Vocabulary.of(examples, fit)
     examples = vocabulary.with_tail(examples)
     counted = _Counts.of(examples, vocabulary, fit.min_count)
-    models = KneserNey.estimate(counted, fit)
+    models = KneserNey.estimate(counted, _toxic_phrases(examples, vocabulary, counted, fit), fit)
     weights = stage_table(models.weights())
     _release_shuffles(docs.sparkSession)
     n_ordinary, n_toxic = counted.n_texts
@@ -421,6 +425,49 @@ def _stands_out(totals: Sequence[Column | int], min_ratio: float, min_surprise:
     return (F.least(*totals) > 0) & (surprise >= min_surprise) & (toxic >= min_ratio * ordinary)
 
 
+def _list_settings(
+    vocabulary: Broadcast, candidates: Broadcast, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for rows in sliced(batches):
+        tokens, bounds = _encode(vocabulary.value, rows["text"], rows["tail"])
+        labels, keys = rows["label"].to_numpy().repeat(np.diff(bounds)), _bigram_keys(tokens)
+        before = np.where(np.roll(tokens, 1) == BOUNDARY, BOUNDARY, np.roll(tokens, 2))
+        after = np.where(tokens == BOUNDARY, BOUNDARY, np.roll(tokens, -1))
+        places, in_tail = candidates.value.find(keys)
+        listed = pa.record_batch({"key": keys, "setting": before << 32 | after, "label": labels})
+        yield listed.filter((places >= 0) | in_tail)
+
+
+def _toxic_phrases(
+    examples: DataFrame, vocabulary: Vocabulary, counted: _Counts, fit: ToxicityFit
+) -> DataFrame:
+    """The ``key`` of each bigram that stands out itself.
+
+    In toxic texts its last word follows its first significantly more often, and it has
+    significantly more settings, so that the wording of one much copied text does not pass.
+    """
+    totals = [F.col(name).alias(f"{name}_total") for name in CLASSES]
+    first_words = counted.tokens.select(F.col("token").alias("previous"), *totals)
+    likelier = _stands_out([F.col(f"{name}_total") for name in CLASSES], 1, fit.min_surprise)
+    candidates = stage_table(
+        counted.bigrams.where("toxic > 0")
+        .join(first_words, "previous")
+        .where(likelier)
+        .select(_bigram_key().alias("key"), _both().alias("count"))
+    )
+    head = SplitTable.of(candidates, ["count"], fit.head_rows).head
+    kernel = partial(_list_settings, vocabulary.by_hash.head, head)
+    return (
+        examples.mapInArrow(kernel, "key bigint, setting bigint, label int")
+        .distinct()
+        .groupBy("key")
+        .agg(*[F.count_if(F.col("label") == n).alias(name) for n, name in enumerate(CLASSES)])
+        .where(_stands_out(counted.n_continuations, 1, fit.min_surprise))
+        .join(candidates, "key", "left_semi")
+        .select("key")
+    )
+
+
 def _lower_order(counted: _Counts, fit: ToxicityFit) -> DataFrame:
     """Each token's ``lower`` and ``total`` by class, and ``own`` if it or its stem stands out."""
     own = _stands_out(counted.n_continuations, fit.min_ratio, fit.min_surprise)
