@@ -3,17 +3,29 @@
 A load that only adds newer days leaves every earlier feature as it was. So the indicators run once
 for each unbroken stretch of such loads, and start over only where a load revises the past. The work
 per coin is its number of revising loads times its bars, both of which the calendar bounds.
+
+The repeated histories arise and end within the tasks that hold their coins. Only bar versions and
+a narrow row for each load are shuffled.
 """
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from chopcast.functions.times import DAY_MS, utc_date
+from chopcast.functions.windows import Series
 from chopcast.operators import labels
 from chopcast.operators.bars import resample
-from chopcast.operators.features import conform_features, with_indicators
+from chopcast.operators.exponential import with_macd_and_ewm_volatility
+from chopcast.operators.features import LOOKBACK_BARS, conform_features, with_rolling_indicators
 from chopcast.schemas import FEATURES, LABEL, PRICES
-from chopcast.session import materialize
+from chopcast.sources.tables import stage_table
+
+_HISTORIES = Series(("coin", "as_of"))
+
+# A task sorts about this many bars of repeated histories, which it can do in memory.
+_TASK_BARS = 1_000_000
 
 
 def point_in_time_features(candles: DataFrame) -> DataFrame:
@@ -24,26 +36,56 @@ def point_in_time_features(candles: DataFrame) -> DataFrame:
     placed = candles.dropna(subset=["coin", "timestamp_ms", "load_date"])
     days = placed.withColumn("date", utc_date("timestamp_ms"))
     parts = resample(days, ["coin", "date", "load_date"], F.pmod("timestamp_ms", DAY_MS))
-    versions = materialize(_bar_versions(parts))
-    loads = materialize(_loads(versions))
-
-    history = F.struct("coin", "as_of").alias("coin")
-    known = (
-        loads.where("load_date = as_of")
-        .select("coin", "as_of")
-        .join(versions, "coin")
+    versions = stage_table(_bar_versions(parts.repartition("coin")))
+    final = labels.label_days(labels.with_next_volatility(versions.where("replaced_on IS NULL")))
+    targets = final.where("next_volatility IS NOT NULL").select("coin", "date", LABEL)
+    loads = stage_table(_loads(versions).join(targets, ["coin", "date"], "left"))
+
+    n_bars = loads.where("load_date = as_of").agg(F.sum("n_versions")).first()[0] or 0
+    cores = candles.sparkSession.sparkContext.defaultParallelism
+    tasks = max(math.ceil(n_bars / _TASK_BARS), cores)
+
+    # The exponential indicators go first, as rows that have been through Python need a shuffle.
+    closes = _histories(loads.drop("n_versions"), versions, tasks).drop("open", "high", "low")
+    smoothed = with_macd_and_ewm_volatility(closes, series=_HISTORIES)
+    bars = _histories(smoothed.where("load_date IS NOT NULL").drop("close"), versions, tasks)
+    newest = with_rolling_indicators(_within_reach(bars), _HISTORIES).where("load_date IS NOT NULL")
+    return conform_features(newest.select("coin", "load_date", "date", *FEATURES, LABEL))
+
+
+def _histories(loads: DataFrame, versions: DataFrame, tasks: int) -> DataFrame:
+    """The bars known at the end of each stretch. A load's newest bar also has that load's columns.
+
+    No two loads of a stretch have the same newest bar, since all but the first add newer days.
+    """
+    carried = [name for name in loads.columns if name not in ("coin", "as_of", "date")]
+    by_date = F.map_from_entries(F.collect_list(F.struct("date", F.struct(*carried))))
+    stretches = (
+        loads.repartition(tasks, "coin")
+        .groupBy("coin", "as_of")
+        .agg(F.min("date").alias("first_date"), by_date.alias("by_date"))
+    )
+    load = F.when(F.col("date") >= F.col("first_date"), F.try_element_at("by_date", "date"))
+    return (
+        stretches.join(versions.repartition(tasks, "coin").hint("merge"), "coin")
         .where("load_date <= as_of AND (replaced_on IS NULL OR as_of < replaced_on)")
-        .select(history, "date", *PRICES)
+        .withColumn("load", load)
+        .select("coin", "as_of", "date", *PRICES, "load.*")
     )
-    wanted = loads.select(history, "date", "load_date")
-    newest = with_indicators(known).join(wanted, ["coin", "date"])
 
-    final = labels.label_days(labels.with_next_volatility(versions.where("replaced_on IS NULL")))
-    targets = final.where("next_volatility IS NOT NULL").select("coin", "date", LABEL)
+
+def _within_reach(bars: DataFrame) -> DataFrame:
+    """The bars that the windows of a history's loads cover, and the last known close before."""
+    whole = _HISTORIES.window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    place = F.col("_place")
+    start = F.min(F.when(F.isnotnull("load_date"), place)).over(whole) - LOOKBACK_BARS
+    held = F.max(F.when(F.isnotnull("close") & (place < F.col("_start")), place)).over(whole)
     return (
-        conform_features(newest.select("coin.coin", "load_date", "date", *FEATURES))
-        .join(targets, ["coin", "date"], "left")
-        .select("coin", "load_date", "date", *FEATURES, LABEL)
+        bars.withColumn("_place", _HISTORIES.position())
+        .withColumn("_start", start)
+        .withColumn("_last_close", held)
+        .where("_place >= _start OR _place = _last_close")
+        .select(*bars.columns)
     )
 
 
@@ -66,9 +108,10 @@ def _loads(versions: DataFrame) -> DataFrame:
     """Each load with its newest bar's ``date``, and the last load of its stretch as ``as_of``."""
     in_order = Window.partitionBy("coin").orderBy("load_date")
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    n_new = F.count("*").alias("n_new")
     return (
         versions.groupBy("coin", "load_date")
-        .agg(F.min("date").alias("first_day"), F.max("date").alias("last_day"))
+        .agg(F.min("date").alias("first_day"), F.max("date").alias("last_day"), n_new)
         .withColumn("revises", F.col("first_day") <= F.max("last_day").over(earlier))
         .withColumn("stretch", F.count_if("revises").over(in_order))
         .select(
@@ -76,5 +119,6 @@ def _loads(versions: DataFrame) -> DataFrame:
             "load_date",
             F.max("last_day").over(in_order).alias("date"),
             F.max("load_date").over(Window.partitionBy("coin", "stretch")).alias("as_of"),
+            F.sum("n_new").over(in_order).alias("n_versions"),
         )
     )

@@ -8,7 +8,7 @@ from chopcast.operators.bars import daily_bars
 from chopcast.operators.features import conform_features, newest_rows, with_indicators
 from chopcast.operators.point_in_time import point_in_time_features
 from chopcast.schemas import FEATURES
-from tests.support import assert_rows, day, make_candles, random_walk
+from tests.support import assert_rows, day, make_candles, physical_plan, random_walk
 
 LOADS = [day(number) for number in (10, 20, 30, 35, 40, 45, 50)]
 
@@ -29,3 +29,18 @@ def test_each_row_is_what_a_full_build_gave_after_its_load(spark):
     targets = dict(days.select("date", "target").collect())
     labeled = [("a", *row, targets[row.date]) for row in expected.collect()]
     assert_rows(point_in_time_features(candles), labeled)
+
+
+def test_long_histories_are_exact_and_their_wide_rows_are_never_shuffled(spark):
+    walk = random_walk(120, seed=2)
+    rows = [
+        (coin, time, 0, *bar, None if coin == "gap" and 40 < n < 117 else close, day(120 + (n < 3)))
+        for coin in ("full", "gap")
+        for n, (time, *bar, close) in enumerate(walk)
+    ]
+    candles = make_candles(spark, rows).coalesce(2)
+    table = point_in_time_features(candles)
+    assert "rsi_14d" not in physical_plan(table).partition("Exchange")[2]
+    expected = conform_features(newest_rows(with_indicators(daily_bars(candles))))
+    revised = table.where(F.col("load_date") == day(121))
+    assert_rows(revised.select("coin", *FEATURES), expected.select("coin", *FEATURES))
