@@ -17,7 +17,7 @@ from chopcast.operators.universe import tracked
 from chopcast.plans import history, preprocessing
 from chopcast.queries import inputs
 from chopcast.schemas import FEATURES, LABEL
-from chopcast.session import scratch_folder
+from chopcast.session import materialize, scratch_folder
 from chopcast.sources import feature_files
 from chopcast.sources.tables import replace_table
 
@@ -55,7 +55,8 @@ def candle_volatility_target(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store and return the model's table for the whole candle history."""
-    return preprocessing.store_features(inputs.bars(spark, data_dir), scratch_folder(spark))
+    bars = materialize(inputs.bars(spark, data_dir))
+    return preprocessing.store_features(bars, scratch_folder(spark))
 
 
 def trailing_window_features(spark: SparkSession, data_dir: str) -> DataFrame:

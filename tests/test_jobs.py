@@ -92,6 +92,16 @@ def test_refresh_stores_new_values_and_recovers_from_an_unfinished_table(spark,
     assert_rows(spark.read.parquet(preprocessing.feature_path(folder)), build_features(candles))
 
 
+def test_a_refresh_leaves_no_second_copy_of_the_features(spark, tmp_path, monkeypatch):
+    scratch = (f"{tmp_path}/scratch-{number}" for number in range(100))
+    monkeypatch.setattr("chopcast.sources.tables.scratch_folder", lambda _: next(scratch))
+    rows = [("a", START_MS + number * DAY, 0, 2, 9, 1, 2 + number % 7) for number in range(60)]
+    preprocessing.refresh_features(make_candles(spark, rows), str(tmp_path))
+    wide = {path.parent for path in tmp_path.rglob("*.parquet") if b"rsi_14d" in path.read_bytes()}
+    assert wide == {tmp_path / "features"} and (tmp_path / "features" / "_SUCCESS").exists()
+    assert spark.read.parquet(f"{tmp_path}/features").dropna().count() == 56
+
+
 def test_a_restarted_refresh_returns_the_same_changes(spark, tmp_path, monkeypatch):
     def stop(*_):
         raise InterruptedError
