@@ -1,7 +1,13 @@
-"""A cache of bounded size for results that depend on a short piece of text."""
+"""Caches of bounded size for results that depend on a short piece of text."""
 
 from collections.abc import Callable, Sized
 
+import numpy as np
+import pyarrow as pa
+
+from chopcast.llm import arrays
+from chopcast.llm.text import utf8
+
 CAPACITY = 400_000
 LONGEST_KEY = 64
 
@@ -24,3 +30,53 @@ class Memo(dict):
                 self.clear()
             self[key] = value
         return value
+
+
+class PackedMemo:
+    """A cache from short bytes to short bytes in flat arrays, without an object for each entry.
+
+    A key has one slot, by its hash, and takes it from any other key. Keys are compared in full.
+    """
+
+    KEY_BYTES = 16
+    VALUE_BYTES = 24
+
+    def __init__(self, compute: Callable[[bytes], bytes], slots: int) -> None:
+        self._compute = compute
+        self._keys = np.zeros((slots, self.KEY_BYTES // 8), np.uint64)
+        self._values = np.zeros((slots, self.VALUE_BYTES + 1), np.uint8)
+
+    def look_up(self, keys: pa.Array) -> pa.Array:
+        """The value of each key. No key may be empty."""
+        packed, is_short = _padded(keys, self.KEY_BYTES)
+        packed = packed.view(np.uint64)
+        mixed = arrays.scramble(arrays.scramble(packed[:, 0]) + packed[:, 1])
+        slots = (mixed % len(self._keys)).astype(np.intp)
+        is_known = is_short & (self._keys[slots] == packed).all(axis=1)
+        known, new = np.flatnonzero(is_known), np.flatnonzero(~is_known)
+        remembered = _unpadded(self._values[slots[known]])
+
+        missing = keys.cast(pa.large_binary()).take(new).tolist()
+        computed = pa.array(list(map(self._compute, missing)), pa.large_binary())
+        values, fits = _padded(computed, self.VALUE_BYTES + 1)
+        kept = np.flatnonzero(fits & is_short[new])
+        taken, first = np.unique(slots[new[kept]], return_index=True)
+        self._keys[taken], self._values[taken] = packed[new[kept[first]]], values[kept[first]]
+        places = np.concatenate([known, new]).argsort(kind="stable")
+        return pa.concat_arrays([remembered, computed]).take(places)
+
+
+def _padded(strings: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Each string as a row of bytes that ends with its length, and whether it fits into that."""
+    data, bounds = utf8(strings)
+    fits = np.diff(bounds) < width
+    sizes = np.diff(bounds) * fits
+    rows = np.zeros((len(strings), width), np.uint8)
+    rows[np.arange(width) < sizes[:, None]] = data[arrays.ranges(bounds[:-1], sizes)]
+    rows[:, -1] = sizes
+    return rows, fits
+
+
+def _unpadded(rows: np.ndarray) -> pa.Array:
+    filled = np.arange(rows.shape[1], dtype=np.uint8) < rows[:, -1:]
+    return arrays.binary_array(rows[filled], arrays.bounds_of(rows[:, -1]))

@@ -45,7 +45,15 @@ def slices(rows: pa.Array) -> list[slice]:
 
 def sliced(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The batches, cut by the size of their ``text``."""
-    return (batch[part] for batch in batches for part in slices(batch["text"]))
+    for batch in batches:
+        yield from (batch[part] for part in slices(batch["text"]))
+        release_memory()
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system, or a reused worker stays as large as it ever was."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def map_slices(kernel: Callable[..., pa.Array], result_type: str, *columns: Column) -> Column:
@@ -55,8 +63,11 @@ def map_slices(kernel: Callable[..., pa.Array], result_type: str, *columns: Colu
     arrow_type = to_arrow_type(declared)
 
     def in_slices(*arrays: pa.Array) -> pa.Array:
+        release_memory()
         parts = (kernel(*(array[part] for array in arrays)) for part in slices(arrays[0]))
-        return pa.concat_arrays([part.cast(arrow_type) for part in parts])
+        result = pa.concat_arrays([part.cast(arrow_type) for part in parts])
+        release_memory()
+        return result
 
     # The marker keeps the optimizer from running the kernel a second time for a filter.
     return F.arrow_udf(in_slices, declared).asNondeterministic()(*columns)

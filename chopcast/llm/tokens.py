@@ -10,19 +10,22 @@ from collections.abc import Sequence
 from functools import lru_cache, partial
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import Column
 from tokenizers import Tokenizer
 
+from chopcast.llm.arrays import binary_array
 from chopcast.llm.documents import whole_text
-from chopcast.llm.memo import Memo
-from chopcast.llm.text import map_slices
+from chopcast.llm.memo import Memo, PackedMemo
+from chopcast.llm.text import Words, map_slices, utf8
 
 ID_BYTES = 4
 
-# This many words and their ids take about 200 MB in a Python worker.
+# In a Python worker, this many words and their ids take 53 MB, and the parts of words about 20 MB.
 _REMEMBERED_WORDS = 1_300_000
+_REMEMBERED_PARTS = 170_000
 
 # Visible Latin-1 characters are in normal form already. A "<" might begin an added token.
 _PLAIN_WORD = re.compile(r"[!-;=-~\xa1-\xff]+")
@@ -75,13 +78,11 @@ def pack_ids(ids: Sequence[int]) -> bytes:
 
 
 def _encode(definition: str, end_id: int, texts: pa.Array) -> pa.Array:
-    encoder, end = _encoder(definition), pack_ids([end_id])
-    encoded = texts.cast(pa.large_binary()).tolist()
-    return pa.array([encoder.encode(text) + end for text in encoded], pa.binary())
+    return _encoder(definition).encode_all(texts, end_id)
 
 
 class TextEncoder:
-    """Gives the library's ids, but encodes each distinct word only once where that is exact."""
+    """Gives the library's ids, but remembers those of each word where that is exact."""
 
     def __init__(self, definition: str) -> None:
         self._tokenizer = Tokenizer.from_str(definition)
@@ -93,15 +94,29 @@ class TextEncoder:
         self._by_word = all(settings[part] == form for part, form in _WORD_BY_WORD.items()) and all(
             regex.fullmatch(r"<\S+", token["content"]) for token in added
         )
-        self._words = Memo(self._encode_word, _REMEMBERED_WORDS)
+        self._words = PackedMemo(self._encode_word, _REMEMBERED_WORDS)
+        self._known_parts = Memo(self._encode_word, _REMEMBERED_PARTS)
         self._parts = regex.compile(_WORD_PARTS)
         self._byte_level = _Spelling(self._tokenizer)
 
     def encode(self, text: bytes) -> bytes:
         """The packed ids of a text in UTF-8."""
+        return self._encode_texts(pa.array([text], pa.large_binary()))[0].as_py()
+
+    def encode_all(self, texts: pa.Array, end_id: int) -> pa.Array:
+        """The packed ids of each text, followed by ``end_id``."""
+        data, bounds = utf8(self._encode_texts(texts))
+        ids = np.insert(data.view("<u4"), bounds[1:] // ID_BYTES, end_id)
+        return binary_array(ids, bounds // ID_BYTES + np.arange(len(bounds)))
+
+    def _encode_texts(self, texts: pa.Array) -> pa.Array:
         if not self._by_word:
-            return self._by_library(text.decode())
-        return b"".join(map(self._words.__getitem__, text.split()))
+            decoded = texts.cast(pa.large_string()).tolist()
+            return pa.array(list(map(self._by_library, decoded)), pa.large_binary())
+        words = Words.of(texts)
+        distinct = words.strings.dictionary_encode()
+        data, bounds = utf8(self._words.look_up(distinct.dictionary).take(distinct.indices))
+        return binary_array(data, bounds[words.bounds])
 
     def _by_library(self, text: str) -> bytes:
         return pack_ids(self._tokenizer.encode(text, add_special_tokens=False).ids)
@@ -114,7 +129,7 @@ class TextEncoder:
         if not (word.isalpha() and word.islower()):
             parts = self._parts.findall(word.lower())
             if parts != [word]:
-                return b"".join([self._words[part.encode()] for part in parts])
+                return b"".join([self._known_parts[part.encode()] for part in parts])
         spelled = word if word.isascii() else word.translate(self._byte_level)
         return pack_ids([token.id for token in self._model.tokenize(spelled)])
 
