@@ -13,11 +13,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chopcast.llm import arrays
+from chopcast.sources.tables import stage_in_turn
 
 # So many rows of a key and two values take 24 MB, and the Bloom filter takes 8 MB.
 HEAD_ROWS = 1 << 20
 _FILTER_SLOTS = 1 << 20
 
+_TAIL_SHARES = 3
+
 
 @dataclass(frozen=True)
 class Head:
@@ -75,6 +78,16 @@ class SplitTable:
         keys = rows.select(owner, F.explode("wanted").alias("key"))
         return keys.join(self.tail.hint("merge"), "key")
 
+    def sum_tail(self, rows: DataFrame, owner: str) -> DataFrame:
+        """Each ``owner``'s sums of the values that ``join_tail`` finds for the stored ``rows``.
+
+        The keys are joined one share at a time, so that only its shuffles take up disk space.
+        """
+        sums = [F.sum(name).alias(name) for name in self.tail.columns if name != "key"]
+        found, share = self.join_tail(rows, owner), F.pmod(F.xxhash64("key"), _TAIL_SHARES)
+        parts = (found.where(share == n).groupBy(owner).agg(*sums) for n in range(_TAIL_SHARES))
+        return stage_in_turn(parts).groupBy(owner).agg(*sums)
+
 
 def _marks(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each key's slot in the filter, and its three bits there."""

@@ -17,7 +17,6 @@ head of frequent entries, and the rest reach the texts by joins. Words are told
 hash.
 """
 
-import gc
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -28,7 +27,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chopcast.llm import arrays
@@ -47,7 +46,7 @@ from chopcast.llm.text import (
 from chopcast.operators.joins import lookup_join
 from chopcast.session import small_table
 from chopcast.shipping import ship_package
-from chopcast.sources.tables import stage_table
+from chopcast.sources.tables import stage_and_release, stage_in_turn, stage_table
 
 THRESHOLD = 0.5
 STEM_CHARACTERS = 5
@@ -57,6 +56,9 @@ CLASSES = ("ordinary", "toxic")
 BOUNDARY, UNKNOWN = 0, 1
 _FIRST_TOKEN = 2
 
+# Counting bigrams takes the largest shuffle, so it runs for one share of the tokens at a time.
+_TOKEN_SHARES = 2
+
 _CONTINUATIONS = tuple(f"{name}_continuations" for name in CLASSES)
 _HEAD_SUMS = "struct<size: bigint, ordinary: double, toxic: double, wanted: array<bigint>>"
 
@@ -106,7 +108,7 @@ class Vocabulary:
             stem.alias("stem"),
             "count",
         )
-        entries = stage_table(numbered)
+        entries = stage_and_release(numbered)
         special = small_table(spark, [(BOUNDARY, "$"), (UNKNOWN, "?")], "token int, stem string")
         tokens = entries.select("token", "stem").unionByName(special)
         return cls(tokens, SplitTable.of(entries, ["token"], fit.head_rows))
@@ -147,7 +149,7 @@ class KneserNey:
         # A token's totals also cover the rare bigrams that begin with it.
         sums = _context_sums(bigrams, fit.discount).drop("ordinary_total", "toxic_total")
         contexts = lower.drop("own").withColumnRenamed("token", "context")
-        contexts = stage_table(contexts.join(sums, "context", "left").fillna(0))
+        contexts = stage_and_release(contexts.join(sums, "context", "left").fillna(0))
         backoffs = [_backoff(name).alias(f"{name}_backoff") for name in CLASSES]
         return cls(
             contexts.select(
@@ -239,8 +241,8 @@ class ToxicityModel:
         if self.weights.tail is None:
             return summed.drop("wanted")
         summed = stage_table(summed.withColumn("row", F.monotonically_increasing_id()))
-        found = self.weights.join_tail(summed, "row")
-        rest = found.groupBy("row").agg(*[F.sum(name).alias(f"{name}_rest") for name in CLASSES])
+        renamed = {name: f"{name}_rest" for name in CLASSES}
+        rest = self.weights.sum_tail(summed, "row").withColumnsRenamed(renamed)
         wholes = [(F.col(name) + F.zeroifnull(f"{name}_rest")).alias(name) for name in CLASSES]
         return summed.join(rest, "row", "left").select("document", "size", *wholes)
 
@@ -260,8 +262,7 @@ def fit_toxicity(
     examples = vocabulary.with_tail(examples)
     counted = _Counts.of(examples, vocabulary, fit.min_count)
     models = KneserNey.estimate(counted, _toxic_phrases(examples, vocabulary, counted, fit), fit)
-    weights = stage_table(models.weights())
-    _release_shuffles(docs.sparkSession)
+    weights = stage_and_release(models.weights())
     n_ordinary, n_toxic = counted.n_texts
     return ToxicityModel(
         vocabulary,
@@ -272,12 +273,6 @@ def fit_toxicity(
     )
 
 
-def _release_shuffles(spark: SparkSession) -> None:
-    """Spark keeps the files of a finished shuffle until its plan is collected as garbage."""
-    gc.collect()
-    spark._jvm.System.gc()
-
-
 def _words(texts: pa.Array) -> Words:
     """The runs of letters and digits, in lower case."""
     lowered = pc.utf8_lower(texts)
@@ -357,13 +352,14 @@ def _sum_head(
 
 
 def _count_bigrams(
-    vocabulary: Broadcast, batches: Iterable[pa.RecordBatch]
+    vocabulary: Broadcast, share: int, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     for rows in sliced(batches):
         tokens, bounds = _encode(vocabulary.value, rows["text"], rows["tail"])
         labels = rows["label"].to_numpy().repeat(np.diff(bounds)).astype(np.uint64)
         bigrams = _bigram_keys(tokens).view(np.uint64)
-        keys, counts = np.unique(bigrams << 1 | labels, return_counts=True)
+        in_share = tokens % _TOKEN_SHARES == share
+        keys, counts = np.unique((bigrams << 1 | labels)[in_share], return_counts=True)
         bigrams, toxic = (keys >> 1).view(np.int64), counts * (keys & 1).view(np.int64)
         yield pa.record_batch({"bigram": bigrams, "ordinary": counts - toxic, "toxic": toxic})
 
@@ -388,12 +384,13 @@ class _Counts:
         token = (F.col("bigram") % 2**32).cast("int")
         seen = [F.count_if(F.col(name) > 0).alias(f"{name}_continuations") for name in CLASSES]
         schema = "bigram bigint, ordinary bigint, toxic bigint"
-        table = stage_table(
-            examples.mapInArrow(partial(_count_bigrams, vocabulary.by_hash.head), schema)
+        table = stage_in_turn(
+            examples.mapInArrow(partial(_count_bigrams, vocabulary.by_hash.head, share), schema)
             .groupBy("bigram")
             .agg(*_sums(CLASSES))
             .groupBy(previous.alias("previous"), token.alias("token"))
             .agg(*_sums(CLASSES), *seen)
+            for share in range(_TOKEN_SHARES)
         )
         by_token = table.groupBy("token").agg(*_sums(CLASSES + _CONTINUATIONS))
         tokens = stage_table(vocabulary.tokens.join(by_token, "token", "left").fillna(0))
@@ -449,7 +446,7 @@ def _toxic_phrases(
     totals = [F.col(name).alias(f"{name}_total") for name in CLASSES]
     first_words = counted.tokens.select(F.col("token").alias("previous"), *totals)
     likelier = _stands_out([F.col(f"{name}_total") for name in CLASSES], 1, fit.min_surprise)
-    candidates = stage_table(
+    candidates = stage_and_release(
         counted.bigrams.where("toxic > 0")
         .join(first_words, "previous")
         .where(likelier)
@@ -490,7 +487,7 @@ def _lower_order(counted: _Counts, fit: ToxicityFit) -> DataFrame:
         *[_smooth(name, fit.discount).alias(f"{name}_stem") for name in CLASSES],
     )
     lower = {name: F.col(f"{name}_stem") * _smooth(name, fit.discount) for name in CLASSES}
-    return stage_table(
+    return stage_and_release(
         words.join(by_stem.join(of_stem, "context"), "context").select(
             "token",
             (F.col("own") | F.col("own_stem")).alias("own"),
