@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chopcast.models import validation
-from chopcast.models.boosting import TUNED, Setting
-from chopcast.models.matrix import TrainingSet, run_concurrently
+from chopcast.models.boosting import TUNED, Setting, fit_together
+from chopcast.models.matrix import TrainingSet
 from chopcast.operators import metrics
 from chopcast.operators.screening import Screening
 
@@ -26,21 +26,22 @@ def compare_with_untuned(
     trees on all features: the default tuned setting, or the winner of a search.
     """
     full = TrainingSet.from_screening(screening)
-    basic = TrainingSet.of(full.rows, [name for name in BASIC_FEATURES if name in full.features])
-    full_splits, basic_splits = validation.split(full), validation.split(basic)
+    basic = [name for name in BASIC_FEATURES if name in full.features]
+    if not basic:
+        raise InvalidInputError("There are no basic features to fit on")
+    splits = validation.split(full)
     stages = {
-        "untuned_basic_features": (basic, basic_splits, untuned),
-        "untuned_all_features": (full, full_splits, untuned),
-        "tuned_all_features": (full, full_splits, tuned),
+        "untuned_basic_features": (untuned, basic),
+        "untuned_all_features": (untuned, full.features),
+        "tuned_all_features": (tuned, full.features),
     }
-
-    def validate(name: str) -> DataFrame:
-        training, splits, setting = stages[name]
-        description = {"model": F.lit(name), "n_features": F.lit(len(training.features))}
-        return validation.cross_validate(splits, setting).scores().withColumns(description)
-
-    at_once = max(full.idle_slots() // len(full_splits), 1)
-    scores = run_concurrently(full.rows.sparkSession, validate, stages, at_once)
+    bundles = fit_together([(part.train, *stage) for part in splits for stage in stages.values()])
+    scores = [
+        validation.Validation(splits, bundles[place :: len(stages)])
+        .scores()
+        .withColumns({"model": F.lit(name), "n_features": F.lit(len(features))})
+        for place, (name, (_, features)) in enumerate(stages.items())
+    ]
     keys = ["model", "n_features"]
     per_fold = metrics.evaluate(reduce(DataFrame.unionByName, scores), [*keys, "fold"])
     return metrics.mean_over_folds(per_fold, keys)
