@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chopcast.models import validation
-from chopcast.models.boosting import TUNED, Setting, fit_trees
-from chopcast.models.matrix import TrainingSet, run_concurrently
+from chopcast.models.boosting import TUNED, Setting, fit_together
+from chopcast.models.matrix import TrainingSet
 from chopcast.session import materialize, small_table
 
 _MODELS = "candidate int, model string, scale_pos_weight double, features array<string>"
@@ -21,15 +21,14 @@ def compare_refits(past: TrainingSet, held_out: DataFrame, setting: Setting = TU
     """
     spark, holdout = held_out.sparkSession, validation.Split(0, past, held_out)
     weights = past.balance().candidate_weights
-
-    def fit_both(weight: float) -> dict:
-        weighted = replace(setting, scale_pos_weight=weight)
-        first = fit_trees(past, weighted)
-        return {"all": first, "selected": validation.refit_on_selected(past, weighted, first)}
+    settings = [replace(setting, scale_pos_weight=weight) for weight in weights]
+    first = fit_together([(past, each, None) for each in settings])
+    chosen = [validation.standing_out(spark, bundle) for bundle in first]
+    refitted = fit_together([(past, each, names) for each, names in zip(settings, chosen)])
 
     described, scores = [], []
-    for candidate, pair in enumerate(run_concurrently(spark, fit_both, weights, past.idle_slots())):
-        for model, bundle in pair.items():
+    for model, bundles in {"all": first, "selected": refitted}.items():
+        for candidate, bundle in enumerate(bundles):
             described.append((candidate, model, weights[candidate], bundle.selected))
             names = {"candidate": F.lit(candidate), "model": F.lit(model)}
             scores.append(holdout.score(bundle).withColumns(names))
