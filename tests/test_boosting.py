@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.ml.classification import GBTClassifier
 
-from chopcast.models import matrix, passes
+from chopcast.models import matrix, passes, trees
 from chopcast.models.boosting import Setting, fit_together, fit_trees
 from chopcast.models.matrix import TrainingSet, with_probability, with_vector
 from chopcast.schemas import SCORE
@@ -52,3 +52,42 @@ def test_trees_are_the_same_in_one_task_and_across_many(rows, monkeypatch):
 def test_more_trees_on_few_rows_take_no_more_jobs(spark, rows):
     few = count_jobs(spark, lambda: fit_trees(rows, SETTING))
     assert count_jobs(spark, lambda: fit_trees(rows, replace(SETTING, n_estimators=50))) <= few
+
+
+@pytest.mark.parametrize("n_features", [1, 4, 5])
+@pytest.mark.parametrize("n_rows", [0, 50, trees.BLOCK_ROWS])
+def test_sums_by_bin_are_exact_for_few_and_many_rows(n_features, n_rows):
+    rng, size = np.random.default_rng(7), trees.BLOCK_ROWS
+    bins = rng.integers(trees.BINS, size=(n_features, size), dtype=np.uint8)
+    labels, rows = rng.integers(2, size=size, dtype=np.uint8), rng.permutation(size)[:n_rows]
+    nodes, amounts = rng.integers(3, size=n_rows), 2**37 + rng.integers(2**21, size=n_rows)
+    expected = np.zeros((2, 3, n_features, trees.BINS), np.int64)
+    for feature in range(n_features):
+        np.add.at(expected, (labels[rows], nodes, feature, bins[feature, rows]), amounts)
+    block = trees.Block(bins, labels, np.zeros(size, np.uint32))
+    np.testing.assert_array_equal(block.sum_by_bin(rows, nodes, 3, amounts.astype(float)), expected)
+
+
+def test_a_full_block_of_the_largest_errors_is_tallied_exactly():
+    size, ones = trees.BLOCK_ROWS, np.ones(trees.BLOCK_ROWS, np.uint8)
+    block = trees.Block(ones[None], ones, np.zeros(size, np.uint32))
+    level = trees.Sapling(SETTING.rules(size, 1), 1).level
+    tallies = level.tally(trees.Progress(block, np.full(size, -50, np.float32)))
+    assert tallies[:, 1, 0, 0, 1].tolist() == [size, size * 2**21]
+
+
+def test_rows_pass_each_level_of_a_growing_tree_once(monkeypatch):
+    def descend_and_note(tree, columns, nodes, levels):
+        passed.extend(levels)
+        return descend(tree, columns, nodes, levels)
+
+    passed, descend = [], trees.Tree.descend
+    monkeypatch.setattr(trees.Tree, "descend", descend_and_note)
+    bins = np.random.default_rng(8).integers(trees.BINS, size=(4, 5000), dtype=np.uint8)
+    progress = trees.Progress(trees.Block(bins[1:], bins[0] % 2, np.zeros(5000, np.uint32)))
+    sapling = trees.Sapling(Setting(1, 10, 0.1).rules(5000, 3), 0)
+    while sapling.level:
+        sapling.grow(sapling.level.tally(progress))
+    margins = progress.after(sapling.tree).margins
+    assert passed == list(range(10))
+    np.testing.assert_allclose(margins, sapling.tree.predict(bins[1:].astype(float)), rtol=1e-6)
