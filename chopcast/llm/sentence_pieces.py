@@ -13,7 +13,7 @@ the ``sentencepiece`` library, which only loads the model and normalizes the tex
 
 import math
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache, partial
 from itertools import pairwise
 from pathlib import Path
@@ -24,9 +24,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from chopcast.llm.arrays import bounds_of, list_array, struct_array
+from chopcast.llm.arrays import binary_array, bounds_of, list_array, struct_array
 from chopcast.llm.documents import whole_text, with_fields
-from chopcast.llm.memo import LONGEST_KEY, Memo
+from chopcast.llm.memo import LONGEST_KEY, Memo, PackedMemo
 from chopcast.llm.text import map_slices, utf8
 from chopcast.llm.tokens import ID_BYTES, pack_ids
 
@@ -36,6 +36,13 @@ _WORDS = re.compile(f"{SPACE}*[^{SPACE}]+|{SPACE}+")
 # How far below the worst piece a unigram model scores an unknown character.
 _UNKNOWN_PENALTY = 10.0
 
+# In a Python worker, this many words and their ids take 53 MB.
+_REMEMBERED_WORDS = 1_300_000
+_REMEMBERED_PATHS = 150_000
+
+# For each boundary in a window, the score of the best path to it and the last piece of that path.
+_Paths = tuple[tuple[float, str], ...]
+
 
 def encode(docs: DataFrame, model_path: str) -> DataFrame:
     """Add the ``ids`` of each whole text; a null or empty one has none. Nothing is shuffled.
@@ -94,6 +101,7 @@ class PieceModel:
         self.scores = {piece: processor.get_score(number) for piece, number in self.ids.items()}
         self._unknown_score = min(self.scores.values()) - _UNKNOWN_PENALTY
         self._is_unigram = _is_unigram(processor)
+        self.unbeatable_score = math.inf if self._is_unigram else 0.0
         self._may_follow = Memo(self._survive_merging)
 
     def step_score(self, previous: str, piece: str) -> float:
@@ -108,14 +116,18 @@ class PieceModel:
         return [self.byte_ids[byte] for byte in piece.encode()]
 
     def _survive_merging(self, pieces: tuple[str, str]) -> bool:
-        symbols = list("".join(pieces))
-        while True:
-            scores = [self.scores.get(left + right, -math.inf) for left, right in pairwise(symbols)]
-            best = max(scores, default=-math.inf)
-            if best == -math.inf:
-                return symbols == [piece for piece in pieces if piece]
+        """Whether merging the text of two pieces leaves just those. The first may be empty."""
+        symbols, score_of, never = list("".join(pieces)), self.scores.get, -math.inf
+        scores = [score_of(left + right, never) for left, right in pairwise(symbols)]
+        while scores and (best := max(scores)) > never:
             place = scores.index(best)
             symbols[place] += symbols.pop(place + 1)
+            del scores[place]
+            if place:
+                scores[place - 1] = score_of(symbols[place - 1] + symbols[place], never)
+            if place < len(scores):
+                scores[place] = score_of(symbols[place] + symbols[place + 1], never)
+        return symbols == [piece for piece in pieces if piece]
 
 
 def _is_unigram(processor: SentencePieceProcessor) -> bool:
@@ -140,13 +152,26 @@ class StreamingEncoder:
         self._by_word = all(_WORDS.fullmatch(piece) for piece in model.ids)
         self._advance = Memo(partial(self._commit, is_last=False))
         self._finish = Memo(partial(self._commit, is_last=True))
-        self._words = Memo(lambda word: b"".join(self.stream([word])))
+        self._packed = Memo(lambda piece: pack_ids(model.ids_of(piece)))
+        self._paths = Memo(self._best_paths, _REMEMBERED_PATHS)
+        self._words = PackedMemo(self._encode_word, _REMEMBERED_WORDS)
 
     def encode(self, text: str) -> bytes:
-        """The packed ids of a text. If no piece spans two words, all paths meet between words."""
-        normalized = self.model.normalize(text)
-        words = _WORDS.findall(normalized) if self._by_word else [normalized]
-        return b"".join(map(self._words.__getitem__, words))
+        """The packed ids of a text."""
+        return self.encode_all([text])[0].tobytes()
+
+    def encode_all(self, texts: Iterable[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all the texts, and their bounds.
+
+        If no piece spans two words, all paths meet between words, and equal ones are searched once.
+        """
+        data, bounds = utf8(pa.array(list(map(self.model.normalize, texts)), pa.large_string()))
+        is_cut = _word_starts(data) if self._by_word else np.zeros(len(data) + 1, bool)
+        is_cut[bounds] = True
+        cuts = np.flatnonzero(is_cut)
+        words = binary_array(data, cuts).dictionary_encode()
+        packed, word_bounds = utf8(self._words.look_up(words.dictionary).take(words.indices))
+        return packed.view("<i4"), word_bounds[np.searchsorted(cuts, bounds)] // ID_BYTES
 
     def stream(self, chunks: Iterable[str]) -> Iterator[bytes]:
         """Packed ids, as soon as they are certain. The text may be cut into chunks anywhere."""
@@ -161,38 +186,58 @@ class StreamingEncoder:
                         yield committed
         yield self._finish[window][0]
 
+    def _encode_word(self, word: bytes) -> bytes:
+        return b"".join(self.stream([word.decode()]))
+
     def _commit(self, window: str, is_last: bool) -> tuple[bytes, str]:
         """The ids that all surviving paths share, and the text after them."""
-        last_pieces = self._best_paths(window)
+        paths = self._best_paths(window)
         recent = range(len(window) if is_last else 0, len(window) + 1)[-self._longest :]
         survivors = {end for end in recent if window[end:] in self._unfinished}
         while len(survivors) > 1:
             furthest = max(survivors)
             survivors.remove(furthest)
-            survivors.add(furthest - len(last_pieces[furthest]))
+            survivors.add(furthest - len(paths[furthest][1]))
 
         meeting = end = survivors.pop()
         ids = []
         while end:
-            ids += reversed(self.model.ids_of(last_pieces[end]))
-            end -= len(last_pieces[end])
-        return pack_ids(ids[::-1]), window[meeting:]
-
-    def _best_paths(self, window: str) -> list[str]:
-        """The backpointers: each boundary's last piece on its best path, the longest on a tie."""
-        known, step_score = self.model.ids, self.model.step_score
-        totals, last_pieces = [0.0], [""]
-        for end in range(1, len(window) + 1):
-            best, best_piece = -math.inf, window[end - 1]
-            for start in range(max(end - self._longest, 0), end):
-                piece = window[start:end]
-                if piece in known or start == end - 1:
-                    total = totals[start] + step_score(last_pieces[start], piece)
-                    if total > best:
-                        best, best_piece = total, piece
-            totals.append(best)
-            last_pieces.append(best_piece)
-        return last_pieces
+            piece = paths[end][1]
+            ids.append(self._packed[piece])
+            end -= len(piece)
+        return b"".join(ids[::-1]), window[meeting:]
+
+    def _best_paths(self, window: str) -> _Paths:
+        """A short window adds one step to the paths that it had before its last character."""
+        is_short = 0 < len(window) <= LONGEST_KEY
+        paths = list(self._paths[window[:-1]]) if is_short else [(0.0, "")]
+        while len(paths) <= len(window):
+            paths.append(self._best_step(window, paths))
+        return tuple(paths)
+
+    def _best_step(self, window: str, paths: Sequence[tuple[float, str]]) -> tuple[float, str]:
+        """The best way to the boundary after those of ``paths``, by the longest piece on a tie."""
+        model, end = self.model, len(paths)
+        best, best_piece = -math.inf, window[end - 1]
+        for start in range(max(end - self._longest, 0), end):
+            piece = window[start:end]
+            if piece in model.ids or start == end - 1:
+                total, previous = paths[start]
+                total += model.step_score(previous, piece)
+                if total > best:
+                    best, best_piece = total, piece
+                    if best == model.unbeatable_score:
+                        break
+        return best, best_piece
+
+
+def _word_starts(data: np.ndarray) -> np.ndarray:
+    """For each offset into UTF-8 bytes, whether a run of ``SPACE`` begins there."""
+    first, second, third = SPACE.encode()
+    is_space = np.zeros(len(data) + 1, bool)
+    is_space[:-3] = (data[:-2] == first) & (data[1:-1] == second) & (data[2:] == third)
+    is_space[3:] &= ~is_space[:-3]
+    return is_space
 
 
 @lru_cache(maxsize=1)
@@ -203,9 +248,7 @@ def _encoder(content: bytes) -> StreamingEncoder:
 
 def _encode(content: bytes, texts: pa.Array) -> pa.Array:
     encoder = _encoder(content)
-    packed = [encoder.encode(text) for text in texts.tolist()]
-    ids = np.frombuffer(b"".join(packed), "<i4")
-    bounds = bounds_of([len(row) // ID_BYTES for row in packed])
+    ids, bounds = encoder.encode_all(texts.tolist())
     # A run of unknown characters has a single id.
     continues_run = np.append(False, ids == encoder.model.unknown_id)
     continues_run[bounds] = False

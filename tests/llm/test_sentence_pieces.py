@@ -1,4 +1,5 @@
 import random
+from itertools import pairwise
 from pathlib import Path
 
 import pytest
@@ -64,6 +65,30 @@ def test_ids_are_committed_within_a_few_piece_lengths(path):
     assert uncommitted == 0
 
 
+def test_a_new_character_does_not_repeat_the_search_of_its_window(path, monkeypatch):
+    def score_and_count(previous, piece):
+        steps.append(piece)
+        return step_score(previous, piece)
+
+    model = PieceModel(Path(path).read_bytes())
+    steps, step_score = [], model.step_score
+    monkeypatch.setattr(model, "step_score", score_and_count)
+    text = "international responsibilities notwithstanding"
+    expected = pack_ids(SentencePieceProcessor(model_file=path).encode(text))
+    assert StreamingEncoder(model).encode(text) == expected
+    assert len(steps) < 4 * len(text)
+
+
+def test_texts_that_are_encoded_together_keep_their_own_ids(path):
+    encoder = StreamingEncoder(PieceModel(Path(path).read_bytes()))
+    texts = ["", *hard_texts(), "", " ", ""]
+    expected = SentencePieceProcessor(model_file=path).encode(texts)
+    for _ in range(2):
+        ids, bounds = encoder.encode_all(texts)
+        assert [ids[start:end].tolist() for start, end in pairwise(bounds)] == expected
+    assert encoder.encode("") == b""
+
+
 def test_odd_rows_and_long_texts_survive_a_round_trip(spark, path):
     rows = [*support.odd_rows(0), (20, support.prose(random.Random(27), 200_000)), (21, SPACE)]
     docs = support.with_clashing_columns(make_docs(spark, rows))
