@@ -91,3 +91,12 @@ def test_rows_pass_each_level_of_a_growing_tree_once(monkeypatch):
     margins = progress.after(sapling.tree).margins
     assert passed == list(range(10))
     np.testing.assert_allclose(margins, sapling.tree.predict(bins[1:].astype(float)), rtol=1e-6)
+
+
+def test_rows_that_fill_one_task_once_binned_take_no_job_per_level(spark, rows, monkeypatch):
+    monkeypatch.setattr(matrix, "_TASK_ROWS", 500)
+    larger = TrainingSet(rows.rows, rows.scaler)
+    few = count_jobs(spark, lambda: fit_trees(larger, SETTING))
+    assert count_jobs(spark, lambda: fit_trees(larger, replace(SETTING, n_estimators=12))) <= few
+    monkeypatch.setattr(matrix, "_TASK_ROWS", 100)
+    assert not TrainingSet(rows.rows, rows.scaler).binned(FEATURES).fill_one_task
