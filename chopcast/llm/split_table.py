@@ -22,6 +22,21 @@ _FILTER_SLOTS = 1 << 20
 _TAIL_SHARES = 3
 
 
+@dataclass(frozen=True)
+class _Compressed:
+    """Is pickled in compressed form, and unpickled as the plain ``array``."""
+
+    array: np.ndarray
+
+    def __reduce__(self) -> tuple:
+        data = pa.compress(self.array.tobytes(), "zstd", asbytes=True)
+        return _decompress, (data, self.array.nbytes, self.array.dtype, self.array.shape)
+
+
+def _decompress(data: bytes, size: int, dtype: np.dtype, shape: tuple[int, ...]) -> np.ndarray:
+    return np.frombuffer(pa.decompress(data, size, "zstd", asbytes=True), dtype).reshape(shape)
+
+
 @dataclass(frozen=True)
 class Head:
     """The most frequent keys, their ``values`` and then a row of zeros, and the tail's filter."""
@@ -30,6 +45,11 @@ class Head:
     values: np.ndarray
     tail_filter: np.ndarray | None
 
+    def __reduce__(self) -> tuple:
+        """Travel compressed, as the driver and every executor keep a broadcast on their disk."""
+        parts = (self.keys, self.values, self.tail_filter)
+        return Head, tuple(None if part is None else _Compressed(part) for part in parts)
+
     @cached_property
     def _index(self) -> pd.Index:
         return pd.Index(self.keys)
@@ -62,6 +82,8 @@ class SplitTable:
                 least = count + 1
                 break
         head = table.where(F.col("count") >= least).select("key", *values).toArrow()
+        # Keys compress better in order.
+        head = head.sort_by("key")
         tail = table.where(F.col("count") < least).select("key", *values) if least else None
         held = Head(
             head["key"].to_numpy(),

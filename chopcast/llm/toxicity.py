@@ -95,7 +95,8 @@ class Vocabulary:
         spark, total = examples.sparkSession, F.sum("count").alias("count")
         stem = F.substring("word", 1, STEM_CHARACTERS)
         counts = examples.select("text").mapInArrow(_count_words, "word string, count bigint")
-        words = stage_table(counts.groupBy("word").agg(total)).withColumn("is_stem", F.lit(False))
+        words = stage_and_release(counts.groupBy("word").agg(total))
+        words = words.withColumn("is_stem", F.lit(False))
         stems = words.groupBy(stem.alias("word")).agg(total).withColumn("is_stem", F.lit(True))
         kept = words.unionByName(stems).where(F.col("count") >= fit.min_count)
 
@@ -240,7 +241,7 @@ class ToxicityModel:
         summed = with_fields(self.vocabulary.with_tail(texts), sums).drop("text", "tail")
         if self.weights.tail is None:
             return summed.drop("wanted")
-        summed = stage_table(summed.withColumn("row", F.monotonically_increasing_id()))
+        summed = stage_and_release(summed.withColumn("row", F.monotonically_increasing_id()))
         renamed = {name: f"{name}_rest" for name in CLASSES}
         rest = self.weights.sum_tail(summed, "row").withColumnsRenamed(renamed)
         wholes = [(F.col(name) + F.zeroifnull(f"{name}_rest")).alias(name) for name in CLASSES]
