@@ -160,6 +160,16 @@ def test_a_weighted_trial_scores_as_a_direct_fit_of_its_setting(rows, resumed):
     assert_rows(run.by_fold().where(F.col("trial") == trial.trial).select(*direct.columns), direct)
 
 
+def test_the_trials_of_one_fit_are_scored_in_one_pass(rows, bundle, capsys):
+    part, n_trees = validation.Split(0, rows, rows.rows), {4: 3, 7: 1, 5: 2}
+    scores = part.score_trials(bundle, n_trees)
+    scores.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+    for trial, count in n_trees.items():
+        own = scores.where(F.col("trial_id") == trial).drop("trial_id")
+        assert sorted(own.collect()) == sorted(part.score(bundle.first_trees(count)).collect())
+
+
 def test_tuning_marks_and_stores_the_best_setting(spark, resumed):
     run, folder, _ = resumed
     trials = run.by_trial().orderBy("trial").collect()
@@ -169,6 +179,14 @@ def test_tuning_marks_and_stores_the_best_setting(spark, resumed):
     assert stored == {name: best[name] for name in PARAMETERS}
 
 
+def test_the_best_trials_metrics_need_no_other_trials_scores(resumed):
+    run = resumed[0]
+    alone = replace(run, scores=run.scores.where(F.col("trial_id") == run.best_trial))
+    expected = run.by_trial().where("is_best").select(*MEAN_METRICS).first().asDict()
+    assert alone.best_metrics == pytest.approx(expected, abs=1e-12)
+    assert run.best_metrics == pytest.approx(expected, abs=1e-12)
+
+
 def test_heavier_positives_raise_the_probabilities_of_both_final_models(rows):
     is_past = F.col("date") < day(30)
     compared = refits.compare_refits(rows.where(is_past), rows.rows.where(~is_past), TINY)
